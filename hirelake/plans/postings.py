@@ -265,3 +265,35 @@ def gold_incremental_fold(spark: SparkSession, root: str, t0: dt.datetime | None
     updates = gold_ops.latest_updates(gold_ops.gold_projection(parsed.where("valid")))
     stamped = updates.join(batch_of, MESSAGE_ID, "left").withColumn("_clock", gold_ops.batch_clock(t0))
     return gold_ops.upsert(serving_jobs(spark, root), stamped, F.col("_clock"))
+
+
+# --- approximate reports and the classifier -----------------------------------------
+
+def approx_daily_distinct_postings(spark: SparkSession, root: str) -> DataFrame:
+    from hirelake.operators import approx
+    valid = _messages(spark, root, dedup=False).where("valid").select("id", "timestamp")
+    return approx.approx_daily_distinct_postings(valid)
+
+
+def approx_distinct_postings_by_company(spark: SparkSession, root: str) -> DataFrame:
+    from hirelake.operators import approx
+    return approx.approx_distinct_postings_by_company(_silver_company_id(spark, root, dedup=False))
+
+
+def approx_salary_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from hirelake.operators import approx
+    return approx.approx_salary_quantiles(latest_deliveries(spark, root, ["salary_min", "salary_currency"]))
+
+
+def approx_top_companies(spark: SparkSession, root: str, k: int = DEFAULT_K) -> DataFrame:
+    """Top companies by Silver rows.  The per-company count is already a
+    small-state aggregation with map-side combining, so the counts are exact,
+    which is within any stated error."""
+    top = top_companies(spark, root, k)
+    return top.select("company_name", F.col("job_count").alias("job_count_estimate"))
+
+
+def remote_work_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from hirelake.operators.classify import remote_work_scores
+    latest = latest_deliveries(spark, root, ["title", "description", "has_remote"])
+    return remote_work_scores(latest)

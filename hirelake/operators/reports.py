@@ -111,6 +111,16 @@ def skill_flag_report(silver: DataFrame, text_col: str = "description") -> DataF
     )
 
 
+def skill_serving_rows(silver: DataFrame, text_col: str = "description") -> DataFrame:
+    """Silver columns but the text, company flattened to its name, plus the five flags."""
+    flagged = with_skill_flags(silver, text_col)
+    kept = [c for c in silver.columns if c not in (text_col, "company")]
+    return flagged.select(
+        *kept, F.col("company.name").alias("company_name"),
+        *[f"requires_{n}" for n, _ in TRACKED_SKILLS],
+    )
+
+
 def skill_demand_by_company(latest: DataFrame, text_col: str = "description") -> DataFrame:
     flagged = with_skill_flags(latest.where(F.col("company.name").isNotNull()), text_col)
     return flagged.groupBy(F.col("company.name").alias("company_name")).agg(

@@ -267,6 +267,34 @@ def gold_incremental_fold(spark: SparkSession, root: str, t0: dt.datetime | None
     return gold_ops.upsert(serving_jobs(spark, root), stamped, F.col("_clock"))
 
 
+def recent_gold(spark: SparkSession, root: str, k: int = DEFAULT_K) -> DataFrame:
+    """The ``k`` most recently updated serving rows; ties by id (UTF-8 byte order)."""
+    return (
+        serving_jobs(spark, root)
+        .orderBy(F.col("updated_at").desc(), F.col("id").cast("binary").asc())
+        .limit(k)
+        .select("id", "job_title", "company_name", "location_name", "published", "updated_at")
+    )
+
+
+def skill_serving_table(spark: SparkSession, root: str, output_path: str | None = None,
+                        jdbc_url: str | None = None, table: str = "job_skills",
+                        properties: dict[str, str] | None = None, text_col: str = "description") -> DataFrame:
+    """Skill-tagged Silver rows without their text, written once as the serving skill table.
+
+    The table is replaced as a whole: a lake folder, or a JDBC table when
+    ``jdbc_url`` is given (credentials in ``properties``, from the caller).
+    """
+    from hirelake.sinks.lake import replace_table
+    rows = reports.skill_serving_rows(silver(spark, root), text_col)
+    if jdbc_url is not None:
+        replace_table(rows, jdbc_url=jdbc_url, table=table, properties=properties)
+        return spark.read.jdbc(jdbc_url, table, properties=properties or {})
+    path = output_path or new_work_folder(spark, "skill-serving")
+    replace_table(rows, path=path)
+    return spark.read.parquet(path)
+
+
 # --- approximate reports and the classifier -----------------------------------------
 
 def approx_daily_distinct_postings(spark: SparkSession, root: str) -> DataFrame:

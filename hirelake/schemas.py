@@ -13,6 +13,14 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+def with_fields(schema: StructType, *fields: tuple[str, str]) -> StructType:
+    """A new schema: ``schema`` followed by ``(name, type)`` fields (the original is left as it is)."""
+    out = StructType(list(schema.fields))
+    for name, dtype in fields:
+        out = out.add(name, dtype)
+    return out
+
+
 # The posting record as it is parsed from a message and stored in Silver.
 POSTING_SCHEMA = StructType([
     StructField("id", StringType()),

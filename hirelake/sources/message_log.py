@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.schemas import MESSAGE_ID, MESSAGE_LOG_SCHEMA
+from hirelake.schemas import MESSAGE_ID, MESSAGE_LOG_SCHEMA, with_fields
 
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_LOG_SCHEMA.fields]
 SEGMENT_COL = "segment"
@@ -68,7 +68,7 @@ class TopicSource:
 
 
 def log_schema():
-    return MESSAGE_LOG_SCHEMA.add(SEGMENT_COL, "string")
+    return with_fields(MESSAGE_LOG_SCHEMA, (SEGMENT_COL, "string"))
 
 
 def segment_label(messages_per_segment: int):

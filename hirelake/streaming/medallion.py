@@ -5,6 +5,8 @@
 * Silver: valid messages as typed rows with the eleven posting columns, repeats kept.
 * Gold: per micro-batch, the last accepted message per id upserted into the
   serving table (``GoldStore``); empty batches are skipped, replays change nothing.
+* Raw archive (optional): each decoded payload with its topic, partition,
+  offset and timestamp, so Silver and Gold can be rebuilt in arrival order.
 
 Each layer is its own streaming query with its own checkpoint, so each resumes
 after its last committed batch; the file sinks are exactly-once through their
@@ -22,12 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.functions.json_text import decode_utf8
+from hirelake.functions.timestamps import utc_date
 from hirelake.operators.parse import dead_letters, parse_postings, silver_rows
-from hirelake.schemas import POSTING_SCHEMA
+from hirelake.schemas import POSTING_SCHEMA, SILVER_COLUMNS, with_fields
 from hirelake.sinks.gold_store import GoldStore
 from hirelake.sources.message_log import TopicSource
 
 LAYERS = ("bronze", "dead_letter", "silver", "gold")
+INGESTION_DATE = "ingestion_date"
+RAW_ARCHIVE_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, raw string"
 DRAIN = {"availableNow": True}
 
 
@@ -43,7 +48,9 @@ class LakeLayout:
     dead_letter: str | None = None
     silver: str | None = None
     gold: str | None = None
+    raw_archive: str | None = None
     checkpoints: str | None = None
+    silver_by_ingestion_date: bool = False
 
     def path(self, layer: str) -> str:
         given = getattr(self, layer)
@@ -69,6 +76,17 @@ def silver_values(messages: DataFrame) -> DataFrame:
     return silver_rows(parse_postings(messages, dedup=False))
 
 
+def silver_values_with_date(messages: DataFrame) -> DataFrame:
+    """Silver rows with ``ingestion_date``, the UTC date of the message timestamp."""
+    parsed = parse_postings(messages, dedup=False).where("valid")
+    return parsed.select(*SILVER_COLUMNS, utc_date("timestamp").alias(INGESTION_DATE))
+
+
+def raw_archive_values(messages: DataFrame) -> DataFrame:
+    """Decoded payloads beside their arrival columns."""
+    return messages.select("topic", "partition", "offset", "timestamp", decode_utf8("value").alias("raw"))
+
+
 # -- starting and waiting -----------------------------------------------------------
 
 def start_layer(spark: SparkSession, source: TopicSource, layout: LakeLayout, layer: str,
@@ -83,9 +101,15 @@ def start_layer(spark: SparkSession, source: TopicSource, layout: LakeLayout, la
             raise ValueError("the gold layer needs a GoldStore")
         writer = messages.writeStream.foreachBatch(lambda df, batch_id: gold.upsert_batch(df, batch_id))
     else:
-        frame = {"bronze": bronze_lines, "dead_letter": dead_letter_values, "silver": silver_values}[layer](messages)
-        fmt = "parquet" if layer == "silver" else "text"
+        dated = layer == "silver" and layout.silver_by_ingestion_date
+        frame = {
+            "bronze": bronze_lines, "dead_letter": dead_letter_values, "raw_archive": raw_archive_values,
+            "silver": silver_values_with_date if dated else silver_values,
+        }[layer](messages)
+        fmt = "text" if layer in ("bronze", "dead_letter") else "parquet"
         writer = frame.writeStream.format(fmt).option("path", layout.path(layer)).outputMode("append")
+        if dated:
+            writer = writer.partitionBy(INGESTION_DATE)
     return (writer.option("checkpointLocation", layout.checkpoint(layer))
             .trigger(**trigger).queryName(name).start())
 
@@ -141,7 +165,12 @@ def read_dead_letters(spark: SparkSession, layout: LakeLayout) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, layout: LakeLayout) -> DataFrame:
-    return spark.read.schema(POSTING_SCHEMA).parquet(layout.path("silver"))
+    schema = with_fields(POSTING_SCHEMA, (INGESTION_DATE, "date")) if layout.silver_by_ingestion_date else POSTING_SCHEMA
+    return spark.read.schema(schema).parquet(layout.path("silver"))
+
+
+def read_raw_archive(spark: SparkSession, layout: LakeLayout) -> DataFrame:
+    return spark.read.schema(RAW_ARCHIVE_SCHEMA).parquet(layout.path("raw_archive"))
 
 
 def layer_receipts(spark: SparkSession, layout: LakeLayout, gold: GoldStore) -> DataFrame:

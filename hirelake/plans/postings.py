@@ -267,6 +267,23 @@ def gold_incremental_fold(spark: SparkSession, root: str, t0: dt.datetime | None
     return gold_ops.upsert(serving_jobs(spark, root), stamped, F.col("_clock"))
 
 
+def gold_database_upsert(spark: SparkSession, root: str, jdbc_url: str, properties: dict[str, str],
+                         table: str = "jobs_gold", stage: str | None = None, now: dt.datetime | None = None,
+                         dialect: str = "merge", create: bool = False) -> DataFrame:
+    """Merge the latest valid postings into the serving table of a database; returns it read back.
+
+    With ``create`` the table is first created with its primary key and
+    constraints and filled from ``serving_jobs``.  The stage table is named
+    after the serving table unless given.
+    """
+    from hirelake.sinks import jdbc
+    if create:
+        jdbc.create_serving_table(spark, jdbc_url, table, properties, serving_jobs(spark, root))
+    jdbc.upsert_batch(gold_updates(spark, root), jdbc_url, table, stage or f"{table}_stage",
+                      properties, now or _now(), dialect)
+    return spark.read.jdbc(jdbc_url, table, properties=properties).select(*GOLD_COLUMNS)
+
+
 def recent_gold(spark: SparkSession, root: str, k: int = DEFAULT_K) -> DataFrame:
     """The ``k`` most recently updated serving rows; ties by id (UTF-8 byte order)."""
     return (

@@ -27,6 +27,20 @@ def distinct_messages(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(MESSAGE_ID)
 
 
+def parsed_once(log: DataFrame, keep: list[str], schema) -> DataFrame:
+    """``keep`` columns plus ``raw`` (decoded payload) and ``job`` (its parse), computed once per row.
+
+    The decode and parse run inside a generator over a one-element array.
+    Filters on parsed fields cannot move below a generator, so the optimizer
+    does not substitute the parse into each filter and projection (which
+    would parse a payload once per field used), and a filter cannot move the
+    parse below an exchange that spreads the rows for parallel parsing.
+    """
+    raw = decode_utf8("value")
+    one = F.array(F.struct(raw.alias("raw"), F.from_json(raw, schema).alias("job")))
+    return log.select(*[F.col(c) for c in keep], F.inline(one))
+
+
 def parse_postings(log: DataFrame, dedup: bool = True, keep_arrival: bool = True) -> DataFrame:
     """Message-log rows -> arrival columns, ``raw`` text, the parsed fields and ``valid``.
 
@@ -35,12 +49,8 @@ def parse_postings(log: DataFrame, dedup: bool = True, keep_arrival: bool = True
     keeps travel through that shuffle.  Callers that are insensitive to repeats
     (latest per id, distinct counts) pass ``dedup=False`` and skip the shuffle.
     """
-    raw = decode_utf8("value")
-    job = F.from_json(raw, POSTING_SCHEMA)
-    cols = []
-    if keep_arrival:
-        cols += [F.col(c) for c in ("topic", "partition", "offset", "timestamp")]
-    parsed = log.select(*cols, raw.alias("raw"), job.alias("job")).select(
+    cols = ["topic", "partition", "offset", "timestamp"] if keep_arrival else []
+    parsed = parsed_once(log, cols, POSTING_SCHEMA).select(
         *[F.col(c) for c in (["topic", "partition", "offset", "timestamp"] if keep_arrival else [])],
         "raw",
         *[F.col(f"job.{c}").alias(c) for c in SILVER_COLUMNS],
@@ -90,19 +100,12 @@ def parse_skill_events(log: DataFrame) -> DataFrame:
     A payload that is not one JSON object gives an all-null row; ``skills`` that
     is not a list is null; the producer's timestamp and other keys are dropped.
     """
-    raw = decode_utf8("value")
-    ev = F.from_json(raw, SKILL_EVENT_SCHEMA)
-    obj = is_json_object(raw)
-    return log.select(
-        *[F.when(obj, ev[c]).alias(c) for c in ("job_id", "title", "skills")]
-    )
+    return parse_skill_events_with_arrival(log, keep=[])
 
 
-def parse_skill_events_with_arrival(log: DataFrame) -> DataFrame:
-    raw = decode_utf8("value")
-    ev = F.from_json(raw, SKILL_EVENT_SCHEMA)
-    obj = is_json_object(raw)
-    return log.select(
-        "topic", "partition", "offset", "timestamp",
-        *[F.when(obj, ev[c]).alias(c) for c in ("job_id", "title", "skills")],
+def parse_skill_events_with_arrival(log: DataFrame, keep=("topic", "partition", "offset", "timestamp")) -> DataFrame:
+    parsed = parsed_once(log, list(keep), SKILL_EVENT_SCHEMA)
+    obj = is_json_object("raw")
+    return parsed.select(
+        *keep, *[F.when(obj, F.col("job")[c]).alias(c) for c in ("job_id", "title", "skills")],
     )

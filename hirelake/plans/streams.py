@@ -21,8 +21,11 @@ from hirelake.sources.message_log import MESSAGE_COLUMNS, TopicSource, land_topi
 from hirelake.streaming import medallion, running
 from hirelake.streaming.medallion import DRAIN, LakeLayout
 
+# Messages per micro-batch: the pipeline's own cap, and the larger batches of
+# jobs that only need every message once whatever the cut.
 DEFAULT_BATCH_CAP = 1000
-RESTART_BATCH_CAP = 100
+LAYER_BATCH_CAP = 10_000
+RESTART_BATCH_CAP = 1000
 
 
 def _landed(spark: SparkSession, root: str, table: str, work: str, cap: int) -> TopicSource:
@@ -38,7 +41,7 @@ def _gold(spark: SparkSession, root: str, work: str) -> GoldStore:
 
 # -- reading the topics -------------------------------------------------------------
 
-def stream_replay_earliest(spark: SparkSession, root: str, cap: int = DEFAULT_BATCH_CAP) -> DataFrame:
+def stream_replay_earliest(spark: SparkSession, root: str, cap: int = LAYER_BATCH_CAP) -> DataFrame:
     """The posting topic read as a stream from its earliest message, sunk and read back."""
     work = new_work_folder(spark, "replay")
     source = _landed(spark, root, "posting_log", work, cap)
@@ -64,7 +67,7 @@ def _tail(spark, root, start_time, parse: bool) -> DataFrame:
     log = read_table(spark, root, "skill_event_log")
     start_time = start_time or running.midpoint_time(log)
     starts = start_offsets_at(log, start_time)
-    source = _landed(spark, root, "skill_event_log", work, DEFAULT_BATCH_CAP)
+    source = _landed(spark, root, "skill_event_log", work, LAYER_BATCH_CAP)
     stream = running.tail_stream(spark, source, starts)
     out = parse_skill_events(stream) if parse else stream
     q = (out.writeStream.format("parquet").option("path", f"{work}/table")
@@ -91,7 +94,7 @@ def rate_limited_batches(spark: SparkSession, root: str, cap: int = DEFAULT_BATC
 
 # -- the lake layers ----------------------------------------------------------------
 
-def _run_layers(spark, root, layers, cap=DEFAULT_BATCH_CAP):
+def _run_layers(spark, root, layers, cap=LAYER_BATCH_CAP):
     work = new_work_folder(spark, "medallion")
     source = _landed(spark, root, "posting_log", work, cap)
     layout = LakeLayout(root=f"{work}/lake")
@@ -143,7 +146,7 @@ def stream_restart_resume(spark: SparkSession, root: str, cap: int = RESTART_BAT
 
 def stream_company_counts(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_folder(spark, "company-counts")
-    source = _landed(spark, root, "posting_log", work, DEFAULT_BATCH_CAP)
+    source = _landed(spark, root, "posting_log", work, LAYER_BATCH_CAP)
     q = running.start_running_counts(running.company_counts(source.read_stream(spark)),
                                      f"{work}/counts", f"{work}/checkpoint")
     medallion.await_all({"counts": q})
@@ -153,7 +156,7 @@ def stream_company_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_skill_counts(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_folder(spark, "skill-counts")
-    source = _landed(spark, root, "skill_event_log", work, DEFAULT_BATCH_CAP)
+    source = _landed(spark, root, "skill_event_log", work, LAYER_BATCH_CAP)
     q = running.start_running_counts(running.skill_counts(source.read_stream(spark)),
                                      f"{work}/counts", f"{work}/checkpoint")
     medallion.await_all({"counts": q})

@@ -66,6 +66,17 @@ def table_path(root: str, name: str) -> str:
     return f"{root}/{name}"
 
 
-def read_table(spark: SparkSession, root: str, name: str):
-    """Batch scan of one Parquet table; filters and projections push into the scan."""
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True):
+    """Batch scan of one Parquet table; filters and projections push into the scan.
+
+    A scan that yields fewer splits than the cluster has task slots (a small
+    table stored as one row group) is spread round-robin over the slots, so
+    the per-row parsing after it runs in parallel.  A large table already
+    yields many splits and is scanned as it is, without a shuffle.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    if spread:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
+    return df

@@ -74,26 +74,20 @@ class GoldStore:
         return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.changes_path}/{BATCH_COL}={batch_id}/_SUCCESS"))
 
     def upsert_batch(self, messages: DataFrame, batch_id: int, clock: dt.datetime | None = None) -> bool:
-        """Upsert one micro-batch of raw messages; returns False when nothing was written.
+        """Upsert one micro-batch of raw messages; returns False when it was skipped.
 
         Empty batches and batches already written are skipped.  Rows with a
-        null title are kept out (they stay in Silver).
+        null title are kept out (they stay in Silver); a batch with no
+        accepted row writes an empty change folder.
         """
-        if self.batch_done(batch_id):
+        if self.batch_done(batch_id) or messages.isEmpty():
             return False
         parsed = parse_postings(messages).where("valid")
-        changes = self.batch_changes(parsed)
-        changes = changes.persist()
-        try:
-            if changes.isEmpty():
-                return False
-            stamp = clock or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            (changes.select(*GOLD_VALUE_COLUMNS_WITH_ID, F.lit(stamp).cast("timestamp").alias("updated_at"),
-                            ARRIVAL_COL)
-             .write.mode("overwrite").parquet(f"{self.changes_path}/{BATCH_COL}={batch_id}"))
-            return True
-        finally:
-            changes.unpersist()
+        stamp = clock or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        (self.batch_changes(parsed)
+         .select(*GOLD_VALUE_COLUMNS_WITH_ID, F.lit(stamp).cast("timestamp").alias("updated_at"), ARRIVAL_COL)
+         .write.mode("overwrite").parquet(f"{self.changes_path}/{BATCH_COL}={batch_id}"))
+        return True
 
     @staticmethod
     def batch_changes(valid: DataFrame) -> DataFrame:

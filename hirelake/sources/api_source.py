@@ -22,6 +22,8 @@ Options of the ``job_api`` format:
 * ``transport``: ``http`` (default; needs ``base_url`` and ``token``) or
   ``recorded``, which answers each request from responses landed earlier in a
   Parquet table (``pages_path``) with the columns of ``api_pages``;
+* ``requests_per_task``: requests walked one after another by one task
+  (default 1, one task per request);
 * ``on_error``: ``fail`` (default; a page that is not 200, not one JSON object
   or whose ``data`` is not a list fails the scan) or ``record`` (the page is
   emitted and paging of that request stops).
@@ -96,26 +98,35 @@ class HttpTransport:
 class RecordedTransport:
     """Answers requests from responses landed earlier (page 1: null cursor).
 
-    Loads the landed pages of one (run, country) with a pushed-down Parquet
-    filter, so a task reads only its own request's pages.  A page landed twice
-    is answered by its first landing (smallest ``page_id``); a request never
-    landed gets status 404.
+    Loads the landed pages of a task's requests with a pushed-down Parquet
+    filter on (run, country), so a task reads only its own requests' pages.
+    A page landed twice is answered by its first landing (smallest
+    ``page_id``); a request never landed gets status 404.
     """
 
-    def __init__(self, pages_path: str, run_id: int | None, country: str):
+    def __init__(self, pages_path: str, requests: list[dict]):
         import pyarrow.dataset as ds
 
         dataset = ds.dataset(pages_path, format="parquet")
-        cond = ds.field("country") == country
-        if run_id is not None:
-            cond = cond & (ds.field("run_id") == run_id)
-        table = dataset.to_table(columns=["page_id", "cursor", "status", "body"], filter=cond)
+        cond = ds.field("country").isin(sorted({r["country"] for r in requests}))
+        runs = {r.get("run_id") for r in requests}
+        if None not in runs:
+            cond = cond & ds.field("run_id").isin(sorted(runs))
+        table = dataset.to_table(columns=["page_id", "run_id", "country", "cursor", "status", "body"], filter=cond)
         self.pages: dict = {}
         for row in sorted(table.to_pylist(), key=lambda r: r["page_id"]):
-            self.pages.setdefault(row["cursor"], row)
+            self.pages.setdefault((row["run_id"], row["country"], row["cursor"]), row)
+
+    def for_request(self, request: dict) -> "_RecordedRequest":
+        return _RecordedRequest(self, request.get("run_id"), request["country"])
+
+
+class _RecordedRequest:
+    def __init__(self, recorded: RecordedTransport, run_id, country: str):
+        self.recorded, self.run_id, self.country = recorded, run_id, country
 
     def get(self, params: dict) -> tuple[int, dict, str]:
-        row = self.pages.get(params.get("cursor"))
+        row = self.recorded.pages.get((self.run_id, self.country, params.get("cursor")))
         if row is None:
             return 404, {}, "not landed"
         return row["status"], {}, row["body"]
@@ -171,14 +182,15 @@ def page_items_and_cursor(body: str) -> tuple[list, str | None]:
 
 
 def walk_pages(transport, country: str, title: str, limit: int, max_pages: int, on_error: str = "fail",
-               sleep: Callable[[float], None] = time.sleep) -> Iterator[tuple[int, str | None, int, str]]:
+               sleep: Callable[[float], None] = time.sleep,
+               retries: int = TOTAL_RETRIES) -> Iterator[tuple[int, str | None, int, str]]:
     """Yield (page_no, cursor sent, status, body) following ``next_page`` up to ``max_pages``."""
     cursor = None
     for page_no in range(1, max_pages + 1):
         params = {"title": title, "location": country.upper(), "limit": limit, "extra_fields": EXTRA_FIELDS}
         if cursor:
             params["cursor"] = cursor
-        status, body = get_with_retries(transport, params, sleep=sleep)
+        status, body = get_with_retries(transport, params, retries=retries, sleep=sleep)
         yield page_no, cursor, status, body
         if status != 200:
             if on_error == "fail":
@@ -206,10 +218,12 @@ def plan_requests(countries: str | None, title: str | None, limit=None, max_page
 
 # -- the data source ----------------------------------------------------------------
 
-class ApiRequest(InputPartition):
-    def __init__(self, request: dict):
-        super().__init__(request)
-        self.request = request
+class ApiRequests(InputPartition):
+    """The requests one task walks, one after another."""
+
+    def __init__(self, requests: list[dict]):
+        super().__init__(requests)
+        self.requests = requests
 
 
 class JobApiReader(DataSourceReader):
@@ -222,22 +236,25 @@ class JobApiReader(DataSourceReader):
         else:
             requests = plan_requests(self.options.get("countries"), self.options.get("title"),
                                      self.options.get("limit"), self.options.get("max_pages"))
-        return [ApiRequest(r) for r in requests]
-
-    def _transport(self, request: dict):
-        kind = self.options.get("transport", "http")
-        if kind == "recorded":
-            return RecordedTransport(self.options["pages_path"], request.get("run_id"), request["country"])
-        return HttpTransport(self.options["base_url"], self.options.get("token", ""),
-                             float(self.options.get("timeout", TIMEOUT_SECONDS)))
+        per_task = max(1, int(self.options.get("requests_per_task", 1)))
+        return [ApiRequests(requests[i:i + per_task]) for i in range(0, len(requests), per_task)]
 
     def read(self, partition):
-        r = partition.request
-        transport = self._transport(r)
         on_error = self.options.get("on_error", "fail")
-        for page_no, cursor, status, body in walk_pages(transport, r["country"], r["title"], r["page_limit"],
-                                                        r["max_pages"], on_error):
-            yield (r.get("run_id"), r["country"], r["title"], page_no, cursor, status, body)
+        retries = TOTAL_RETRIES
+        if self.options.get("transport", "http") == "recorded":
+            # A landed response is final: the poller retried before landing it.
+            retries = 0
+            recorded = RecordedTransport(self.options["pages_path"], partition.requests)
+            transports = [recorded.for_request(r) for r in partition.requests]
+        else:
+            http = HttpTransport(self.options["base_url"], self.options.get("token", ""),
+                                 float(self.options.get("timeout", TIMEOUT_SECONDS)))
+            transports = [http] * len(partition.requests)
+        for r, transport in zip(partition.requests, transports):
+            for page_no, cursor, status, body in walk_pages(transport, r["country"], r["title"], r["page_limit"],
+                                                            r["max_pages"], on_error, retries=retries):
+                yield (r.get("run_id"), r["country"], r["title"], page_no, cursor, status, body)
 
 
 class JobApiDataSource(DataSource):
@@ -255,4 +272,14 @@ class JobApiDataSource(DataSource):
 
 
 def register(spark) -> None:
+    """Register the ``job_api`` format.
+
+    The source's classes are pickled by value, so executors need not have
+    this package installed to run the fetching tasks.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(JobApiDataSource)

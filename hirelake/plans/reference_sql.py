@@ -298,6 +298,117 @@ names AS (
 SELECT skill, count(*) AS events FROM names WHERE skill <> '' GROUP BY skill
 """
 
+# Landed pages: shape of 200 pages, item count and next cursor; the walk of
+# each (run, country) from page 1 along the cursors, one landing per page.
+_PAGE_OBJECT = "CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END"
+PAGE_WALK = f"""
+plan AS ({FETCH_REQUEST_PLAN.strip()}),
+req AS (
+    SELECT run_id, country, min(position) AS position, any_value(max_pages) AS max_pages
+    FROM plan GROUP BY run_id, country
+),
+shaped AS (
+    SELECT *, CASE WHEN NOT is_object THEN 'not_json'
+                   WHEN list_contains(json_keys(body), 'data') AND json_type(body, '$.data') <> 'ARRAY'
+                   THEN 'data_not_list' END AS body_shape
+    FROM (SELECT *, {_PAGE_OBJECT} AS is_object FROM api_pages)
+),
+pg AS (
+    SELECT page_id, run_id, country, page_no, cursor, status, body,
+           CASE WHEN status = 200 THEN body_shape END AS shape,
+           CASE WHEN body_shape IS NULL THEN CAST(coalesce(json_array_length(body, '$.data'), 0) AS INTEGER) END
+               AS items,
+           CASE WHEN is_object AND json_type(body, '$.pagination') = 'OBJECT'
+                THEN {_text("json_extract(body, '$.pagination.next_page')")} END AS next_page
+    FROM shaped
+),
+walk AS (
+    SELECT r.run_id, r.country, r.max_pages, p.page_no, p.page_id, p.cursor, p.status, p.shape, p.items, p.next_page
+    FROM req r JOIN (SELECT * FROM pg WHERE page_no = 1 AND cursor IS NULL
+                     QUALIFY row_number() OVER (PARTITION BY run_id, country ORDER BY page_id) = 1) p
+      ON p.run_id = r.run_id AND p.country = r.country
+    UNION ALL
+    SELECT w.run_id, w.country, w.max_pages, p.page_no, p.page_id, p.cursor, p.status, p.shape, p.items, p.next_page
+    FROM walk w JOIN pg p
+      ON p.run_id = w.run_id AND p.country = w.country AND p.page_no = w.page_no + 1 AND p.cursor = w.next_page
+    WHERE w.status = 200 AND w.shape IS NULL AND coalesce(w.next_page, '') <> '' AND w.page_no < w.max_pages
+      AND p.page_id = (SELECT min(q.page_id) FROM pg q WHERE q.run_id = w.run_id AND q.country = w.country
+                       AND q.page_no = w.page_no + 1 AND q.cursor = w.next_page)
+),
+last_page AS (
+    SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY run_id, country ORDER BY page_no DESC) = 1
+),
+country_cause AS (
+    SELECT r.run_id, r.country, r.position,
+           CASE WHEN l.page_no IS NULL THEN 'missing_page'
+                WHEN l.status <> 200 THEN 'http_status'
+                WHEN l.shape IS NOT NULL THEN 'bad_body'
+                WHEN coalesce(l.next_page, '') <> '' AND l.page_no < l.max_pages THEN 'missing_page' END AS cause
+    FROM req r LEFT JOIN last_page l ON l.run_id = r.run_id AND l.country = r.country
+),
+failed AS (
+    SELECT run_id, arg_min(cause, position) AS cause FROM country_cause WHERE cause IS NOT NULL GROUP BY run_id
+),
+fetched AS (
+    SELECT w.run_id, w.country, w.page_no, CAST(e.i - 1 AS INTEGER) AS position, e.v AS payload
+    FROM walk w JOIN pg p ON p.page_id = w.page_id,
+         LATERAL (SELECT unnest(range(1, len(json_extract(p.body, '$.data[*]')) + 1)) AS i,
+                         unnest(json_extract(p.body, '$.data[*]')) AS v) e
+    WHERE w.run_id NOT IN (SELECT run_id FROM failed)
+)"""
+
+FOLLOW_PAGE_CURSORS = f"""WITH RECURSIVE {PAGE_WALK}
+SELECT w.run_id, w.country, w.page_no, w.page_id, w.items, w.next_page,
+       (w.page_no = l.page_no AND w.status = 200 AND w.shape IS NULL AND coalesce(w.next_page, '') <> ''
+        AND w.page_no >= w.max_pages) AS truncated
+FROM walk w JOIN last_page l ON l.run_id = w.run_id AND l.country = w.country
+"""
+
+FAILED_POLL_RUNS = f"""WITH RECURSIVE {PAGE_WALK}
+SELECT run_id, cause FROM failed
+"""
+
+BAD_PAGE_SHAPES = f"""WITH shaped AS (
+    SELECT page_id, run_id, CASE WHEN NOT is_object THEN 'not_json'
+                   WHEN list_contains(json_keys(body), 'data') AND json_type(body, '$.data') <> 'ARRAY'
+                   THEN 'data_not_list' END AS reason
+    FROM (SELECT *, {_PAGE_OBJECT} AS is_object FROM api_pages WHERE status = 200)
+)
+SELECT page_id, run_id, reason FROM shaped WHERE reason IS NOT NULL
+"""
+
+POSTINGS_BY_COUNTRY = f"""WITH RECURSIVE {PAGE_WALK}
+SELECT country, count(*) AS deliveries, count(DISTINCT id) AS postings,
+       count(DISTINCT CASE WHEN remote THEN id END) AS remote_postings
+FROM (SELECT country,
+             CASE WHEN json_type(payload) = 'OBJECT' THEN {_text("json_extract(payload, '$.id')")} END AS id,
+             CASE WHEN json_type(payload) = 'OBJECT' THEN {_flag("json_extract(payload, '$.has_remote')")} END
+                 AS remote
+      FROM fetched)
+GROUP BY country
+"""
+
+INGEST_API_TO_TOPIC = f"""WITH RECURSIVE {PAGE_WALK}
+SELECT run_id, country, page_no, position, CAST(payload AS VARCHAR) AS payload FROM fetched
+"""
+
+KEYED_PUBLISH = f"""WITH RECURSIVE {PAGE_WALK}
+SELECT run_id, country, page_no, position,
+       CASE WHEN json_type(payload) = 'OBJECT'
+             AND json_type(payload, '$.id') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+            THEN {_text("json_extract(payload, '$.id')")} END AS message_key,
+       CAST(payload AS VARCHAR) AS payload
+FROM fetched
+"""
+
+PAGE_UNNEST = f"""
+SELECT p.page_id, p.run_id, p.country, p.page_no, CAST(e.i - 1 AS INTEGER) AS position, CAST(e.v AS VARCHAR) AS record
+FROM (SELECT * FROM api_pages WHERE status = 200 AND {_PAGE_OBJECT}
+        AND json_type(body, '$.data') = 'ARRAY') p,
+     LATERAL (SELECT unnest(range(1, len(json_extract(p.body, '$.data[*]')) + 1)) AS i,
+                     unnest(json_extract(p.body, '$.data[*]')) AS v) e
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "jobs_by_company": JOBS_BY_COMPANY,
@@ -327,4 +438,16 @@ BY_QUERY = {
     "batch_ingestion_metrics": BATCH_INGESTION_METRICS,
     "fetch_request_plan": FETCH_REQUEST_PLAN,
     "skill_event_counts": SKILL_EVENT_COUNTS,
+    "follow_page_cursors": FOLLOW_PAGE_CURSORS,
+    "failed_poll_runs": FAILED_POLL_RUNS,
+    "bad_page_shapes": BAD_PAGE_SHAPES,
+    "postings_by_country": POSTINGS_BY_COUNTRY,
+}
+
+# Jobs whose JSON text columns equal the reference in value, not in spelling:
+# escapes of characters outside the Basic Multilingual Plane may differ.
+BY_QUERY_JSON_VALUED = {
+    "ingest_api_to_topic": (INGEST_API_TO_TOPIC, "payload"),
+    "keyed_publish": (KEYED_PUBLISH, "payload"),
+    "page_unnest": (PAGE_UNNEST, "record"),
 }

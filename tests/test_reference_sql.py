@@ -8,7 +8,9 @@ import duckdb
 import pytest
 
 from hirelake.plans import ingestion, postings, skill_events
-from hirelake.plans.reference_sql import BY_QUERY
+import json
+
+from hirelake.plans.reference_sql import BY_QUERY, BY_QUERY_JSON_VALUED
 
 JOBS = {
     "jobs_by_company": postings.jobs_by_company,
@@ -38,6 +40,15 @@ JOBS = {
     "batch_ingestion_metrics": postings.batch_ingestion_metrics,
     "fetch_request_plan": ingestion.fetch_request_plan,
     "skill_event_counts": skill_events.skill_event_counts,
+    "follow_page_cursors": ingestion.follow_page_cursors,
+    "failed_poll_runs": ingestion.failed_poll_runs,
+    "bad_page_shapes": ingestion.bad_page_shapes,
+    "postings_by_country": ingestion.postings_by_country,
+}
+JSON_VALUED_JOBS = {
+    "ingest_api_to_topic": ingestion.ingest_api_to_topic,
+    "keyed_publish": ingestion.keyed_publish,
+    "page_unnest": ingestion.page_unnest,
 }
 ORDERED = {"top_companies", "top_companies_distinct", "approx_top_companies", "recent_gold"}
 
@@ -79,3 +90,19 @@ def test_job_equals_reference(spark, data_dir, table_set, name):
         assert got == expected
     else:
         assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(BY_QUERY_JSON_VALUED))
+def test_job_equals_reference_in_json_value(spark, data_dir, table_set, name):
+    root = os.path.join(data_dir, table_set)
+    sql, json_col = BY_QUERY_JSON_VALUED[name]
+    df = JSON_VALUED_JOBS[name](spark, root)
+    cols, rows = _duck(root, sql)
+    assert cols == df.columns
+    k = cols.index(json_col)
+
+    def canon(r):
+        return tuple(json.dumps(json.loads(v), sort_keys=True) if i == k else v for i, v in enumerate(r))
+
+    assert sorted(map(canon, df.collect()), key=repr) == sorted(map(canon, rows), key=repr)

@@ -409,6 +409,76 @@ FROM (SELECT * FROM api_pages WHERE status = 200 AND {_PAGE_OBJECT}
                      unnest(json_extract(p.body, '$.data[*]')) AS v) e
 """
 
+# Older dump files: units are array elements or whole objects (.json) and
+# non-blank lines (.jsonl); a carriage return before a line end is ignored.
+_IS_OBJECT = "CASE WHEN json_valid({x}) THEN json_type({x}) = 'OBJECT' ELSE false END"
+LEGACY_UNITS = f"""
+files AS (
+    SELECT file_id, path, saved_at, regexp_replace(content, '\\r(\\n|$)', '\\1', 'g') AS text,
+           lower(path) LIKE '%.jsonl' AS lines_layout
+    FROM legacy_dumps
+),
+whole AS (
+    SELECT *, CASE WHEN json_valid(text) THEN json_type(text) END AS t FROM files WHERE NOT lines_layout
+),
+lined AS (
+    SELECT file_id, path, saved_at,
+           list_filter(string_split(text, chr(10)), lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g') <> '') AS lines
+    FROM files WHERE lines_layout
+),
+units AS (
+    SELECT file_id, path, saved_at, CAST(e.i - 1 AS INTEGER) AS position, CAST(e.v AS VARCHAR) AS unit, true AS ok
+    FROM whole, LATERAL (SELECT unnest(range(1, len(json_extract(text, '$[*]')) + 1)) AS i,
+                                unnest(json_extract(text, '$[*]')) AS v) e
+    WHERE t = 'ARRAY'
+    UNION ALL
+    SELECT file_id, path, saved_at, 0, text, true FROM whole WHERE t = 'OBJECT'
+    UNION ALL
+    SELECT file_id, path, saved_at, NULL, NULL, false FROM whole WHERE t IS NULL OR t NOT IN ('ARRAY', 'OBJECT')
+    UNION ALL
+    SELECT file_id, path, saved_at, CAST(e.i - 1 AS INTEGER), e.v, {_IS_OBJECT.format(x="e.v")}
+    FROM lined, LATERAL (SELECT unnest(range(1, len(lines) + 1)) AS i, unnest(lines) AS v) e
+),
+records AS (
+    SELECT file_id, position, saved_at,
+           {_text("json_extract(unit, '$.id')")} AS id,
+           {_text("json_extract(unit, '$.title')")} AS title,
+           {_text("json_extract(unit, '$.created')")} AS created,
+           {_text("json_extract(unit, '$.description')")} AS description,
+           CASE WHEN json_type(unit, '$.company') = 'OBJECT'
+                THEN {_text("json_extract(unit, '$.company.display_name')")} END AS company_name,
+           CASE WHEN json_type(unit, '$.location') = 'OBJECT'
+                THEN {_text("json_extract(unit, '$.location.display_name')")} END AS location_name,
+           CASE WHEN json_type(unit, '$.location') = 'OBJECT' AND json_type(unit, '$.location.area') = 'ARRAY'
+                THEN list_transform(json_extract(unit, '$.location.area[*]'),
+                                    lambda a: {_text("a")}) END AS area,
+           {_text("json_extract(unit, '$.contract_type')")} AS contract_type,
+           CAST(trunc({_number("json_extract(unit, '$.salary_min')")}) AS BIGINT) AS salary_min
+    FROM units WHERE ok AND json_type(unit) = 'OBJECT'
+)"""
+
+LEGACY_JSON_SCAN = f"""WITH {LEGACY_UNITS}
+SELECT file_id, position, id, title, created, description, company_name, location_name, area, contract_type,
+       salary_min
+FROM records
+"""
+
+LEGACY_CORRUPT_RECORDS = f"""WITH {LEGACY_UNITS}
+SELECT file_id, path, position FROM units WHERE NOT ok
+"""
+
+DEDUP_AUDIT = f"""WITH {LEGACY_UNITS}
+SELECT count(*) AS before, count(DISTINCT id) + max(CASE WHEN id IS NULL THEN 1 ELSE 0 END) AS after,
+       count(*) - count(DISTINCT id) - max(CASE WHEN id IS NULL THEN 1 ELSE 0 END) AS removed
+FROM records
+"""
+
+LEGACY_FILE_DEDUP = f"""WITH {LEGACY_UNITS}
+SELECT id, title AS job_title, location_name, created AS created_date, description AS job_description
+FROM records
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY saved_at, file_id, position) = 1
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "jobs_by_company": JOBS_BY_COMPANY,
@@ -442,6 +512,10 @@ BY_QUERY = {
     "failed_poll_runs": FAILED_POLL_RUNS,
     "bad_page_shapes": BAD_PAGE_SHAPES,
     "postings_by_country": POSTINGS_BY_COUNTRY,
+    "legacy_json_scan": LEGACY_JSON_SCAN,
+    "legacy_corrupt_records": LEGACY_CORRUPT_RECORDS,
+    "dedup_audit": DEDUP_AUDIT,
+    "legacy_file_dedup": LEGACY_FILE_DEDUP,
 }
 
 # Jobs whose JSON text columns equal the reference in value, not in spelling:

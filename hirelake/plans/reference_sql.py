@@ -479,6 +479,37 @@ FROM records
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY saved_at, file_id, position) = 1
 """
 
+# Skill-topic messages parsed with no validity filter; non-objects give all-null rows.
+SKILL_EVENTS_PARSED = f"""
+msg AS (
+    SELECT DISTINCT topic, "partition", "offset", "timestamp",
+           CASE WHEN value IS NOT NULL THEN decode(value) END AS raw
+    FROM skill_event_log
+),
+kv AS (
+    SELECT *, CASE WHEN CASE WHEN json_valid(raw) THEN json_type(raw) = 'OBJECT' ELSE false END
+                   THEN list_zip(json_keys(raw), json_extract(raw, '$.*')) END AS kvs
+    FROM msg
+),
+events AS (
+    SELECT "timestamp", "partition", "offset",
+           {_text(_LAST.format(key="job_id"))} AS job_id,
+           {_text(_LAST.format(key="title"))} AS title,
+           CASE WHEN json_type({_LAST.format(key="skills")}) = 'ARRAY'
+                THEN list_transform(json_extract({_LAST.format(key="skills")}, '$[*]'), lambda e: {_text("e")})
+           END AS skills
+    FROM kv
+)"""
+
+PARSE_SKILL_EVENTS = f"""WITH {SKILL_EVENTS_PARSED}
+SELECT job_id, title, skills FROM events
+"""
+
+SKILL_EVENT_LATEST = f"""WITH {SKILL_EVENTS_PARSED}
+SELECT job_id, title, skills FROM events WHERE job_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "jobs_by_company": JOBS_BY_COMPANY,
@@ -516,6 +547,8 @@ BY_QUERY = {
     "legacy_corrupt_records": LEGACY_CORRUPT_RECORDS,
     "dedup_audit": DEDUP_AUDIT,
     "legacy_file_dedup": LEGACY_FILE_DEDUP,
+    "parse_skill_events": PARSE_SKILL_EVENTS,
+    "skill_event_latest": SKILL_EVENT_LATEST,
 }
 
 # Jobs whose JSON text columns equal the reference in value, not in spelling:

@@ -48,6 +48,8 @@ JOBS = {
     "legacy_corrupt_records": legacy.legacy_corrupt_records,
     "dedup_audit": legacy.dedup_audit,
     "legacy_file_dedup": legacy.legacy_file_dedup,
+    "parse_skill_events": skill_events.parse_skill_events_job,
+    "skill_event_latest": skill_events.skill_event_latest,
 }
 JSON_VALUED_JOBS = {
     "ingest_api_to_topic": ingestion.ingest_api_to_topic,
@@ -58,6 +60,8 @@ ORDERED = {"top_companies", "top_companies_distinct", "approx_top_companies", "r
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:

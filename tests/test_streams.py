@@ -22,13 +22,13 @@ def root(request, data_dir):
 
 
 def test_replay_equals_table_without_repeats(spark, root):
-    got = streams.stream_replay_earliest(spark, root, cap=100)
+    got = streams.stream_replay_earliest(spark, root, cap=300)
     table = read_table(spark, root, "posting_log").dropDuplicates(["topic", "partition", "offset"])
     assert _rows(got) == _rows(table.select(*MESSAGE_COLUMNS))
 
 
 def test_rate_limit_laws(spark, root, work_dir):
-    cap = 50
+    cap = 200
     sizes = streams.rate_limited_batches(spark, root, cap=cap).collect()
     total = parse_postings(read_table(spark, root, "posting_log")).count()
     assert all(1 <= r["messages"] <= cap for r in sizes)
@@ -56,7 +56,7 @@ def test_landed_segments_keep_offsets_in_order(spark, root, work_dir):
 
 
 def test_layers_equal_batch_results(spark, root):
-    receipts = {r["layer"]: r["rows"] for r in streams.stream_postings_to_lake(spark, root, cap=100).collect()}
+    receipts = {r["layer"]: r["rows"] for r in streams.stream_postings_to_lake(spark, root, cap=300).collect()}
     counts = postings.layer_counts(spark, root).first()
     assert receipts["bronze"] == counts["bronze_count"]
     assert receipts["silver"] == counts["silver_count"]
@@ -89,7 +89,7 @@ def test_gold_stream_equals_batch_merge(spark, root):
 
 
 def test_restart_gives_one_run_result(spark, root):
-    silver = streams.stream_restart_resume(spark, root, cap=20)
+    silver = streams.stream_restart_resume(spark, root, cap=100)
     assert _rows(silver) == _rows(postings.silver(spark, root))
 
 

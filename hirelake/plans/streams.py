@@ -56,12 +56,19 @@ def stream_tail_latest(spark: SparkSession, root: str, start_time: dt.datetime |
     return _tail(spark, root, start_time, parse=False)
 
 
-def skill_event_stream_append(spark: SparkSession, root: str, start_time: dt.datetime | None = None) -> DataFrame:
-    """Skill events arriving after ``start_time`` appended, unfiltered, to their own table."""
-    return _tail(spark, root, start_time, parse=True)
+def skill_event_stream_append(spark: SparkSession, root: str, start_time: dt.datetime | None = None,
+                              jdbc_url: str | None = None, table: str = "skill_events",
+                              properties: dict[str, str] | None = None) -> DataFrame:
+    """Skill events arriving after ``start_time`` appended, unfiltered, to their own table.
 
+    The table is a lake folder (the file sink's log makes each batch land
+    once), or, with ``jdbc_url``, a database table appended batch by batch so
+    that a replayed batch adds no rows; credentials come in ``properties``.
+    """
+    return _tail(spark, root, start_time, parse=True, jdbc=(jdbc_url, table, properties or {}))
 
-def _tail(spark, root, start_time, parse: bool) -> DataFrame:
+
+def _tail(spark, root, start_time, parse: bool, jdbc=(None, None, None)) -> DataFrame:
     from hirelake.operators.parse import parse_skill_events
     work = new_work_folder(spark, "skill-tail")
     log = read_table(spark, root, "skill_event_log")
@@ -70,6 +77,15 @@ def _tail(spark, root, start_time, parse: bool) -> DataFrame:
     source = _landed(spark, root, "skill_event_log", work, LAYER_BATCH_CAP)
     stream = running.tail_stream(spark, source, starts)
     out = parse_skill_events(stream) if parse else stream
+    url, table, properties = jdbc
+    if url is not None:
+        from hirelake.sinks.jdbc import append_batch_once
+        stage = f"{table}_stage"
+        q = (out.writeStream.foreachBatch(
+                lambda df, batch_id: append_batch_once(df, batch_id, url, table, stage, properties))
+             .option("checkpointLocation", f"{work}/checkpoint").trigger(**DRAIN).start())
+        medallion.await_all({"tail": q})
+        return spark.read.jdbc(url, table, properties=properties)
     q = (out.writeStream.format("parquet").option("path", f"{work}/table")
          .option("checkpointLocation", f"{work}/checkpoint").trigger(**DRAIN).start())
     medallion.await_all({"tail": q})

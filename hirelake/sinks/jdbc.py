@@ -62,6 +62,11 @@ def merge_statement(table: str, stage: str, dialect: str = "merge") -> str:
 
 def _execute(spark: SparkSession, url: str, properties: dict[str, str], sql: str, params=()) -> int:
     """Run one statement on the driver through the JDBC driver; returns the update count."""
+    return _execute_all(spark, url, properties, [(sql, params)])[0]
+
+
+def _execute_all(spark: SparkSession, url: str, properties: dict[str, str], statements) -> list[int]:
+    """Run (sql, params) statements in one transaction; returns their update counts."""
     jvm = spark._jvm
     driver = properties.get("driver")
     if driver:
@@ -71,13 +76,21 @@ def _execute(spark: SparkSession, url: str, properties: dict[str, str], sql: str
         props.setProperty(k, v)
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
-        stmt = conn.prepareStatement(sql)
-        for i, p in enumerate(params, start=1):
-            if isinstance(p, dt.datetime):
-                stmt.setTimestamp(i, jvm.java.sql.Timestamp.valueOf(p.strftime("%Y-%m-%d %H:%M:%S.%f")))
-            else:
-                stmt.setObject(i, p)
-        return stmt.executeUpdate()
+        conn.setAutoCommit(False)
+        counts = []
+        for sql, params in statements:
+            stmt = conn.prepareStatement(sql)
+            for i, p in enumerate(params, start=1):
+                if isinstance(p, dt.datetime):
+                    stmt.setTimestamp(i, jvm.java.sql.Timestamp.valueOf(p.strftime("%Y-%m-%d %H:%M:%S.%f")))
+                else:
+                    stmt.setObject(i, p)
+            counts.append(stmt.executeUpdate())
+        conn.commit()
+        return counts
+    except Exception:
+        conn.rollback()
+        raise
     finally:
         conn.close()
 
@@ -96,3 +109,28 @@ def upsert_batch(updates: DataFrame, url: str, table: str, stage: str, propertie
     stage_props = {**properties, "truncate": "true"}
     updates.select("id", *GOLD_VALUE_COLUMNS).write.jdbc(url, stage, mode="overwrite", properties=stage_props)
     return _execute(updates.sparkSession, url, properties, merge_statement(table, stage, dialect), (now,))
+
+
+def append_statements(table: str, stage: str) -> list[str]:
+    """Remove what an earlier attempt of the batch appended, then append the staged batch."""
+    return [f"DELETE FROM {table} WHERE batch_id = ?", f"INSERT INTO {table} SELECT * FROM {stage}"]
+
+
+def append_batch_once(batch: DataFrame, batch_id: int, url: str, table: str, stage: str,
+                      properties: dict[str, str]) -> None:
+    """Append one micro-batch to a table so that a replayed batch adds no rows.
+
+    Rows carry their ``batch_id``; the batch is staged, then the rows of any
+    earlier attempt of the same batch are deleted and the stage inserted, in
+    one transaction.  Arrays are stored as JSON text, which every database
+    accepts.
+    """
+    from pyspark.sql import functions as F
+
+    staged = batch.select(*[
+        F.to_json(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "array" else F.col(f.name)
+        for f in batch.schema.fields
+    ]).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    staged.write.jdbc(url, stage, mode="overwrite", properties={**properties, "truncate": "true"})
+    _execute_all(batch.sparkSession, url, properties,
+                 list(zip(append_statements(table, stage), [(batch_id,), ()])))

@@ -23,3 +23,10 @@ def test_postgres_statement():
 def test_table_definition_has_constraints():
     ddl = SERVING_TABLE_DDL.format(table="gold")
     assert "PRIMARY KEY" in ddl and "job_title VARCHAR(4000) NOT NULL" in ddl and "updated_at TIMESTAMP NOT NULL" in ddl
+
+
+def test_append_once_statements():
+    from hirelake.sinks.jdbc import append_statements
+    delete, insert = append_statements("skill_events", "skill_events_stage")
+    assert delete == "DELETE FROM skill_events WHERE batch_id = ?"
+    assert insert == "INSERT INTO skill_events SELECT * FROM skill_events_stage"

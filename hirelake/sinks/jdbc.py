@@ -8,7 +8,8 @@ database's JDBC driver.  Known ids get all nine value columns and the batch's
 driver class come from the caller in ``properties``.
 
 Two statement forms are offered: standard ``MERGE`` and PostgreSQL's
-``INSERT ... ON CONFLICT``.
+``INSERT ... ON CONFLICT``.  Append-only tables fed by a stream use
+``append_batch_once``, which makes a replayed micro-batch add no rows.
 """
 
 from __future__ import annotations
@@ -131,6 +132,8 @@ def append_batch_once(batch: DataFrame, batch_id: int, url: str, table: str, sta
         F.to_json(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "array" else F.col(f.name)
         for f in batch.schema.fields
     ]).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    # Creates the table from the batch's columns when it does not exist yet; writes no rows.
+    staged.limit(0).write.jdbc(url, table, mode="append", properties=properties)
     staged.write.jdbc(url, stage, mode="overwrite", properties={**properties, "truncate": "true"})
     _execute_all(batch.sparkSession, url, properties,
                  list(zip(append_statements(table, stage), [(batch_id,), ()])))

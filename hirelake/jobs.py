@@ -75,6 +75,7 @@ JOBS = {
     "stream_company_counts": streams.stream_company_counts,
     "stream_skill_counts": streams.stream_skill_counts,
     "skill_event_stream_append": streams.skill_event_stream_append,
+    "stream_batch_metrics": streams.stream_batch_metrics,
     # lake
     "bronze_table_read": lake.bronze_table_read,
     "silver_by_ingestion_date": lake.silver_by_ingestion_date,

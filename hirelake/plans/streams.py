@@ -158,6 +158,27 @@ def stream_restart_resume(spark: SparkSession, root: str, cap: int = RESTART_BAT
     return medallion.read_silver(spark, layout)
 
 
+def stream_batch_metrics(spark: SparkSession, root: str, cap: int = DEFAULT_BATCH_CAP) -> DataFrame:
+    """Per micro-batch of the Silver stream: messages, valid, dead letters, rows accepted
+    for Gold and an estimate of distinct ids, observed while the batch is written."""
+    from hirelake.streaming.metrics import BatchMetrics
+
+    work = new_work_folder(spark, "batch-metrics")
+    source = _landed(spark, root, "posting_log", work, cap)
+    name = f"ingest_{abs(hash(work)) % 10_000_000}"
+    layout = LakeLayout(root=f"{work}/lake", observe_as=name)
+    listener = BatchMetrics(name)
+    spark.streams.addListener(listener)
+    try:
+        query = medallion.start_layer(spark, source, layout, "silver")
+        medallion.await_all({"silver": query})
+        last = query.lastProgress
+        listener.wait_for(last["batchId"] + 1 if last else 0)
+    finally:
+        spark.streams.removeListener(listener)
+    return listener.to_frame(spark)
+
+
 # -- running counts -----------------------------------------------------------------
 
 def stream_company_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -51,6 +51,7 @@ class LakeLayout:
     raw_archive: str | None = None
     checkpoints: str | None = None
     silver_by_ingestion_date: bool = False
+    observe_as: str | None = None
 
     def path(self, layer: str) -> str:
         given = getattr(self, layer)
@@ -72,8 +73,12 @@ def dead_letter_values(messages: DataFrame) -> DataFrame:
     return dead_letters(parse_postings(messages, dedup=False))
 
 
-def silver_values(messages: DataFrame) -> DataFrame:
-    return silver_rows(parse_postings(messages, dedup=False))
+def silver_values(messages: DataFrame, observe_as: str | None = None) -> DataFrame:
+    parsed = parse_postings(messages, dedup=False)
+    if observe_as:
+        from hirelake.streaming.metrics import observe_ingest
+        parsed = observe_ingest(parsed, observe_as)
+    return silver_rows(parsed)
 
 
 def silver_values_with_date(messages: DataFrame) -> DataFrame:
@@ -102,10 +107,13 @@ def start_layer(spark: SparkSession, source: TopicSource, layout: LakeLayout, la
         writer = messages.writeStream.foreachBatch(lambda df, batch_id: gold.upsert_batch(df, batch_id))
     else:
         dated = layer == "silver" and layout.silver_by_ingestion_date
-        frame = {
-            "bronze": bronze_lines, "dead_letter": dead_letter_values, "raw_archive": raw_archive_values,
-            "silver": silver_values_with_date if dated else silver_values,
-        }[layer](messages)
+        if layer == "silver" and layout.observe_as and not dated:
+            frame = silver_values(messages, layout.observe_as)
+        else:
+            frame = {
+                "bronze": bronze_lines, "dead_letter": dead_letter_values, "raw_archive": raw_archive_values,
+                "silver": silver_values_with_date if dated else silver_values,
+            }[layer](messages)
         fmt = "text" if layer in ("bronze", "dead_letter") else "parquet"
         writer = frame.writeStream.format(fmt).option("path", layout.path(layer)).outputMode("append")
         if dated:

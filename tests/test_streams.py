@@ -109,3 +109,13 @@ def test_tail_starts_after_time(spark, root):
     appended = streams.skill_event_stream_append(spark, root, start_time=t)
     assert appended.count() == expected.count()
     assert appended.columns == ["job_id", "title", "skills"]
+
+
+def test_stream_batch_metrics(spark, root):
+    metrics = streams.stream_batch_metrics(spark, root, cap=300).collect()
+    parsed = postings._messages(spark, root)
+    assert [r["batch_id"] for r in metrics] == list(range(len(metrics)))
+    assert sum(r["messages"] for r in metrics) == parsed.count()
+    assert sum(r["valid"] for r in metrics) == parsed.where("valid").count()
+    assert all(r["messages"] == r["valid"] + r["dead_letters"] and 1 <= r["messages"] <= 300 for r in metrics)
+    assert sum(r["accepted"] for r in metrics) == parsed.where("valid AND title IS NOT NULL").count()

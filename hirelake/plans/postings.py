@@ -108,7 +108,7 @@ def gold_contract_split(spark: SparkSession, root: str, quarantine_path: str | N
     projected = gold_projection(spark, root)
     marked = projected.select("topic", "partition", "offset", "id", gold_ops.accepted_flag().alias("accepted"))
     target = quarantine_path or new_work_folder(spark, "gold-quarantine")
-    projected.where(~gold_ops.accepted_flag()).write.mode("overwrite").parquet(target)
+    projected.where(~gold_ops.accepted_flag()).write.mode("errorifexists").parquet(target)
     return marked
 
 
@@ -235,8 +235,8 @@ def gold_updates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_gold_snapshot(gold: DataFrame, path: str) -> DataFrame:
-    """Write a serving-table snapshot to its own folder and read it back."""
-    gold.select(*GOLD_COLUMNS).write.mode("overwrite").parquet(path)
+    """Write a serving-table snapshot to a new folder (an existing one is refused) and read it back."""
+    gold.select(*GOLD_COLUMNS).write.mode("errorifexists").parquet(path)
     return gold.sparkSession.read.parquet(path)
 
 

@@ -53,3 +53,21 @@ def test_any_cut_and_order_gives_one_merge(spark, tmp_path_factory, items, cuts,
     for batch_id, lo, hi in batches:       # a replay of every batch changes nothing
         assert not store.upsert_batch(log.where(f"offset >= {lo} AND offset < {hi}"), batch_id, CLOCK)
     assert _values(store.read()) == before
+
+
+def test_compaction_reads_the_same(spark, tmp_path_factory):
+    # Made-up postings in two batches.
+    items = [{"id": "a", "title": "T1"}, {"id": "b", "title": "T2"}, {"id": "a", "title": "T3"},
+             {"id": "c", "title": None}, {"id": "b", "title": "T4", "salary_min": 3}]
+    log = _log(spark, items)
+    start = spark.createDataFrame([("z", "kept", None, None, None, None, None, None, None, None, T0)], GOLD_SCHEMA)
+    store = GoldStore(spark, str(tmp_path_factory.mktemp("gold"))).initialise(start)
+    store.upsert_batch(log.where("offset < 2"), 0, CLOCK)
+    store.upsert_batch(log.where("offset >= 2"), 1, CLOCK)
+    compacted = store.compact(str(tmp_path_factory.mktemp("gold2")))
+    assert sorted(map(tuple, compacted.read().collect())) == sorted(map(tuple, store.read().collect()))
+    # Later batches keep applying on top of the compacted snapshot.
+    later = message_log(spark, [json.dumps({"id": "a", "title": "T9"})], start_offset=100,
+                        timestamps=[T0 + dt.timedelta(hours=1)])
+    compacted.upsert_batch(later, 2, CLOCK)
+    assert {r["id"]: r["job_title"] for r in compacted.read().collect()}["a"] == "T9"

@@ -76,7 +76,12 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = True):
     """
     df = spark.read.parquet(table_path(root, name))
     if spread:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
+        try:
+            slots = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except (AttributeError, NotImplementedError):
+            # Sessions without RDD access (Spark Connect) scan the table as it is.
+            return df
+        if splits < slots:
             df = df.repartition(slots)
     return df

@@ -510,6 +510,23 @@ SELECT job_id, title, skills FROM events WHERE job_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
 """
 
+# The serving table after one merge of the latest accepted postings; ``{now}``
+# is the merge's clock, a TIMESTAMP literal filled in by the caller.
+GOLD_UPSERT_MERGE_AT = _with(f"""
+, updates AS (
+    SELECT * FROM silver WHERE title IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+)
+SELECT id, title AS job_title, location AS location_name, {iso8601_to_utc('published')} AS published,
+       description AS job_description, application_url, company_name, salary_min, salary_max, salary_currency,
+       TIMESTAMP '{{now}}' AS updated_at
+FROM updates
+UNION ALL
+SELECT id, job_title, location_name, published AT TIME ZONE 'UTC', job_description, application_url, company_name,
+       CAST(salary_min AS DOUBLE), CAST(salary_max AS DOUBLE), salary_currency, updated_at AT TIME ZONE 'UTC'
+FROM serving_jobs WHERE id NOT IN (SELECT id FROM updates)
+""")
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "jobs_by_company": JOBS_BY_COMPANY,

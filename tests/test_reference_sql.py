@@ -114,3 +114,15 @@ def test_job_equals_reference_in_json_value(spark, data_dir, table_set, name):
         return tuple(json.dumps(json.loads(v), sort_keys=True) if i == k else v for i, v in enumerate(r))
 
     assert sorted(map(canon, df.collect()), key=repr) == sorted(map(canon, rows), key=repr)
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_gold_merge_equals_reference(spark, data_dir, table_set):
+    from hirelake.plans.reference_sql import GOLD_UPSERT_MERGE_AT
+
+    root = os.path.join(data_dir, table_set)
+    now = dt.datetime(2030, 1, 2, 3, 4, 5)
+    got = [tuple(_norm(v) for v in r) for r in postings.gold_upsert_merge(spark, root, now=now).collect()]
+    cols, rows = _duck(root, GOLD_UPSERT_MERGE_AT.replace("{now}", now.isoformat(sep=" ")))
+    expected = [tuple(_norm(v) for v in r) for r in rows]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NUM_FEATURES = 1 << 12
-MAX_ITERATIONS = 20
+MAX_ITERATIONS = 10
 HOLDOUT_LAST_CHARS = ("0", "5")
 
 

@@ -1,8 +1,8 @@
-"""The serving table (Gold): projection, contract and keyed upserts.
+"""The serving table (Gold): projection, table constraints and keyed upserts.
 
 Gold holds one row per posting id.  An upsert replaces all nine value columns
 of known ids (nulls included) and stamps ``updated_at``; new ids are inserted;
-nothing is deleted.  Rows whose title is null violate the table contract and
+nothing is deleted.  Rows whose title is null violate the table's constraints and
 are quarantined before they reach Gold (they stay in Silver).
 """
 
@@ -43,14 +43,14 @@ def accepted_flag() -> Column:
     return F.col("job_title").isNotNull()
 
 
-def split_by_contract(projected: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_constraints(projected: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, quarantined) rows of a projection."""
     return projected.where(accepted_flag()), projected.where(~accepted_flag())
 
 
 def latest_updates(projected: DataFrame) -> DataFrame:
     """Accepted projected rows reduced to the last arrival per id, arrival kept."""
-    accepted, _ = split_by_contract(projected)
+    accepted, _ = split_by_constraints(projected)
     return latest_per_key(
         accepted.select("id", *GOLD_VALUE_COLUMNS, "topic", *ARRIVAL_ORDER), ["id"], ARRIVAL_ORDER
     )

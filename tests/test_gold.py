@@ -57,8 +57,8 @@ def test_upsert_is_idempotent(spark):
     assert twice.select(F.count_distinct("id")).first()[0] == twice.count()
 
 
-def test_split_by_contract(spark):
+def test_split_by_constraints(spark):
     parsed = parse_postings(message_log(spark, ['{"id":"1","title":""}', '{"id":"2"}']))
-    ok, bad = gold.split_by_contract(gold.gold_projection(parsed.where("valid")))
+    ok, bad = gold.split_by_constraints(gold.gold_projection(parsed.where("valid")))
     assert [r["id"] for r in ok.collect()] == ["1"] and [r["id"] for r in bad.collect()] == ["2"]
     assert ok.columns[:len(GOLD_COLUMNS) - 1] != []

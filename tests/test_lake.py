@@ -73,7 +73,7 @@ def test_skill_serving_table_replaced_once(spark, odd, work_dir):
     assert "description" not in second.columns and "company_name" in second.columns
 
 
-def test_gold_upsert_merge_contract(spark, odd):
+def test_gold_upsert_merge_keeps_table_constraints(spark, odd):
     merged = postings.gold_upsert_merge(spark, odd, now=NOW)
     assert merged.select(F.count_distinct("id")).first()[0] == merged.count()
     assert merged.where(F.col("id").isNull() | F.col("job_title").isNull() | F.col("updated_at").isNull()).count() == 0

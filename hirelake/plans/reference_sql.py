@@ -527,6 +527,26 @@ SELECT id, job_title, location_name, published AT TIME ZONE 'UTC', job_descripti
 FROM serving_jobs WHERE id NOT IN (SELECT id FROM updates)
 """)
 
+# The serving table after applying the log in batches of 1,000 messages in
+# arrival order, batch b stamped ``{t0}`` + b seconds.
+GOLD_INCREMENTAL_FOLD_AT = _with(f"""
+, numbered AS (
+    SELECT *, (row_number() OVER (ORDER BY "timestamp", "partition", "offset") - 1) // 1000 AS batch_id FROM parsed
+),
+updates AS (
+    SELECT * FROM numbered WHERE id IS NOT NULL AND title IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+)
+SELECT id, title AS job_title, location AS location_name, {iso8601_to_utc('published')} AS published,
+       description AS job_description, application_url, company_name, salary_min, salary_max, salary_currency,
+       TIMESTAMP '{{t0}}' + to_seconds(batch_id) AS updated_at
+FROM updates
+UNION ALL
+SELECT id, job_title, location_name, published AT TIME ZONE 'UTC', job_description, application_url, company_name,
+       CAST(salary_min AS DOUBLE), CAST(salary_max AS DOUBLE), salary_currency, updated_at AT TIME ZONE 'UTC'
+FROM serving_jobs WHERE id NOT IN (SELECT id FROM updates)
+""")
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "jobs_by_company": JOBS_BY_COMPANY,

@@ -126,3 +126,15 @@ def test_gold_merge_equals_reference(spark, data_dir, table_set):
     cols, rows = _duck(root, GOLD_UPSERT_MERGE_AT.replace("{now}", now.isoformat(sep=" ")))
     expected = [tuple(_norm(v) for v in r) for r in rows]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_gold_fold_equals_reference(spark, data_dir, table_set):
+    from hirelake.plans.reference_sql import GOLD_INCREMENTAL_FOLD_AT
+
+    root = os.path.join(data_dir, table_set)
+    t0 = dt.datetime(2030, 1, 2, 3, 4, 5)
+    got = [tuple(_norm(v) for v in r) for r in postings.gold_incremental_fold(spark, root, t0=t0).collect()]
+    cols, rows = _duck(root, GOLD_INCREMENTAL_FOLD_AT.replace("{t0}", t0.isoformat(sep=" ")))
+    expected = [tuple(_norm(v) for v in r) for r in rows]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)

@@ -22,6 +22,7 @@ def spark():
         .appName("hirelake-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="hirelake-test-warehouse-"))
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)

@@ -82,3 +82,49 @@ def test_scan_matches_landed_walk(spark, odd):
     got = scanned.groupBy("run_id", "country", "page_no").agg(F.count("*").alias("n"))
     expected = walked.select("run_id", "country", "page_no", F.col("items").cast("long").alias("n"))
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_pointer_jumping_walk_equals_fold(spark, data_dir):
+    from hirelake.session import read_table
+    from hirelake.sources import api_pages
+
+    for table_set in ("sf0.01", "odd"):
+        root = f"{data_dir}/{table_set}"
+        plan = api_pages.request_plan(read_table(spark, root, "poll_runs"))
+        pages = read_table(spark, root, "api_pages")
+        for fn in (api_pages.follow_page_cursors, api_pages.failed_poll_runs, api_pages.fetched_postings):
+            folded = sorted(map(tuple, fn(plan, pages).collect()), key=repr)
+            jumped = sorted(map(tuple, fn(plan, pages, fold_limit=0).collect()), key=repr)
+            assert folded == jumped, (table_set, fn.__name__)
+
+
+def test_pointer_jumping_on_long_chains(spark):
+    from hirelake.sources import api_pages
+
+    # Made-up landed pages: one request with a 9-page chain (page 4 landed twice),
+    # one whose page 3 was never landed, one whose page 2 has a wrong cursor.
+    def body(nxt):
+        return '{"data":[{"id":"x"}],"pagination":{"next_page":' + (f'"{nxt}"' if nxt else "null") + "}}"
+
+    rows, pid = [], 0
+    for n in range(1, 10):
+        for _ in range(2 if n == 4 else 1):
+            pid += 1
+            rows.append((pid, 1, "za", n, None if n == 1 else f"c{n}", 200, body(f"c{n + 1}" if n < 9 else None)))
+    for n in (1, 2, 4):
+        pid += 1
+        rows.append((pid, 1, "gb", n, None if n == 1 else f"c{n}", 200, body(f"c{n + 1}")))
+    for n, cur in ((1, None), (2, "wrong")):
+        pid += 1
+        rows.append((pid, 1, "fr", n, cur, 200, body(f"c{n + 1}")))
+    pages = spark.createDataFrame(rows, "page_id bigint, run_id bigint, country string, page_no int, "
+                                        "cursor string, status int, body string")
+    plan = spark.createDataFrame([(1, 1, "za", 20), (1, 2, "gb", 20), (1, 3, "fr", 20)],
+                                 "run_id bigint, position int, country string, max_pages int")
+    for limit in (0, 10_000):
+        got = sorted((r["country"], r["page_no"], r["page_id"]) for r in
+                     api_pages.follow_page_cursors(plan, pages, fold_limit=limit).collect())
+        za = [(("za", n, n if n <= 4 else n + 1)) for n in range(1, 10)]
+        assert got == sorted(za + [("gb", 1, 11), ("gb", 2, 12), ("fr", 1, 14)]), limit
+        failed = api_pages.failed_poll_runs(plan, pages, fold_limit=limit).collect()
+        assert [(r["run_id"], r["cause"]) for r in failed] == [(1, "missing_page")]

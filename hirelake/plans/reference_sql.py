@@ -547,6 +547,14 @@ SELECT id, job_title, location_name, published AT TIME ZONE 'UTC', job_descripti
 FROM serving_jobs WHERE id NOT IN (SELECT id FROM updates)
 """)
 
+# The last valid delivery per id with its Silver columns (company as a struct) and arrival.
+DEDUP_BY_KEY = _with("""
+SELECT id, title, location, published, description, application_url, has_remote, salary_min, salary_max,
+       salary_currency, CASE WHEN has_company THEN {'name': company_name} END AS company,
+       topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS "timestamp"
+FROM latest
+""")
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "jobs_by_company": JOBS_BY_COMPANY,

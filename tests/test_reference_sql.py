@@ -138,3 +138,30 @@ def test_gold_fold_equals_reference(spark, data_dir, table_set):
     cols, rows = _duck(root, GOLD_INCREMENTAL_FOLD_AT.replace("{t0}", t0.isoformat(sep=" ")))
     expected = [tuple(_norm(v) for v in r) for r in rows]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_dedup_by_key_equals_reference(spark, data_dir, table_set):
+    from hirelake.plans.reference_sql import DEDUP_BY_KEY
+
+    root = os.path.join(data_dir, table_set)
+    df = postings.dedup_by_key(spark, root)
+
+    def flat(v):
+        if isinstance(v, dict):
+            return tuple(v.values())
+        if hasattr(v, "asDict"):
+            return tuple(v)
+        return _norm(v)
+
+    got = sorted((tuple(flat(v) for v in r) for r in df.collect()), key=repr)
+    cols, rows = _duck(root, DEDUP_BY_KEY)
+    assert cols == df.columns
+    assert got == sorted((tuple(flat(v) for v in r) for r in rows), key=repr)
+
+
+def test_kafka_starting_offsets(spark):
+    from hirelake.sources.message_log import kafka_starting_offsets
+    starts = spark.createDataFrame([("skills.stream", 0, 5), ("skills.stream", 2, 9)],
+                                   "topic string, partition int, start_offset bigint")
+    assert json.loads(kafka_starting_offsets(starts)) == {"skills.stream": {"0": 5, "2": 9}}

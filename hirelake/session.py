@@ -26,6 +26,20 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for large clusters: many shuffle partitions that adaptive
+# execution coalesces to ~128 MB each, skewed partitions split, scan splits of
+# 256 MB.  Tune the partition count to the shuffled volume of the largest job.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "134217728",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.files.maxPartitionBytes": "268435456",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                   app_name: str = "hirelake") -> SparkSession:
     """A local-mode session with the library's recommended settings."""

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from hirelake.functions.skills import TRACKED_SKILLS, skill_flag_columns
 from hirelake.functions.timestamps import iso8601_to_utc, utc_date, week_start

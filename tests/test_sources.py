@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from hirelake.sources import api_pages, legacy
 from hirelake.streaming.medallion import bronze_lines

@@ -35,3 +35,15 @@ def test_keyed_publish(spark, odd, work_dir):
     # The same key always lands in the same partition.
     per_key = log.where(F.col("key").isNotNull()).groupBy("key").agg(F.count_distinct("partition").alias("p"))
     assert per_key.where("p > 1").count() == 0
+
+
+def test_topic_source_batch_read_equals_landed_log(spark, odd, work_dir):
+    from hirelake.session import read_table
+    from hirelake.sources.message_log import MESSAGE_COLUMNS, TopicSource, land_topic
+
+    path = os.path.join(work_dir, "landed")
+    segments = land_topic(read_table(spark, odd, "posting_log"), path, 500)
+    got = TopicSource(log_path=path).read_batch(spark)
+    expected = read_table(spark, odd, "posting_log").dropDuplicates(["topic", "partition", "offset"])
+    assert got.columns == MESSAGE_COLUMNS and segments >= 3
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)

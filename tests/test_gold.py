@@ -62,3 +62,21 @@ def test_split_by_constraints(spark):
     ok, bad = gold.split_by_constraints(gold.gold_projection(parsed.where("valid")))
     assert [r["id"] for r in ok.collect()] == ["1"] and [r["id"] for r in bad.collect()] == ["2"]
     assert ok.columns[:len(GOLD_COLUMNS) - 1] != []
+
+
+def test_null_title_keeps_earlier_row(spark):
+    # Made-up postings: id 1 accepted first, then delivered again without a title.
+    b1 = _updates(spark, ['{"id":"1","title":"A","salary_min":10}'])
+    g1 = gold.upsert(_empty(spark), b1, NOW1)
+    b2 = _updates(spark, ['{"id":"1","salary_min":99}'], start_offset=10)
+    g2 = {r["id"]: r for r in gold.upsert(g1, b2, NOW2).collect()}
+    assert g2["1"]["job_title"] == "A" and g2["1"]["salary_min"] == 10.0 and g2["1"]["updated_at"] == NOW1
+
+
+def test_empty_batch_writes_nothing(spark, tmp_path):
+    from hirelake.sinks.gold_store import GoldStore
+
+    store = GoldStore(spark, str(tmp_path / "gold")).initialise(_empty(spark))
+    empty = message_log(spark, ['{"id":"1","title":"A"}']).limit(0)
+    assert not store.upsert_batch(empty, 0, NOW1)
+    assert not store.batch_done(0) and store.read().count() == 0

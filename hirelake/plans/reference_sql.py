@@ -547,6 +547,27 @@ SELECT id, job_title, location_name, published AT TIME ZONE 'UTC', job_descripti
 FROM serving_jobs WHERE id NOT IN (SELECT id FROM updates)
 """)
 
+# Streams drained to the end hold what the batch queries hold.
+STREAM_COMPANY_COUNTS = JOBS_BY_COMPANY
+STREAM_SKILL_COUNTS = SKILL_EVENT_COUNTS
+
+STREAM_BRONZE_LAYER = _with("""
+SELECT coalesce(raw, '') AS value FROM parsed
+""")
+
+STREAM_POSTINGS_TO_LAKE = _with("""
+SELECT 'bronze' AS layer, count(*) AS "rows" FROM parsed
+UNION ALL SELECT 'dead_letter', count(*) FROM parsed WHERE id IS NULL
+UNION ALL SELECT 'silver', count(*) FROM silver
+UNION ALL SELECT 'gold', count(DISTINCT id) FROM silver WHERE title IS NOT NULL
+""")
+
+SKILL_SERVING_TABLE = _with(f"""
+SELECT id, title, location, published, application_url, has_remote, salary_min, salary_max, salary_currency,
+       company_name, {", ".join(f"{skill_match('description', w)} AS requires_{n}" for n, w in SKILL_WORDS)}
+FROM silver
+""")
+
 # The last valid delivery per id with its Silver columns (company as a struct) and arrival.
 DEDUP_BY_KEY = _with("""
 SELECT id, title, location, published, description, application_url, has_remote, salary_min, salary_max,
@@ -594,6 +615,11 @@ BY_QUERY = {
     "legacy_file_dedup": LEGACY_FILE_DEDUP,
     "parse_skill_events": PARSE_SKILL_EVENTS,
     "skill_event_latest": SKILL_EVENT_LATEST,
+    "stream_company_counts": STREAM_COMPANY_COUNTS,
+    "stream_skill_counts": STREAM_SKILL_COUNTS,
+    "stream_bronze_layer": STREAM_BRONZE_LAYER,
+    "stream_postings_to_lake": STREAM_POSTINGS_TO_LAKE,
+    "skill_serving_table": SKILL_SERVING_TABLE,
 }
 
 # Jobs whose JSON text columns equal the reference in value, not in spelling:

@@ -18,14 +18,17 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_by(df: DataFrame, group_col, id_col: str = "id", out: str = "postings_estimate") -> DataFrame:
+    """Estimated distinct ``id_col`` values per group, merged map-side."""
     return df.groupBy(group_col).agg(F.approx_count_distinct(id_col, DISTINCT_RSD).alias(out))
 
 
 def approx_daily_distinct_postings(valid: DataFrame) -> DataFrame:
+    """Estimated distinct ids per UTC day of message time."""
     return approx_distinct_by(valid.withColumn("day", utc_date("timestamp")), "day")
 
 
 def approx_distinct_postings_by_company(silver: DataFrame) -> DataFrame:
+    """Estimated distinct ids per non-null company name."""
     named = silver.where(F.col("company.name").isNotNull()).select(
         F.col("company.name").alias("company_name"), "id"
     )
@@ -33,6 +36,7 @@ def approx_distinct_postings_by_company(silver: DataFrame) -> DataFrame:
 
 
 def approx_salary_quantiles(latest: DataFrame) -> DataFrame:
+    """Per currency: postings and approximate quartiles of the minimum salary."""
     q = F.percentile_approx("salary_min", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     out = (
         latest.where(F.col("salary_min").isNotNull())

@@ -38,10 +38,12 @@ def top_k(df: DataFrame, count_col: str, k: int = 10, name_col: str = "company_n
 
 
 def remote_vs_onsite(latest: DataFrame) -> DataFrame:
+    """Postings per remote flag."""
     return latest.groupBy("has_remote").agg(F.count(F.lit(1)).alias("postings"))
 
 
 def salary_ranges_by_currency(latest: DataFrame) -> DataFrame:
+    """Per currency: postings with a salary, salary extremes and the median minimum."""
     return (
         latest.where(F.col("salary_min").isNotNull() | F.col("salary_max").isNotNull())
         .groupBy("salary_currency")
@@ -55,6 +57,7 @@ def salary_ranges_by_currency(latest: DataFrame) -> DataFrame:
 
 
 def posting_trend_daily(latest: DataFrame) -> DataFrame:
+    """Postings per UTC day of their parsed publication time."""
     day = utc_date(iso8601_to_utc("published"))
     return (
         latest.select(day.alias("day"))
@@ -65,6 +68,7 @@ def posting_trend_daily(latest: DataFrame) -> DataFrame:
 
 
 def salary_min_above_max(latest: DataFrame) -> DataFrame:
+    """Rows whose minimum salary is above the maximum."""
     return latest.where(F.col("salary_min") > F.col("salary_max")).select(
         "id", "salary_min", "salary_max", "salary_currency",
         F.col("company.name").alias("company_name"),
@@ -101,10 +105,12 @@ def quality_checks(parsed: DataFrame) -> DataFrame:
 
 
 def with_skill_flags(df: DataFrame, text_col: str = "description") -> DataFrame:
+    """The rows with the five ``requires_<skill>`` flags added."""
     return df.withColumns(skill_flag_columns(text_col))
 
 
 def skill_flag_report(silver: DataFrame, text_col: str = "description") -> DataFrame:
+    """Title and the five skill flags of each row."""
     flagged = with_skill_flags(silver, text_col)
     return flagged.select(
         F.col("title").alias("job_title"), *[f"requires_{n}" for n, _ in TRACKED_SKILLS]
@@ -122,6 +128,7 @@ def skill_serving_rows(silver: DataFrame, text_col: str = "description") -> Data
 
 
 def skill_demand_by_company(latest: DataFrame, text_col: str = "description") -> DataFrame:
+    """Per company: postings and postings requiring each skill."""
     flagged = with_skill_flags(latest.where(F.col("company.name").isNotNull()), text_col)
     return flagged.groupBy(F.col("company.name").alias("company_name")).agg(
         F.count(F.lit(1)).alias("postings"),
@@ -151,6 +158,7 @@ def _skill_rows(flagged: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def salary_by_skill(latest: DataFrame, text_col: str = "description") -> DataFrame:
+    """Per skill and currency: postings with a minimum salary and its median."""
     flagged = with_skill_flags(latest.where(F.col("salary_min").isNotNull()), text_col)
     return _skill_rows(flagged, ["id", "salary_currency", "salary_min"]).groupBy("skill", "salary_currency").agg(
         F.count(F.lit(1)).alias("postings"),

@@ -26,10 +26,12 @@ DEFAULT_BATCH_SIZE = 1000
 
 
 def posting_log(spark: SparkSession, root: str) -> DataFrame:
+    """The posting topic export: one row per exported message, repeats included."""
     return read_table(spark, root, "posting_log")
 
 
 def serving_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """The serving table as it stood before the log starts, Gold columns only."""
     return read_table(spark, root, "serving_jobs").select(*GOLD_COLUMNS)
 
 
@@ -76,6 +78,7 @@ def flat_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_silver(silver_df: DataFrame) -> DataFrame:
+    """Silver rows as the flat view: company name lifted, publication time parsed, remote flag kept."""
     return silver_df.select(
         "id",
         F.col("title").alias("job_title"),
@@ -119,6 +122,7 @@ def dedup_by_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def posting_delivery_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per id: deliveries, first and last message time, and distinct payload versions."""
     valid = _messages(spark, root).where("valid").select("id", "timestamp", "raw")
     return reports.posting_delivery_stats(valid)
 
@@ -141,56 +145,68 @@ def jobs_by_company(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_companies(spark: SparkSession, root: str, k: int = DEFAULT_K) -> DataFrame:
+    """The ``k`` companies with most Silver rows, ties by name in UTF-8 byte order."""
     return reports.top_k(jobs_by_company(spark, root), "job_count", k)
 
 
 def company_distinct_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct posting ids per company name (a posting under two spellings counts under each)."""
     return reports.company_distinct_postings(_silver_company_id(spark, root, dedup=False))
 
 
 def top_companies_distinct(spark: SparkSession, root: str, k: int = DEFAULT_K) -> DataFrame:
+    """The ``k`` companies with most distinct postings, ties by name."""
     return reports.top_k(company_distinct_postings(spark, root), "postings", k)
 
 
 # --- latest-delivery reports ---------------------------------------------------------
 
 def remote_vs_onsite(spark: SparkSession, root: str) -> DataFrame:
+    """Postings per remote flag (true, false or unknown) of their latest delivery."""
     return reports.remote_vs_onsite(latest_deliveries(spark, root, ["has_remote"]))
 
 
 def salary_ranges_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Per currency of the latest deliveries: postings, salary extremes and median minimum."""
     latest = latest_deliveries(spark, root, ["salary_min", "salary_max", "salary_currency"])
     return reports.salary_ranges_by_currency(latest)
 
 
 def posting_trend_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Postings per UTC publication day of their latest delivery."""
     return reports.posting_trend_daily(latest_deliveries(spark, root, ["published"]))
 
 
 def salary_min_above_max(spark: SparkSession, root: str) -> DataFrame:
+    """Postings whose latest delivery states a minimum salary above its maximum."""
     latest = latest_deliveries(spark, root, ["salary_min", "salary_max", "salary_currency", "company"])
     return reports.salary_min_above_max(latest)
 
 
 def skill_flag_report(spark: SparkSession, root: str, text_col: str = "description") -> DataFrame:
+    """Each Silver row's title beside its five skill flags."""
     return reports.skill_flag_report(silver(spark, root), text_col)
 
 
 def skill_demand_by_company(spark: SparkSession, root: str, text_col: str = "description") -> DataFrame:
+    """Per company: postings and postings requiring each tracked skill, by latest delivery."""
     latest = latest_deliveries(spark, root, ["company", text_col])
     return reports.skill_demand_by_company(latest, text_col)
 
 
 def skill_cooccurrence(spark: SparkSession, root: str, text_col: str = "description") -> DataFrame:
+    """Postings requiring each pair of tracked skills, all ten pairs."""
     return reports.skill_cooccurrence(latest_deliveries(spark, root, [text_col]), text_col)
 
 
 def salary_by_skill(spark: SparkSession, root: str, text_col: str = "description") -> DataFrame:
+    """Per skill and currency: postings and median minimum salary, by latest delivery."""
     latest = latest_deliveries(spark, root, ["salary_min", "salary_currency", text_col])
     return reports.salary_by_skill(latest, text_col)
 
 
 def skill_trend_weekly(spark: SparkSession, root: str, text_col: str = "description") -> DataFrame:
+    """Distinct postings per UTC week and skill among messages requiring it."""
     valid = _messages(spark, root, dedup=False).where("valid")
     return reports.skill_trend_weekly(valid, text_col)
 
@@ -198,10 +214,12 @@ def skill_trend_weekly(spark: SparkSession, root: str, text_col: str = "descript
 # --- feed health ---------------------------------------------------------------------
 
 def quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Fault counts of the feed: missing and repeated ids, missing companies, bad dates, inverted salaries, missing titles."""
     return reports.quality_checks(_messages(spark, root))
 
 
 def layer_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of Bronze, Silver, dead letters and Gold after one merge, in one pass."""
     parsed = _messages(spark, root).select("valid", "id", "title")
     return reports.layer_counts(parsed, serving_jobs(spark, root).select("id"))
 
@@ -315,17 +333,20 @@ def skill_serving_table(spark: SparkSession, root: str, output_path: str | None
 # --- approximate reports and the classifier -----------------------------------------
 
 def approx_daily_distinct_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct postings delivered per UTC day (HyperLogLog++)."""
     from hirelake.operators import approx
     valid = _messages(spark, root, dedup=False).where("valid").select("id", "timestamp")
     return approx.approx_daily_distinct_postings(valid)
 
 
 def approx_distinct_postings_by_company(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct postings per company name (HyperLogLog++)."""
     from hirelake.operators import approx
     return approx.approx_distinct_postings_by_company(_silver_company_id(spark, root, dedup=False))
 
 
 def approx_salary_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of the minimum salary per currency, by latest delivery."""
     from hirelake.operators import approx
     return approx.approx_salary_quantiles(latest_deliveries(spark, root, ["salary_min", "salary_currency"]))
 
@@ -339,6 +360,7 @@ def approx_top_companies(spark: SparkSession, root: str, k: int = DEFAULT_K) ->
 
 
 def remote_work_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Remote-work probability and prediction for every posting with a description."""
     from hirelake.operators.classify import remote_work_scores
     latest = latest_deliveries(spark, root, ["title", "description", "has_remote"])
     return remote_work_scores(latest)

@@ -120,21 +120,25 @@ def _run_layers(spark, root, layers, cap=LAYER_BATCH_CAP):
 
 
 def stream_bronze_layer(spark: SparkSession, root: str) -> DataFrame:
+    """Every posting message as one Bronze text line, written by the stream and read back."""
     layout, _ = _run_layers(spark, root, ("bronze",))
     return medallion.read_bronze(spark, layout)
 
 
 def stream_dead_letter_layer(spark: SparkSession, root: str) -> DataFrame:
+    """Dead letters written by the stream and read back."""
     layout, _ = _run_layers(spark, root, ("dead_letter",))
     return medallion.read_dead_letters(spark, layout)
 
 
 def stream_silver_layer(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows written by the stream and read back, repeats kept."""
     layout, _ = _run_layers(spark, root, ("silver",))
     return medallion.read_silver(spark, layout)
 
 
 def stream_gold_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The serving table after the stream's micro-batch upserts, starting from serving_jobs."""
     _, gold = _run_layers(spark, root, ("gold",))
     return gold.read()
 
@@ -182,6 +186,7 @@ def stream_batch_metrics(spark: SparkSession, root: str, cap: int = DEFAULT_BATC
 # -- running counts -----------------------------------------------------------------
 
 def stream_company_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running Silver rows per company, kept by a stateful stream; the counts after draining."""
     work = new_work_folder(spark, "company-counts")
     source = _landed(spark, root, "posting_log", work, LAYER_BATCH_CAP)
     q = running.start_running_counts(running.company_counts(source.read_stream(spark)),
@@ -192,6 +197,7 @@ def stream_company_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_skill_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running events per skill, kept by a stateful stream; the counts after draining."""
     work = new_work_folder(spark, "skill-counts")
     source = _landed(spark, root, "skill_event_log", work, LAYER_BATCH_CAP)
     q = running.start_running_counts(running.skill_counts(source.read_stream(spark)),

@@ -119,3 +119,13 @@ def test_stream_batch_metrics(spark, root):
     assert sum(r["valid"] for r in metrics) == parsed.where("valid").count()
     assert all(r["messages"] == r["valid"] + r["dead_letters"] and 1 <= r["messages"] <= 300 for r in metrics)
     assert sum(r["accepted"] for r in metrics) == parsed.where("valid AND title IS NOT NULL").count()
+
+
+def test_layout_overrides():
+    from hirelake.streaming.medallion import LakeLayout
+
+    layout = LakeLayout(root="s3a://lake/", silver="s3a://other/silver", bronze="", checkpoints="")
+    assert layout.path("bronze") == "s3a://lake/bronze/jobs"
+    assert layout.path("silver") == "s3a://other/silver"
+    assert layout.checkpoint("gold") == "s3a://lake/checkpoints/jobs/gold"
+    assert LakeLayout(root="/l", checkpoints="/c/").checkpoint("bronze") == "/c/bronze"

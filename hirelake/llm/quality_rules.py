@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.llm.graphs import stored
 from hirelake.llm.words import WHITE, WORD, words
 
 SYMBOLS = r"[#*$%&|<>]"
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: Words of a window that counts as repeated, and the rules on the counts.
 WINDOW, LEAST_WORDS, MOST_REPEATED_PERCENT = 8, 20, 30
 #: A line is boilerplate if it stands in at least so many different documents of a host, and in this share of them.
@@ -39,12 +39,9 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     out = out.withColumns({
         "n_words": F.size("_words").cast("long"), "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "_hashes": F.transform("_words", lambda word: F.xxhash64(word))})
-    # Hashes of windows of 2, 4 and 8 words, each from two of the windows before.
-    for span in (1, 2, 4):
-        left = F.greatest(F.size("_hashes") - span, F.lit(0))
-        out = out.withColumn("_hashes", F.zip_with(F.slice("_hashes", F.lit(1), left), F.slice("_hashes", F.lit(span + 1), left), lambda a, b: F.xxhash64(a, b)))
+        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long")})
+    window = lambda i: F.xxhash64(*(F.get("_words", i + k) for k in range(WINDOW)))
+    out = out.withColumn("_hashes", F.when(F.size("_words") >= WINDOW, F.transform(F.sequence(F.lit(0), F.size("_words") - WINDOW), window)))
     again = F.size("_hashes") > F.size(F.array_distinct("_hashes"))
     placed = F.sort_array(F.transform("_hashes", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     out = out.withColumn("_placed", F.when(again, placed))
@@ -53,9 +50,7 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     covered = F.aggregate("_starts", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), lambda a, i: F.struct(
         (a["n"] + i + WINDOW - F.greatest(a["end"], i)).alias("n"), (i + WINDOW).alias("end")), lambda a: a["n"])
     out = out.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
-    # A later filter on a count stays above the generator; below it, every use of a count would compute it anew.
-    rest = [c for c in docs.columns if c not in COUNTS]
-    return out.select(*rest, F.inline(F.array(F.struct(*COUNTS))))
+    return out.drop("_words", "_lines", "_hashes", "_placed", "_starts")
 
 
 def boilerplate(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, least_share: float = LEAST_SHARE) -> DataFrame:
@@ -93,7 +88,8 @@ def judged(docs: DataFrame, **limits) -> DataFrame:
 
 def cleaned(docs: DataFrame, **limits) -> DataFrame:
     """The documents that the rules keep, without their boilerplate lines, with the columns of docs; n_chars follows the text."""
-    good = judged(docs, **limits).where("kept")
+    # Stored first: pushed below the counts, the filter would compute a count anew for each use.
+    good = stored(judged(docs, **limits).select(*docs.columns, "boilerplate", "kept"), "judged-documents").where("kept")
     rest = F.filter(_lines(F.col("text")), lambda line: ~F.array_contains("boilerplate", _line_key(line)) | (F.trim(line, F.lit(WHITE)) == ""))
     good = good.withColumn("text", F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
     if "n_chars" in docs.columns:

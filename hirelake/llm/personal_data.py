@@ -124,6 +124,7 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray) -> BoostedTrees:
     scores, truth = model.score(rows[held]), labels[held]
     order = np.argsort(-scores)
     precise = np.cumsum(truth[order]) / np.arange(1, len(order) + 1) >= PRECISION
+    precise &= np.diff(scores[order], append=-1) != 0  # equal scores pass together
     return model._replace(threshold=float(scores[order][np.flatnonzero(precise).max()]) if precise.any() else 1.1)
 
 

@@ -13,12 +13,11 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.graphs import components, shared_keys, stored
+from hirelake.llm.graphs import components, key_groups, shared_keys, stored
 from hirelake.llm.words import runs, text_slices, word_hashes
 
 SHINGLE = 5
@@ -126,24 +125,28 @@ def block_links(nodes: np.ndarray, sets: list[np.ndarray], asks: np.ndarray, per
 
 def _search(members: DataFrame, percent: int) -> DataFrame:
     """members: first, block, id, asks, shingles. Links as (a, b); a member apart from its group's first as (a, null, first)."""
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["asks", "id"], ascending=[False, True]).drop_duplicates("id")
-        first = rows["first"].iloc[0]
-        rows = pd.concat([rows[rows["id"] == first], rows[rows["id"] != first]])
-        sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
-        links, near = block_links(rows["id"].to_numpy(), sets, rows["asks"].to_numpy(), percent)
-        out = pd.DataFrame(links, columns=["a", "b"], dtype="Int64")
-        apart = pd.DataFrame({"a": rows["id"].to_numpy()[~near], "first": first}, dtype="Int64")
-        return pd.concat([out, apart]).reindex(columns=["a", "b", "first"]).astype("Int64")
-
-    return members.groupBy("first", "block").applyInPandas(search, "a long, b long, first long")
+    def search(batches):
+        for rows in key_groups(batches, 2):
+            first, ids = rows["first"][0].as_py(), rows["id"].to_numpy()
+            ids, at = np.unique(ids, return_index=True)
+            at = at[np.argsort(ids != first, kind="stable")]
+            ids, asks = rows["id"].to_numpy()[at], rows["asks"].to_numpy()[at]
+            shingles = rows["shingles"].to_pylist()
+            links, near = block_links(ids, [np.frombuffer(shingles[i], np.uint64) for i in at], asks, percent)
+            apart = ids[~near].tolist()
+            yield pa.RecordBatch.from_pydict({
+                "a": [a for a, _ in links] + apart, "b": [b for _, b in links] + [None] * len(apart), "first": [first] * (len(links) + len(apart)),
+            }, schema=pa.schema({"a": pa.int64(), "b": pa.int64(), "first": pa.int64()}))
+
+    members = members.select("first", "block", "id", "asks", "shingles").repartition("first", "block")
+    return members.sortWithinPartitions("first", "block").mapInArrow(search, "a long, b long, first long")
 
 
 def similar_links(docs: DataFrame, sketched: DataFrame, size: int = SHINGLE, percent: int = PERCENT,
                   block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Links (a, b) between nodes that connect whatever the similarity join connects."""
     meets = shared_keys(sketched.select(F.explode("keys"), "node")).select("first", "id").distinct()
-    one = sketched.where("node is not null").groupBy(F.col("node").alias("id")).agg(
+    one = sketched.where("node is not null and doc_id is not null").groupBy(F.col("node").alias("id")).agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
     meets = stored(meets.join(one, "id"), "shingle-groups")
     blocks = meets.groupBy("first").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks"))
@@ -154,8 +157,9 @@ def similar_links(docs: DataFrame, sketched: DataFrame, size: int = SHINGLE, per
             yield pa.RecordBatch.from_arrays([pa.array([set_node(s) for s in found], pa.int64()),
                                               pa.array([s.tobytes() for s in found], pa.binary())], names=["id", "shingles"])
 
-    texts = docs.select("doc_id", "text").join(meets.select("doc_id").distinct(), "doc_id").select(F.col("text").cast("string"))
-    shingles = texts.mapInArrow(sets, "id long, shingles binary").dropDuplicates(["id"])
+    ids = meets.select("doc_id").distinct().hint("shuffle_hash")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id").select(F.col("text").cast("string"))
+    shingles = texts.mapInArrow(sets, "id long, shingles binary")
     members = meets.join(shingles, "id").join(blocks, "first")
     home = F.pmod(F.xxhash64("id"), "blocks")
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)
@@ -176,8 +180,8 @@ def similar_links(docs: DataFrame, sketched: DataFrame, size: int = SHINGLE, per
 def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest doc_id that links reach.
 
-    Null texts and texts without words have no shingles and link with nothing.  Rows without a doc_id take part, but never
-    name a component.  Repeated rows give repeated results; other columns of docs are ignored.
+    Null texts and texts without words have no shingles and link with nothing.  A row without a doc_id only joins the
+    component of a document with the same shingles.  Repeated rows give repeated results; other columns are ignored.
     """
     sketched = stored(sketches(docs, size), "shingle-sketches")
     roots = components(similar_links(docs, sketched, size, percent, block_shingles))

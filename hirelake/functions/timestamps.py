@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # Accepted layouts: a date alone, or date and hh:mm:ss joined by T or a space,
 # with an optional fraction of a second and an optional Z or +hh:mm / -hh:mm offset.
-ISO_8601_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$"
+ISO_8601_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?\z"
 _HAS_TIME = r"^\d{4}-\d{2}-\d{2}[T ]"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c) -> Column:

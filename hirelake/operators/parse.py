@@ -27,6 +27,10 @@ def distinct_messages(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(MESSAGE_ID)
 
 
+#: Quoted words such as "NaN" or "Infinity" are text, not numbers.
+NUMBERS = {"allowNonNumericNumbers": "false"}
+
+
 def parsed_once(log: DataFrame, keep: list[str], schema) -> DataFrame:
     """``keep`` columns plus ``raw`` (decoded payload) and ``job`` (its parse), computed once per row.
 
@@ -37,7 +41,7 @@ def parsed_once(log: DataFrame, keep: list[str], schema) -> DataFrame:
     parse below an exchange that spreads the rows for parallel parsing.
     """
     raw = decode_utf8("value")
-    one = F.array(F.struct(raw.alias("raw"), F.from_json(raw, schema).alias("job")))
+    one = F.array(F.struct(raw.alias("raw"), F.from_json(raw, schema, NUMBERS).alias("job")))
     return log.select(*[F.col(c) for c in keep], F.inline(one))
 
 

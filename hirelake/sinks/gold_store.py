@@ -83,7 +83,7 @@ class GoldStore:
         if self.batch_done(batch_id) or messages.isEmpty():
             return False
         parsed = parse_postings(messages).where("valid")
-        stamp = clock or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        stamp = clock or dt.datetime.now(dt.timezone.utc)
         (self.batch_changes(parsed)
          .select(*GOLD_VALUE_COLUMNS_WITH_ID, F.lit(stamp).cast("timestamp").alias("updated_at"), ARRIVAL_COL)
          .write.mode("overwrite").parquet(f"{self.changes_path}/{BATCH_COL}={batch_id}"))

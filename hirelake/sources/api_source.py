@@ -126,7 +126,7 @@ class _RecordedRequest:
         self.recorded, self.run_id, self.country = recorded, run_id, country
 
     def get(self, params: dict) -> tuple[int, dict, str]:
-        row = self.recorded.pages.get((self.run_id, self.country, params.get("cursor")))
+        row = self.recorded.pages.get((self.run_id, self.country, params.get("next_page")))
         if row is None:
             return 404, {}, "not landed"
         return row["status"], {}, row["body"]
@@ -175,7 +175,7 @@ def page_items_and_cursor(body: str) -> tuple[list, str | None]:
         raise PageShapeError("page body is not a JSON object")
     data = envelope.get("data", [])
     if not isinstance(data, list):
-        raise PageShapeError("API response field 'data' must be a list")
+        raise PageShapeError("a page holds its postings as a list")
     pagination = envelope.get("pagination")
     cursor = pagination.get("next_page") if isinstance(pagination, dict) else None
     return data, (cursor if isinstance(cursor, str) and cursor else None)
@@ -189,7 +189,7 @@ def walk_pages(transport, country: str, title: str, limit: int, max_pages: int,
     for page_no in range(1, max_pages + 1):
         params = {"title": title, "location": country.upper(), "limit": limit, "extra_fields": EXTRA_FIELDS}
         if cursor:
-            params["cursor"] = cursor
+            params["next_page"] = cursor
         status, body = get_with_retries(transport, params, retries=retries, sleep=sleep)
         yield page_no, cursor, status, body
         if status != 200:

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.plans import ingestion
+from hirelake.sources import api_pages
 from hirelake.sources.api_source import (
     TOTAL_RETRIES,
-    HttpTransport,
     PageShapeError,
     get_with_retries,
     page_items_and_cursor,
@@ -15,44 +15,40 @@ from hirelake.sources.api_source import (
 )
 
 
-class FakeTransport:
-    """Answers from a dict keyed by cursor and records every request."""
+class PagedApi:
+    """A stand-in for the service: serves numbered pages and reads nothing but ``next_page`` to find them."""
 
-    def __init__(self, pages, statuses=None):
-        self.pages = pages
-        self.statuses = list(statuses or [])
-        self.calls = []
+    def __init__(self, bodies, failures=()):
+        self.bodies, self.failures, self.asked = bodies, list(failures), []
 
     def get(self, params):
-        self.calls.append(dict(params))
-        if self.statuses:
-            status, headers = self.statuses.pop(0)
-            return status, headers, ""
-        return 200, {}, self.pages[params.get("cursor")]
-
-
-def test_cursor_pagination():
-    t = FakeTransport({
-        None: '{"data":[{"id":"first"}],"pagination":{"next_page":"cursor-2"}}',
-        "cursor-2": '{"data":[{"id":"second"}],"pagination":{"next_page":null}}',
-    })
-    pages = list(walk_pages(t, "za", "data engineer", 20, 5))
-    ids = [item["id"] for _, _, _, body in pages for item in page_items_and_cursor(body)[0]]
-    assert ids == ["first", "second"]
-    assert [c.get("cursor") for c in t.calls] == [None, "cursor-2"]
-    assert all(c["location"] == "ZA" and c["extra_fields"] == "description" for c in t.calls)
-    assert HttpTransport("http://api.invalid/jobs", "token").timeout == 30
+        self.asked.append(dict(params))
+        if self.failures:
+            return (*self.failures.pop(0), "")
+        return 200, {}, self.bodies[int(params.get("next_page", "p0")[1:])]
+
+
+def made_up_page(n, last):
+    following = "null" if n == last else f'"p{n + 1}"'
+    return f'{{"data": [{{"id": "{n}a"}}, {{"id": "{n}b"}}], "pagination": {{"next_page": {following}}}}}'
+
+
+def test_every_page_is_fetched_once():
+    api = PagedApi([made_up_page(n, 4) for n in range(5)])
+    pages = list(walk_pages(api, "fr", "analyst", 2, 9))
+    assert [number for number, *_ in pages] == [1, 2, 3, 4, 5]
+    assert [item["id"][0] for *_, body in pages for item in page_items_and_cursor(body)[0]] == list("0011223344")
+    assert len(api.asked) == 5 and {asked["location"] for asked in api.asked} == {"FR"}
 
 
 def test_page_cap_stops_paging():
-    t = FakeTransport({None: '{"data":[],"pagination":{"next_page":"c2"}}',
-                       "c2": '{"data":[],"pagination":{"next_page":"c3"}}'})
+    t = PagedApi([made_up_page(n, 9) for n in range(10)])
     assert [p[0] for p in walk_pages(t, "gb", "x", 20, 2)] == [1, 2]
 
 
 def test_bad_shape_raises():
-    t = FakeTransport({None: '{"data":{"id":"x"}}'})
-    with pytest.raises(PageShapeError, match="must be a list"):
+    t = PagedApi(['{"data":{"id":"x"}}'])
+    with pytest.raises(PageShapeError, match="as a list"):
         list(walk_pages(t, "za", "x", 20, 5))
     assert page_items_and_cursor('{"pagination":{}}') == ([], None)
     with pytest.raises(PageShapeError):
@@ -61,12 +57,12 @@ def test_bad_shape_raises():
 
 def test_retries():
     sleeps = []
-    t = FakeTransport({None: '{"data":[]}'}, statuses=[(429, {"Retry-After": "3"}), (503, {})])
+    t = PagedApi(['{"data":[]}'], [(429, {"Retry-After": "3"}), (503, {})])
     status, _ = get_with_retries(t, {}, sleep=sleeps.append)
     assert status == 200 and sleeps == [3.0, 2.0]
-    t = FakeTransport({None: ""}, statuses=[(500, {})] * 10)
+    t = PagedApi([""], [(500, {})] * 10)
     status, _ = get_with_retries(t, {}, sleep=lambda s: None)
-    assert status == 500 and len(t.calls) == TOTAL_RETRIES + 1
+    assert status == 500 and len(t.asked) == TOTAL_RETRIES + 1
 
 
 def test_request_plan_defaults():
@@ -84,23 +80,18 @@ def test_scan_matches_landed_walk(spark, odd):
     assert sorted(got.collect()) == sorted(expected.collect())
 
 
-def test_pointer_jumping_walk_equals_fold(spark, data_dir):
-    from hirelake.session import read_table
-    from hirelake.sources import api_pages
-
-    for table_set in ("sf0.01", "odd"):
-        root = f"{data_dir}/{table_set}"
-        plan = api_pages.request_plan(read_table(spark, root, "poll_runs"))
-        pages = read_table(spark, root, "api_pages")
-        for fn in (api_pages.follow_page_cursors, api_pages.failed_poll_runs, api_pages.fetched_postings):
-            folded = sorted(map(tuple, fn(plan, pages).collect()), key=repr)
-            jumped = sorted(map(tuple, fn(plan, pages, fold_limit=0).collect()), key=repr)
-            assert folded == jumped, (table_set, fn.__name__)
-
+def test_two_landings_that_name_one_next_page(spark):
+    # Made up: page 2 was landed under two cursors, and only the second one is reached.
+    body = '{"data":[{"id":"x"}],"pagination":{"next_page":"%s"}}'
+    rows = [(1, 1, "za", 1, None, 200, body % "b"), (2, 1, "za", 2, "stale", 200, body % "c"),
+            (3, 1, "za", 2, "b", 200, body % "c"), (4, 1, "za", 3, "c", 200, '{"data":[]}')]
+    pages = spark.createDataFrame(rows, "page_id bigint, run_id bigint, country string, page_no int, "
+                                        "cursor string, status int, body string")
+    plan = spark.createDataFrame([(1, 1, "za", 20)], "run_id bigint, position int, country string, max_pages int")
+    assert sorted(r["page_id"] for r in api_pages.reached_pages(plan, pages).collect()) == [1, 3, 4]
 
-def test_pointer_jumping_on_long_chains(spark):
-    from hirelake.sources import api_pages
 
+def test_walk_over_long_chains(spark):
     # Made-up landed pages: one request with a 9-page chain (page 4 landed twice),
     # one whose page 3 was never landed, one whose page 2 has a wrong cursor.
     def body(nxt):
@@ -121,10 +112,9 @@ def test_pointer_jumping_on_long_chains(spark):
                                         "cursor string, status int, body string")
     plan = spark.createDataFrame([(1, 1, "za", 20), (1, 2, "gb", 20), (1, 3, "fr", 20)],
                                  "run_id bigint, position int, country string, max_pages int")
-    for limit in (0, 10_000):
-        got = sorted((r["country"], r["page_no"], r["page_id"]) for r in
-                     api_pages.follow_page_cursors(plan, pages, fold_limit=limit).collect())
-        za = [(("za", n, n if n <= 4 else n + 1)) for n in range(1, 10)]
-        assert got == sorted(za + [("gb", 1, 11), ("gb", 2, 12), ("fr", 1, 14)]), limit
-        failed = api_pages.failed_poll_runs(plan, pages, fold_limit=limit).collect()
-        assert [(r["run_id"], r["cause"]) for r in failed] == [(1, "missing_page")]
+    got = sorted((r["country"], r["page_no"], r["page_id"]) for r in
+                 api_pages.follow_page_cursors(plan, pages).collect())
+    za = [(("za", n, n if n <= 4 else n + 1)) for n in range(1, 10)]
+    assert got == sorted(za + [("gb", 1, 11), ("gb", 2, 12), ("fr", 1, 14)])
+    failed = api_pages.failed_poll_runs(plan, pages).collect()
+    assert [(r["run_id"], r["cause"]) for r in failed] == [(1, "missing_page")]

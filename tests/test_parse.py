@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from hirelake.functions.timestamps import iso8601_to_utc
 from hirelake.operators.parse import dead_letter_cause, dead_letters, parse_postings, parse_skill_events
 from hirelake.schemas import DEAD_LETTER_ERROR
 from tests.helpers import message_log
@@ -84,3 +85,12 @@ def test_skill_event_parsing(spark):
     assert rows[0]["skills"] == ["Python", " sql ", "12", None, '{"k":1}']
     assert rows[1]["job_id"] == "7" and rows[1]["skills"] is None
     assert rows[2]["job_id"] is None and rows[3]["job_id"] is None and rows[3]["skills"] is None
+
+
+def test_quoted_numbers_and_trailing_line_breaks_are_no_values(spark):
+    # Made-up messages with deliberately wrong types.
+    rows = [(bytearray(f'{{"id":"1","salary_min":"{word}"}}'.encode()), "t", 0, i, None) for i, word in enumerate(("NaN", "Infinity", "7"))]
+    log = spark.createDataFrame(rows, "value binary, topic string, partition int, offset long, timestamp timestamp")
+    assert [r.salary_min for r in parse_postings(log).collect()] == [None] * 3
+    texts = spark.createDataFrame([("2026-03-02T10:00:00Z",), ("2026-03-02T10:00:00Z\n",), ("2026-03-02\n",)], "t string")
+    assert [r[0] is None for r in texts.select(iso8601_to_utc("t")).collect()] == [False, True, True]

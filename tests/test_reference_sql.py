@@ -1,7 +1,6 @@
 """Each job with reference SQL returns what that SQL returns in DuckDB over the same tables."""
 
 import datetime as dt
-import math
 import os
 
 import duckdb
@@ -68,7 +67,7 @@ def _norm(v):
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return round(v, 6)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v

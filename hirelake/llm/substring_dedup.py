@@ -69,6 +69,8 @@ def _next_level(docs: DataFrame, known: DataFrame, length: int, shorter: int, sa
     """(key, id): the windows of `length` words that the repeated shorter windows of the same document extend to."""
     def keys(batches):
         for batch in batches:
+            # Filtered here, as a filter in the plan would keep the levels from sharing the exchange of the texts.
+            batch = batch.filter(batch.column("keys").is_valid())
             ids, lists = batch.column("doc_id"), batch.column("keys")
             for start, hashes, at in _windows(batch.column("text"), length):
                 out, owner = [], []
@@ -87,7 +89,7 @@ def _next_level(docs: DataFrame, known: DataFrame, length: int, shorter: int, sa
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(out).view(np.int64)), ids.take(pa.array(np.concatenate(owner)))], names=["key", "id"])
 
-    return _with_keys(docs, known).where("keys is not null").mapInArrow(keys, "key long, id long")
+    return _with_keys(docs, known).mapInArrow(keys, "key long, id long")
 
 
 def _with_keys(docs: DataFrame, known: DataFrame) -> DataFrame:

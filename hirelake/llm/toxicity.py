@@ -20,7 +20,7 @@ WINDOW, STRIDE = 32, 24
 #: States of each direction, sizes of the learned parts of an input, and hash buckets of words and of character trigrams.
 STATES, EMBEDDED, WORD_BUCKETS, EMBEDDED_BUCKETS = 8, 6, 1 << 16, 1 << 12
 #: Labelled texts of either class to learn from.
-SAMPLE, ROUNDS, STEPS, BATCH = 2_000, 3, 60, 128
+SAMPLE, ROUNDS, STEPS, BATCH = 1_000, 3, 60, 128
 #: Step sizes: what stands for single words learns slowly, as it could learn the training texts by heart.
 RATE, SLOW_RATE = 0.01, 0.0005
 #: Texts are called toxic from this score on.

@@ -6,16 +6,18 @@ different documents, while a seed always gives the same pieces.  Any choice of p
 
 from __future__ import annotations
 
-import heapq
 import os
 import re
 import zlib
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.llm.words import text_slices
+
 MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
 #: Texts fall into so many groups, each with its own choices, so that a word's pieces can be looked up.
@@ -23,6 +25,10 @@ VARIANTS = 4
 #: No piece goes on over the end of one of these parts.
 PART = re.compile(r" *[^ \n]+| +|\n")
 MOST_KNOWN = 1_200_000
+#: So many parts are merged side by side, if they have no more characters than this; longer ones one by one.
+MANY, LONGEST_OF_MANY = 8192, 32
+#: Spreads an agenda entry and a part's key over the bits that decide on a skip; and the entry of a pair that can't merge.
+SPREAD, NOTHING = 0x9E3779B97F4A7C15, np.iinfo(np.int64).max
 
 
 class PieceEncoder:
@@ -32,7 +38,8 @@ class PieceEncoder:
         from sentencepiece import SentencePieceProcessor
 
         vocabulary = SentencePieceProcessor(model_proto=model)
-        self.ids, self.scores, self.texts, self.bytes = {}, {}, [], {}
+        self.ids, self.texts, self.bytes = {}, [], {}
+        scores = {}
         for i in range(vocabulary.get_piece_size()):
             piece = vocabulary.id_to_piece(i)
             if vocabulary.is_byte(i):
@@ -44,53 +51,112 @@ class PieceEncoder:
                 piece = piece.replace("▁", " ")
                 if "\n" in piece[1:] or re.search("[^ ] ", piece):
                     raise ValueError("the model has pieces that go on over a space or a line end")
-                self.ids[piece], self.scores[piece] = i, vocabulary.get_score(i)
+                self.ids[piece], scores[piece] = i, vocabulary.get_score(i)
                 self.texts.append(piece.encode())
+        self.ranked = sorted(scores, key=scores.get, reverse=True)
+        self.ranks = {piece: rank for rank, piece in enumerate(self.ranked)}
+        self.ranked_ids = np.array([self.ids[piece] for piece in self.ranked], np.int32)
+        self.alphabet = {piece for piece in self.ranked if len(piece) == 1}
+        self.characters = np.full(0x110000, -1)
+        self.characters[[ord(c) for c in self.alphabet]] = [self.ranks[c] for c in self.alphabet]
+        halves = sorted((self.ranks[a] * len(self.ranked) + self.ranks[b], rank) for piece, rank in self.ranks.items()
+                        for i in range(1, len(piece)) if (a := piece[:i]) in self.ranks and (b := piece[i:]) in self.ranks)
+        self.pairs, self.joined = np.array(halves, np.int64).reshape(-1, 2).T.copy()
         self.limit, self.seed, self.known = int(dropout * 2**32), seed, {}
 
-    def _pieces(self, part: str, variant: int) -> bytes:
-        left, right = list(range(-1, len(part) - 1)), [*range(1, len(part)), -1]
-        pieces: list[str] = list(part)
-        agenda: list[tuple[float, int, str]] = []
-        key = zlib.crc32(part.encode(), self.seed * VARIANTS + variant)
-
-        def offer(a: int, b: int) -> None:
-            if a >= 0 and b >= 0 and (joined := pieces[a] + pieces[b]) in self.ids:
-                heapq.heappush(agenda, (-self.scores[joined], a, joined))
+    def _key(self, part: str, variant: int) -> int:
+        return zlib.crc32(part.encode(), self.seed * VARIANTS + variant)
 
-        for i in range(len(part) - 1):
-            offer(i, i + 1)
+    def _pieces(self, part: str, variant: int) -> bytes:
+        # Pieces are linked by position; the empty piece at `end` follows the last one and all that were merged away.
+        end, ranks = len(part), self.ranks
+        pieces, left, right = [*part, ""], list(range(-1, end)), list(range(1, end + 2))
+        key = self._key(part, variant)
+        # An entry is the rank of the merged piece, then the position of its first half.
+        agenda = [ranks[pair] << 32 | i for i, pair in enumerate(map(str.__add__, part, part[1:])) if pair in ranks]
+        heapify(agenda)
         while agenda:
-            _, at, joined = heapq.heappop(agenda)
+            entry = heappop(agenda)
+            at, joined = entry & 0xFFFFFFFF, self.ranked[entry >> 32]
             other = right[at]
-            if not pieces[at] or other < 0 or pieces[at] + pieces[other] != joined:
+            if pieces[at] + pieces[other] != joined:
                 continue
-            if self.limit and zlib.crc32(b"%d:%d" % (at, len(joined)), key) * 2654435761 % 2**32 < self.limit:
+            if self.limit and ((entry ^ key) * SPREAD >> 32 & 0xFFFFFFFF) < self.limit:
                 continue
-            pieces[at], pieces[other], right[at] = joined, "", right[other]
-            if right[at] >= 0:
-                left[right[at]] = at
-            offer(left[at], at)
-            offer(at, right[at])
+            before, after = left[at], right[other]
+            pieces[at], pieces[other], right[at], right[other], left[after] = joined, "", after, end, at
+            if before >= 0 and (pair := pieces[before] + joined) in ranks:
+                heappush(agenda, ranks[pair] << 32 | before)
+            if after < end and (pair := joined + pieces[after]) in ranks:
+                heappush(agenda, ranks[pair] << 32 | at)
         out: list[int] = []
         for piece in filter(None, pieces):
             out += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
         return np.array(out, np.int32).tobytes()
 
+    def _entries(self, first: np.ndarray, second: np.ndarray, at: np.ndarray) -> np.ndarray:
+        pair = first * len(self.ranked) + second
+        place = np.searchsorted(self.pairs, pair).clip(max=len(self.pairs) - 1)
+        known = (self.pairs[place] == pair) & (first >= 0) & (second >= 0)
+        return np.where(known, self.joined[place] << 32 | at, NOTHING)
+
+    def _pieces_of_many(self, parts: list[str], variant: int) -> list[bytes]:
+        """What _pieces gives for each part: one step of every part's agenda at a time. Parts hold known characters only."""
+        n, sizes = len(parts), np.array([len(p) for p in parts])
+        width, key = sizes.max(), np.array([self._key(p, variant) for p in parts])
+        inside = np.arange(width + 1) < sizes[:, None]
+        # The last column follows every part's last piece and, as column -1, comes before its first.
+        pieces = np.full((n, width + 1), -1)
+        pieces[inside] = self.characters[np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)]
+        left, right = (np.tile(np.arange(width + 1) + step, (n, 1)) for step in (-1, 1))
+        agenda = np.full((n, width + 1), NOTHING)
+        agenda[:, :-1] = self._entries(pieces[:, :-1], pieces[:, 1:], np.arange(width))
+        rows = np.arange(n)
+        while len(rows):
+            at = agenda[rows].argmin(axis=1)
+            entry = agenda[rows, at]
+            rows, at, entry = (x[entry != NOTHING] for x in (rows, at, entry))
+            agenda[rows, at] = NOTHING
+            chance = (entry ^ key[rows]).astype(np.uint64) * np.uint64(SPREAD) >> np.uint64(32)
+            merged = chance >= self.limit
+            row, at, entry = rows[merged], at[merged], entry[merged]
+            other = right[row, at]
+            before, after = left[row, at], right[row, other]
+            pieces[row, at], pieces[row, other], agenda[row, other] = entry >> 32, -1, NOTHING
+            right[row, at], left[row, after] = after, at
+            agenda[row, before] = self._entries(pieces[row, before], pieces[row, at], before)
+            agenda[row, at] = self._entries(pieces[row, at], pieces[row, after], at)
+        left_over = pieces >= 0
+        ids = self.ranked_ids[pieces[left_over]].tobytes()
+        ends = (4 * np.cumsum(left_over.sum(axis=1))).tolist()
+        return [ids[start:end] for start, end in zip([0, *ends], ends)]
+
+    def _learn(self, parts: list[str], variant: int) -> None:
+        known, short = self.known[variant], []
+        for part in parts:
+            if len(part) <= LONGEST_OF_MANY and self.alphabet.issuperset(part):
+                short.append(part)
+            else:
+                known[part] = self._pieces(part, variant)
+        short.sort(key=len)
+        for start in range(0, len(short), MANY):
+            some = short[start:start + MANY]
+            known.update(zip(some, self._pieces_of_many(some, variant)))
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text's pieces, with a space before it as the model expects; none for an empty text."""
+        variants = [zlib.crc32(text.encode()) % VARIANTS if self.limit else 0 for text in texts]
+        parts = [PART.findall(" " + text) if text else [] for text in texts]
+        for variant in set(variants):
+            known = self.known.setdefault(variant, {})
+            if len(known) * VARIANTS > MOST_KNOWN:
+                known.clear()
+            new = set().union(*(own for own, v in zip(parts, variants) if v == variant)).difference(known)
+            self._learn(sorted(new), variant)
+        return [np.frombuffer(b"".join(map(self.known[v].__getitem__, own)), np.int32) for own, v in zip(parts, variants)]
+
     def encode(self, text: str) -> np.ndarray:
-        """Ids of the text's pieces, with a space before it as the model expects; none for an empty text."""
-        if not text:
-            return np.empty(0, np.int32)
-        variant = zlib.crc32(text.encode()) % VARIANTS if self.limit else 0
-        known, out = self.known.setdefault(variant, {}), []
-        for part in PART.findall(" " + text):
-            found = known.get(part)
-            if found is None:
-                if len(known) * VARIANTS > MOST_KNOWN:
-                    known.clear()
-                found = known[part] = self._pieces(part, variant)
-            out.append(found)
-        return np.frombuffer(b"".join(out), np.int32)
+        return self.encode_all([text])[0]
 
     def decode(self, ids) -> str:
         return b"".join(map(self.texts.__getitem__, ids)).decode()[1:]
@@ -113,10 +179,10 @@ def encoded(docs: DataFrame, model: bytes, dropout: float = DROPOUT, seed: int =
         if not encoder:
             encoder.append(PieceEncoder(model, dropout, seed))
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                rows = batch.slice(start, 500)
+            for start, end in text_slices(batch.column("text")):
+                rows = batch.slice(start, end - start)
                 texts = rows.column("text").fill_null("").to_pylist()
-                tokens = [encoder[0].encode(text) for text in texts]
+                tokens = encoder[0].encode_all(texts)
                 same = [encoder[0].decode(ids.tolist()) == text for ids, text in zip(tokens, texts)]
                 at = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(at).astype(np.int64)), pa.array(same),

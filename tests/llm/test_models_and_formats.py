@@ -39,6 +39,14 @@ def test_pieces_equal_the_library_and_decode_with_dropout(model):
     assert len(varied.encode("internationalisation " * 9)) > len(plain.encode("internationalisation " * 9))
 
 
+def test_parts_merged_side_by_side_equal_those_merged_alone(model):
+    random = np.random.default_rng(2)
+    parts = sorted({" " + "".join(random.choice(list("aeinorst."), random.integers(1, 20))) for _ in range(400)} | {" ", "a"})
+    for dropout in (0.0, 0.3):
+        encoder = piece_encoding.PieceEncoder(model, dropout, 3)
+        assert encoder._pieces_of_many(parts, 1) == [encoder._pieces(part, 1) for part in parts]
+
+
 def test_nearest_vectors_recall(spark):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(800, 16))

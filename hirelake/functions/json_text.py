@@ -22,6 +22,12 @@ def is_json_object(text) -> Column:
     return F.coalesce(F.json_object_keys(_col(text)).isNotNull(), F.lit(False))
 
 
+def is_one_json_object(text) -> Column:
+    """As ``is_json_object``, but false when anything but white space follows the object."""
+    alone = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), "array<string>")
+    return is_json_object(text) & F.coalesce(F.size(alone) == 1, F.lit(False))
+
+
 def json_field_text(text, field: str) -> Column:
     """A top-level field of a JSON object as text: strings as they are, other
     values as their JSON text; null when absent or JSON null."""

@@ -71,6 +71,7 @@ JOBS = {
     "stream_silver_layer": streams.stream_silver_layer,
     "stream_gold_upsert": streams.stream_gold_upsert,
     "stream_postings_to_lake": streams.stream_postings_to_lake,
+    "lake_job_runs": streams.lake_job_runs,
     "stream_restart_resume": streams.stream_restart_resume,
     "stream_company_counts": streams.stream_company_counts,
     "stream_skill_counts": streams.stream_skill_counts,

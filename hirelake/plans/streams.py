@@ -3,8 +3,8 @@
 Each job restores the topic from its export (``posting_log`` or
 ``skill_event_log``) into a message-log folder, runs its streaming queries
 until the topic is drained (``availableNow``), and returns what the sinks
-hold, read back from their folders.  Against a live Kafka topic the same
-functions take a ``TopicSource`` with Kafka options instead.
+hold, read back from their folders.  ``update_lake`` is the job for a live
+topic: it takes a ``TopicSource``, Kafka options included, and fixed paths.
 """
 
 from __future__ import annotations
@@ -13,24 +13,24 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.schemas import GOLD_COLUMNS
 from hirelake.session import new_work_folder, read_table
 from hirelake.sinks.gold_store import GoldStore
-from hirelake.sources.message_log import MESSAGE_COLUMNS, TopicSource, land_topic, start_offsets_at
+from hirelake.sources.message_log import MESSAGE_COLUMNS, SEGMENT_MESSAGES, TopicSource, land_topic, log_schema, start_offsets_at
 from hirelake.streaming import medallion, running
 from hirelake.streaming.medallion import DRAIN, LakeLayout
 
-# Messages per micro-batch: the pipeline's own cap, and the larger batches of
-# jobs that only need every message once whatever the cut.
+# Messages per micro-batch of the jobs that limit their rate.  The others take all that the topic holds at once, so that
+# every task slot reads a segment.
 DEFAULT_BATCH_CAP = 1000
-LAYER_BATCH_CAP = 10_000
 RESTART_BATCH_CAP = 1000
 
 
-def _landed(spark: SparkSession, root: str, table: str, work: str, cap: int) -> TopicSource:
+def _landed(spark: SparkSession, root: str, table: str, work: str, cap: int | None = None) -> TopicSource:
     path = f"{work}/topic"
-    land_topic(read_table(spark, root, table), path, cap)
+    land_topic(read_table(spark, root, table), path, cap or SEGMENT_MESSAGES, ordered=cap is not None)
     return TopicSource(log_path=path, max_messages_per_batch=cap)
 
 
@@ -41,7 +41,7 @@ def _gold(spark: SparkSession, root: str, work: str) -> GoldStore:
 
 # -- reading the topics -------------------------------------------------------------
 
-def stream_replay_earliest(spark: SparkSession, root: str, cap: int = LAYER_BATCH_CAP) -> DataFrame:
+def stream_replay_earliest(spark: SparkSession, root: str, cap: int | None = None) -> DataFrame:
     """The posting topic read as a stream from its earliest message, sunk and read back."""
     work = new_work_folder(spark, "replay")
     source = _landed(spark, root, "posting_log", work, cap)
@@ -74,7 +74,7 @@ def _tail(spark, root, start_time, parse: bool, jdbc=(None, None, None)) -> Data
     log = read_table(spark, root, "skill_event_log")
     start_time = start_time or running.midpoint_time(log)
     starts = start_offsets_at(log, start_time)
-    source = _landed(spark, root, "skill_event_log", work, LAYER_BATCH_CAP)
+    source = _landed(spark, root, "skill_event_log", work)
     stream = running.tail_stream(spark, source, starts)
     out = parse_skill_events(stream) if parse else stream
     url, table, properties = jdbc
@@ -110,43 +110,87 @@ def rate_limited_batches(spark: SparkSession, root: str, cap: int = DEFAULT_BATC
 
 # -- the lake layers ----------------------------------------------------------------
 
-def _run_layers(spark, root, layers, cap=LAYER_BATCH_CAP):
+def _run_layers(spark, root, layers, cap=None):
     work = new_work_folder(spark, "medallion")
     source = _landed(spark, root, "posting_log", work, cap)
     layout = LakeLayout(root=f"{work}/lake")
     gold = _gold(spark, root, work) if "gold" in layers else None
     medallion.await_all(medallion.start_medallion(spark, source, layout, gold, layers=layers))
-    return layout, gold
+    return source, layout, gold
 
 
 def stream_bronze_layer(spark: SparkSession, root: str) -> DataFrame:
     """Every posting message as one Bronze text line, written by the stream and read back."""
-    layout, _ = _run_layers(spark, root, ("bronze",))
+    _, layout, _ = _run_layers(spark, root, ("bronze",))
     return medallion.read_bronze(spark, layout)
 
 
 def stream_dead_letter_layer(spark: SparkSession, root: str) -> DataFrame:
     """Dead letters written by the stream and read back."""
-    layout, _ = _run_layers(spark, root, ("dead_letter",))
+    _, layout, _ = _run_layers(spark, root, ("dead_letter",))
     return medallion.read_dead_letters(spark, layout)
 
 
 def stream_silver_layer(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows written by the stream and read back, repeats kept."""
-    layout, _ = _run_layers(spark, root, ("silver",))
+    _, layout, _ = _run_layers(spark, root, ("silver",))
     return medallion.read_silver(spark, layout)
 
 
 def stream_gold_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The serving table after the stream's micro-batch upserts, starting from serving_jobs."""
-    _, gold = _run_layers(spark, root, ("gold",))
+    _, _, gold = _run_layers(spark, root, ("gold",))
     return gold.read()
 
 
 def stream_postings_to_lake(spark: SparkSession, root: str, cap: int = DEFAULT_BATCH_CAP) -> DataFrame:
     """All four layers from one topic, each its own query; rows each layer received."""
-    layout, gold = _run_layers(spark, root, medallion.LAYERS, cap)
-    return medallion.layer_receipts(spark, layout, gold)
+    source, layout, gold = _run_layers(spark, root, medallion.LAYERS, cap)
+    return medallion.layer_receipts(spark, source, layout, gold)
+
+
+def update_lake(spark: SparkSession, source: TopicSource, layout: LakeLayout, start: DataFrame,
+                trigger: dict | None = None) -> dict[str, StreamingQuery]:
+    """Bring all four layers up to date with a topic; returns their ended queries.
+
+    Run it again on the same layout to take what has arrived since: each layer
+    goes on from its own checkpoint.  ``start`` is the serving table that Gold
+    begins with on the first run.  With another ``trigger`` than the default,
+    which ends once the topic is drained, the job keeps running.
+    """
+    gold = GoldStore(spark, layout.path("gold"))
+    if not gold.exists():
+        gold.initialise(start)
+    queries = medallion.start_medallion(spark, source, layout, gold, trigger)
+    medallion.await_all(queries)
+    return queries
+
+
+def lake_job_runs(spark: SparkSession, root: str) -> DataFrame:
+    """What three runs of ``update_lake`` on one lake add to each layer: over the older half of
+    the topic, over the whole topic, and over the same topic again."""
+    work = new_work_folder(spark, "lake-runs")
+    log = read_table(spark, root, "posting_log")
+    # One row per topic partition.
+    middle = log.groupBy("topic", "partition").agg(((F.min("offset") + F.max("offset")) / 2).alias("middle"))
+    halves = log.join(F.broadcast(middle), ["topic", "partition"])
+    source = TopicSource(log_path=f"{work}/topic")
+    letters = f"{work}/dead-letters"
+    layout = LakeLayout(root=f"{work}/lake", dead_letter_topic={"log_path": letters})
+    start = read_table(spark, root, "serving_jobs").select(*GOLD_COLUMNS)
+    gold = GoldStore(spark, layout.path("gold"))
+    rows, held, last_batch = [], {"dead_letter": 0, "silver": 0}, -1
+    for run, arrived in enumerate(("offset <= middle", "offset > middle", None), 1):
+        if arrived:
+            land_topic(halves.where(arrived), source.log_path, ordered=False, append=run > 1)
+        queries = update_lake(spark, source, layout, start)
+        messages = sum(p["numInputRows"] for p in queries["bronze"].recentProgress)
+        now = {"dead_letter": spark.read.schema(log_schema()).parquet(letters).count(), "silver": medallion.read_silver(spark, layout).count()}
+        changes = gold.changes().where(F.col("batch_id") > last_batch)
+        upserted, newest = changes.agg(F.count_distinct("id"), F.max("batch_id")).first()
+        rows += [(run, "bronze", messages), *((run, layer, now[layer] - held[layer]) for layer in now), (run, "gold", upserted)]
+        held, last_batch = now, last_batch if newest is None else newest
+    return spark.createDataFrame(rows, "run int, layer string, rows bigint")
 
 
 def stream_restart_resume(spark: SparkSession, root: str, cap: int = RESTART_BATCH_CAP) -> DataFrame:
@@ -188,7 +232,7 @@ def stream_batch_metrics(spark: SparkSession, root: str, cap: int = DEFAULT_BATC
 def stream_company_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running Silver rows per company, kept by a stateful stream; the counts after draining."""
     work = new_work_folder(spark, "company-counts")
-    source = _landed(spark, root, "posting_log", work, LAYER_BATCH_CAP)
+    source = _landed(spark, root, "posting_log", work)
     q = running.start_running_counts(running.company_counts(source.read_stream(spark)),
                                      f"{work}/counts", f"{work}/checkpoint")
     medallion.await_all({"counts": q})
@@ -199,7 +243,7 @@ def stream_company_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_skill_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running events per skill, kept by a stateful stream; the counts after draining."""
     work = new_work_folder(spark, "skill-counts")
-    source = _landed(spark, root, "skill_event_log", work, LAYER_BATCH_CAP)
+    source = _landed(spark, root, "skill_event_log", work)
     q = running.start_running_counts(running.skill_counts(source.read_stream(spark)),
                                      f"{work}/counts", f"{work}/checkpoint")
     medallion.await_all({"counts": q})

@@ -85,19 +85,19 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str, spread: bool = True):
     """Batch scan of one Parquet table; filters and projections push into the scan.
 
-    A scan that yields fewer splits than the cluster has task slots (a small
-    table stored as one row group) is spread round-robin over the slots, so
-    the per-row parsing after it runs in parallel.  A large table already
-    yields many splits and is scanned as it is, without a shuffle.
+    A table no larger than one scan split may hold one row group, which one
+    task reads alone.  It is spread round-robin, so that the parsing after it
+    runs in parallel; that shuffles one split's bytes at most.
     """
-    df = spark.read.parquet(table_path(root, name))
-    if spread:
-        try:
-            slots = spark.sparkContext.defaultParallelism
-            splits = df.rdd.getNumPartitions()
-        except (AttributeError, NotImplementedError):
-            # Sessions without RDD access (Spark Connect) scan the table as it is.
-            return df
-        if splits < slots:
-            df = df.repartition(slots)
+    path = table_path(root, name)
+    df = spark.read.parquet(path)
+    if spread and fits_one_split(spark, path):
+        df = df.repartition(spark.sparkContext.defaultParallelism)
     return df
+
+
+def fits_one_split(spark: SparkSession, path: str) -> bool:
+    """Whether the files under a path are no larger together than one scan split."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getContentSummary(folder).getLength() <= spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()

@@ -62,6 +62,10 @@ class GoldStore:
          .write.mode("errorifexists").parquet(self.snapshot_path))
         return self
 
+    def exists(self) -> bool:
+        jvm, fs = self._fs()
+        return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.snapshot_path}/_SUCCESS"))
+
     # -- writes ---------------------------------------------------------------------
 
     def _fs(self):

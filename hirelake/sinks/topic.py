@@ -23,11 +23,14 @@ def _current_ends(spark, path: str):
 
 
 def publish(df: DataFrame, value_col: str, topic: str, log_path: str | None = None,
-            key_col: str | None = None, partitions: int = 1,
+            key_col: str | None = None, partitions: int | None = None,
             kafka_options: dict[str, str] | None = None) -> None:
     """Publish one message per row: ``value_col`` as UTF-8 bytes, optional key.
 
-    A failed write raises, failing the run; delivery is at least once.
+    A failed write raises, failing the run; delivery is at least once.  A
+    message-log topic gets one task per partition, by default as many as the
+    cluster has task slots; name a fixed number where a key must keep its
+    partition from run to run.
     """
     key = F.col(key_col).cast("binary") if key_col else F.lit(None).cast("binary")
     messages = df.select(key.alias("key"), F.col(value_col).cast("binary").alias("value"))
@@ -37,8 +40,10 @@ def publish(df: DataFrame, value_col: str, topic: str, log_path: str | None = No
     if log_path is None:
         raise ValueError("either log_path or kafka_options is required")
     spark = df.sparkSession
-    # Keyed messages go to the partition of their key's hash; unkeyed ones are spread evenly.
-    spread = messages.repartition(partitions, "key") if key_col else messages.repartition(partitions)
+    partitions = partitions or spark.sparkContext.defaultParallelism
+    # Keyed messages go to the partition of their key's hash; those without a key are spread.
+    unkeyed = F.when(F.col("key").isNull(), F.xxhash64("value"))
+    spread = messages.repartition(partitions, "key", unkeyed) if key_col else messages.repartition(partitions)
     numbered = spread.withColumns({
         "partition": F.spark_partition_id(),
         "_idx": F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33),

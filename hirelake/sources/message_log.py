@@ -27,6 +27,7 @@ from hirelake.schemas import MESSAGE_ID, MESSAGE_LOG_SCHEMA, with_fields
 
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_LOG_SCHEMA.fields]
 SEGMENT_COL = "segment"
+SEGMENT_MESSAGES = 10_000
 
 
 @dataclass
@@ -81,20 +82,22 @@ def segment_label(messages_per_segment: int):
     )
 
 
-def land_topic(export: DataFrame, path: str, messages_per_segment: int = 1000) -> int:
-    """Write a topic export as a message-log folder; returns the number of segments.
+def land_topic(export: DataFrame, path: str, messages_per_segment: int = SEGMENT_MESSAGES,
+               ordered: bool = True, append: bool = False) -> int:
+    """Write a topic export as a message-log folder; returns the number of segments put in order.
 
     One shuffle removes repeated messages and gathers each segment into one
     task (a segment is bounded by ``messages_per_segment``), so every segment
-    is one file.  File times are then set in segment order through the Hadoop
-    file system, one metadata call per segment.
+    is one file.  With ``ordered``, for streams that take one segment at a time,
+    file times are then set in segment order through the Hadoop file system,
+    one metadata call per segment.  ``append`` adds to a folder landed before.
     """
     spark = export.sparkSession
     messages = export.select(*MESSAGE_COLUMNS).dropDuplicates(MESSAGE_ID)
     labelled = messages.withColumn(SEGMENT_COL, segment_label(messages_per_segment))
     (labelled.repartition(SEGMENT_COL).sortWithinPartitions(SEGMENT_COL, "offset")
-     .write.mode("errorifexists").partitionBy(SEGMENT_COL).parquet(path))
-    return _order_segment_files(spark, path)
+     .write.mode("append" if append else "errorifexists").partitionBy(SEGMENT_COL).parquet(path))
+    return _order_segment_files(spark, path) if ordered else 0
 
 
 def _order_segment_files(spark: SparkSession, path: str) -> int:

@@ -28,10 +28,12 @@ from hirelake.functions.timestamps import utc_date
 from hirelake.operators.parse import dead_letters, parse_postings, silver_rows
 from hirelake.schemas import POSTING_SCHEMA, SILVER_COLUMNS, with_fields
 from hirelake.sinks.gold_store import GoldStore
+from hirelake.sinks.topic import publish
 from hirelake.sources.message_log import TopicSource
 
 LAYERS = ("bronze", "dead_letter", "silver", "gold")
 INGESTION_DATE = "ingestion_date"
+DEAD_LETTER_TOPIC = "jobs.dlq"
 RAW_ARCHIVE_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, raw string"
 DRAIN = {"availableNow": True}
 
@@ -40,7 +42,9 @@ DRAIN = {"availableNow": True}
 class LakeLayout:
     """Folders of the layers and of their checkpoints under one root.
 
-    Each folder can be overridden; an empty override counts as unset.
+    Each folder can be overridden; an empty override counts as unset.  With
+    ``dead_letter_topic`` (``{"kafka_options": {...}}`` or ``{"log_path": ...}``)
+    dead letters go to a topic instead of their folder, each at least once.
     """
 
     root: str
@@ -52,6 +56,7 @@ class LakeLayout:
     checkpoints: str | None = None
     silver_by_ingestion_date: bool = False
     observe_as: str | None = None
+    dead_letter_topic: dict | None = None
 
     def path(self, layer: str) -> str:
         given = getattr(self, layer)
@@ -105,6 +110,9 @@ def start_layer(spark: SparkSession, source: TopicSource, layout: LakeLayout, la
         if gold is None:
             raise ValueError("the gold layer needs a GoldStore")
         writer = messages.writeStream.foreachBatch(lambda df, batch_id: gold.upsert_batch(df, batch_id))
+    elif layer == "dead_letter" and layout.dead_letter_topic:
+        writer = dead_letter_values(messages).writeStream.foreachBatch(
+            lambda df, batch_id: publish(df, df.columns[0], DEAD_LETTER_TOPIC, **layout.dead_letter_topic))
     else:
         dated = layer == "silver" and layout.silver_by_ingestion_date
         if layer == "silver" and layout.observe_as and not dated:
@@ -181,10 +189,13 @@ def read_raw_archive(spark: SparkSession, layout: LakeLayout) -> DataFrame:
     return spark.read.schema(RAW_ARCHIVE_SCHEMA).parquet(layout.path("raw_archive"))
 
 
-def layer_receipts(spark: SparkSession, layout: LakeLayout, gold: GoldStore) -> DataFrame:
-    """Rows each layer received: lines, dead letters, Silver rows, distinct Gold ids upserted."""
+def layer_receipts(spark: SparkSession, source: TopicSource, layout: LakeLayout, gold: GoldStore) -> DataFrame:
+    """Rows each layer received from a drained topic: messages, dead letters, Silver rows, distinct Gold ids upserted.
+
+    Bronze has taken every message; its lines can be more, as a payload may hold line breaks.
+    """
     counts = [
-        ("bronze", read_bronze(spark, layout).count()),
+        ("bronze", source.read_batch(spark).count()),
         ("dead_letter", read_dead_letters(spark, layout).count()),
         ("silver", read_silver(spark, layout).count()),
         ("gold", gold.touched_ids().count()),

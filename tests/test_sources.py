@@ -77,3 +77,13 @@ def test_bronze_lines_law(spark):
     assert len(lines) == len(payloads)
     assert sorted(x for x in lines if x) == sorted(['{"id":"1"}', "text", '{"id":"2","t":"�"}'])
     assert lines.count("") == 2
+
+
+def test_two_objects_on_one_line_are_corrupt(spark):
+    from hirelake.sources.legacy import corrupt_units, legacy_records
+
+    # Made up: the second line holds two objects.
+    rows = [(1, "a.jsonl", None, '{"id":"1"}\n{"id":"2"}{"id":"3"}\n {"id":"4"} \r\n{"id":"5"},{"id":"6"}')]
+    dumps = spark.createDataFrame(rows, "file_id long, path string, saved_at timestamp, content string")
+    assert sorted(r["id"] for r in legacy_records(dumps).collect()) == ["1", "4"]
+    assert sorted(r["position"] for r in corrupt_units(dumps).collect()) == [1, 3]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators.parse import parse_postings
 from hirelake.plans import postings, skill_events, streams
-from hirelake.schemas import GOLD_COLUMNS
+from hirelake.schemas import GOLD_COLUMNS, GOLD_SCHEMA
 from hirelake.session import read_table
 from hirelake.sources.message_log import MESSAGE_COLUMNS, TopicSource, land_topic, start_offsets_at
 
@@ -88,6 +88,38 @@ def test_gold_stream_equals_batch_merge(spark, root):
     assert changed.where(F.col("updated_at") <= F.lit(newest)).count() == 0
 
 
+def test_runs_on_one_lake_add_only_what_is_new(spark, root):
+    runs = {(r["run"], r["layer"]): r["rows"] for r in streams.lake_job_runs(spark, root).collect()}
+    counts = postings.layer_counts(spark, root).first()
+    assert all(runs[n, "bronze"] == runs[n, "silver"] + runs[n, "dead_letter"] for n in (1, 2, 3))
+    assert runs[1, "bronze"] > 0 and runs[2, "bronze"] > 0 and all(runs[3, layer] == 0 for layer in ("bronze", "dead_letter", "silver", "gold"))
+    assert runs[1, "silver"] + runs[2, "silver"] == counts["silver_count"]
+    assert runs[1, "dead_letter"] + runs[2, "dead_letter"] == counts["dead_letter_count"]
+
+
+def test_a_batch_without_a_cap_reads_many_segments_in_many_tasks(spark, root, work_dir):
+    from hirelake.streaming import medallion
+
+    land_topic(read_table(spark, root, "posting_log"), f"{work_dir}/topic", 40, ordered=False)
+    layout = medallion.LakeLayout(root=f"{work_dir}/lake")
+    query = medallion.start_layer(spark, TopicSource(log_path=f"{work_dir}/topic"), layout, "silver")
+    medallion.await_all({"silver": query})
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
+    assert len(medallion.read_silver(spark, layout).inputFiles()) > 1
+
+
+def test_receipts_count_messages_not_lines(spark, work_dir):
+    from hirelake.schemas import MESSAGE_LOG_SCHEMA
+
+    # Made-up messages; one has line breaks between its fields.
+    values = ['{"id":"1",\n"title":\n"a"}', '{"id":"2"}', "no json"]
+    rows = [(None, v.encode(), "t", 0, i, dt.datetime(2026, 1, 1)) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, MESSAGE_LOG_SCHEMA).write.parquet(f"{work_dir}/posting_log.parquet")
+    spark.createDataFrame([], GOLD_SCHEMA).write.parquet(f"{work_dir}/serving_jobs.parquet")
+    found = {r["layer"]: r["rows"] for r in streams.stream_postings_to_lake(spark, work_dir).collect()}
+    assert found == {"bronze": 3, "silver": 2, "dead_letter": 1, "gold": 1}
+
+
 def test_restart_gives_one_run_result(spark, root):
     silver = streams.stream_restart_resume(spark, root, cap=100)
     assert _rows(silver) == _rows(postings.silver(spark, root))

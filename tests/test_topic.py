@@ -8,6 +8,13 @@ from hirelake.plans import ingestion
 from hirelake.sinks.topic import publish
 
 
+def _check_offsets(log, total):
+    """Several partitions, each numbered from 0 without gaps."""
+    parts = log.groupBy("partition").agg(F.min("offset"), F.max("offset"), F.count("*"), F.count_distinct("offset")).collect()
+    assert len(parts) > 1 and sum(p[3] for p in parts) == total
+    assert all(p[1] == 0 and p[2] + 1 == p[3] == p[4] for p in parts)
+
+
 def test_publish_unkeyed_and_appending(spark, odd, work_dir):
     log_path = os.path.join(work_dir, "topic")
     fetched = ingestion.ingest_api_to_topic(spark, odd, log_path=log_path)
@@ -17,11 +24,9 @@ def test_publish_unkeyed_and_appending(spark, odd, work_dir):
     assert log.where(F.col("key").isNotNull()).count() == 0
     assert sorted(r[0] for r in log.select(F.col("value").cast("string")).collect()) == \
         sorted(r[0] for r in fetched.select("payload").collect())
-    offsets = sorted(r[0] for r in log.select("offset").collect())
-    assert offsets == list(range(n))
+    _check_offsets(log, n)
     publish(fetched, "payload", "jobs.raw", log_path=log_path)
-    again = spark.read.parquet(log_path)
-    assert sorted(r[0] for r in again.select("offset").collect()) == list(range(2 * n))
+    _check_offsets(spark.read.parquet(log_path), 2 * n)
 
 
 def test_keyed_publish(spark, odd, work_dir):
@@ -37,6 +42,18 @@ def test_keyed_publish(spark, odd, work_dir):
     assert per_key.where("p > 1").count() == 0
 
 
+def test_keys_follow_the_json_type_of_the_id(spark):
+    ids = {'"[1]"': "[1]", '"{}"': "{}", "7": "7", "[1]": None, '{"a":1}': None, "true": None, "null": None, '"true"': "true"}
+    rows = spark.createDataFrame([(f'{{"id":{i}}}', key) for i, key in ids.items()], "payload string, key string")
+    assert [r for r in rows.withColumn("found", ingestion.message_key(F.col("payload"))).collect() if r["found"] != r["key"]] == []
+
+
+def test_messages_without_a_key_are_spread(spark, work_dir):
+    rows = spark.range(60).selectExpr("cast(null as string) as k", "cast(id as string) as v")
+    publish(rows, "v", "made.up", log_path=f"{work_dir}/log", key_col="k", partitions=3)
+    assert spark.read.parquet(f"{work_dir}/log").select("partition").distinct().count() == 3
+
+
 def test_topic_source_batch_read_equals_landed_log(spark, odd, work_dir):
     from hirelake.session import read_table
     from hirelake.sources.message_log import MESSAGE_COLUMNS, TopicSource, land_topic

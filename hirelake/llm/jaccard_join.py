@@ -106,21 +106,29 @@ class InvertedLists:
 def block_links(nodes: np.ndarray, sets: list[np.ndarray], asks: np.ndarray, percent: int) -> tuple[list[tuple[int, int]], np.ndarray]:
     """Links that connect all alike members of a block, and which members are connected to the largest group.
 
-    The first member that asks goes first.  What it finds needs no search of its own: a link that is still missing has
-    an end outside.  Members that don't ask are only found.
+    The first member that asks goes first.  What it finds need not ask for others that ask: a link that is still missing
+    has an end outside, which asks itself.  Members that don't ask are only found, and count as connected already; every
+    member that asks looks for them until its group holds one.
     """
-    lists, links = InvertedLists(sets), []
-    group = np.arange(len(nodes))
-    lead = None
-    for i in np.flatnonzero(asks):
-        if lead is not None and group[i] == group[lead]:
+    asking, silent = np.flatnonzero(asks), np.flatnonzero(~asks)
+    links: list[tuple[int, int]] = []
+    if not len(asking):
+        return links, np.zeros(len(nodes), bool)
+    group, lead = np.arange(len(nodes)), asking[0]
+    group[silent] = silent[:1]
+    among_asking = InvertedLists([sets[i] for i in asking])
+    among_silent = InvertedLists([sets[i] for i in silent]) if len(silent) else None
+    for i in asking:
+        found = [asking[among_asking.alike(sets[i], percent)]] if i == lead or group[i] != group[lead] else []
+        if among_silent and group[i] != group[silent[0]]:
+            found.append(silent[among_silent.alike(sets[i], percent)])
+        if not found:
             continue
-        found = lists.alike(sets[i], percent)
+        found = np.concatenate(found)
         met, at = np.unique(group[found], return_index=True)
         links += [(int(nodes[i]), int(nodes[j])) for j in found[at] if group[j] != group[i]]
         group[np.isin(group, met)] = group[i]
-        lead = i if lead is None else lead
-    return links, group == group[lead] if lead is not None else np.zeros(len(nodes), bool)
+    return links, group == group[lead]
 
 
 def _search(members: DataFrame, percent: int) -> DataFrame:
@@ -145,8 +153,10 @@ def _search(members: DataFrame, percent: int) -> DataFrame:
 def similar_links(docs: DataFrame, sketched: DataFrame, size: int = SHINGLE, percent: int = PERCENT,
                   block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Links (a, b) between nodes that connect whatever the similarity join connects."""
-    meets = shared_keys(sketched.select(F.explode("keys"), "node")).select("first", "id").distinct()
-    one = sketched.where("node is not null and doc_id is not null").groupBy(F.col("node").alias("id")).agg(
+    # A group's first member has to have a text to compare, so rows without a doc_id, whose texts aren't read, can't be it.
+    named = sketched.where("node is not null and doc_id is not null")
+    meets = shared_keys(named.select(F.explode("keys"), "node")).select("first", "id").distinct()
+    one = named.groupBy(F.col("node").alias("id")).agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
     meets = stored(meets.join(one, "id"), "shingle-groups")
     blocks = meets.groupBy("first").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks"))

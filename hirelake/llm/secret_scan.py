@@ -34,10 +34,18 @@ BASE_RULES = [
     Rule("access", r"AKIA[A-Z0-9]+", 20),
     Rule("hex", r"[0-9a-f]{24,}", 24),
 ]
+#: A private key up to its END line.  Without one, it goes on over header fields and lines of base64; what may stand between
+#: these are line ends, also escaped ones, and the marks of quotes and comments.
+_KEY_NAME = r"(?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----"
+_KEY_GAP = r"""(?:\\[nrt]|[\s"'>#*|,])*+"""
+PRIVATE_KEY = (
+    rf"-----BEGIN {_KEY_NAME}(?:(?:(?!-----BEGIN )[\s\S])*?-----END {_KEY_NAME}"
+    rf"|(?:{_KEY_GAP}(?:[A-Za-z]+-[A-Za-z-]+|Version|Comment|Hash|Charset|MessageID):\x20[^\n\\]*+)*+(?:{_KEY_GAP}[A-Za-z0-9+/=]{{16,}}+)*+"
+    rf"(?:(?:\\[nr]|\r?\n){_KEY_GAP}=?[A-Za-z0-9+/]++={{0,2}}(?=[\\\"']|\s*(?:\n|\Z)))*+)")
 #: Published formats of further credentials.
 RULES = [
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("github_token", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"xox[abeoprs]-[A-Za-z0-9-]{10,}"),
     Rule("google_key", r"AIza[A-Za-z0-9_-]{35}"),

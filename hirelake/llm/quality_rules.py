@@ -16,8 +16,11 @@ from hirelake.llm.words import WHITE, WORD, words
 SYMBOLS = r"[#*$%&|<>]"
 #: Words of a window that counts as repeated, and the rules on the counts.
 WINDOW, LEAST_WORDS, MOST_REPEATED_PERCENT = 8, 20, 30
-#: A line is boilerplate if it stands in at least so many different documents of a host, and in this share of them.
-LEAST_DOCUMENTS, LEAST_SHARE = 20, 0.05
+#: A line is boilerplate if it stands in at least so many different documents of a host.  A short line, which may repeat by
+#: chance, also has to stand in this share of them.
+LEAST_DOCUMENTS, LEAST_SHARE = 10, 0.05
+#: Lines with fewer words and fewer bytes than this are short; the bytes count for scripts that put no spaces between words.
+SHORT_WORDS, SHORT_BYTES = 5, 40
 #: A document is depleted if boilerplate leaves less than this share of its words.
 LEAST_LEFT = 0.2
 
@@ -31,6 +34,10 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.regexp_replace(F.lower(F.trim(line, F.lit(WHITE))), "[0-9]+", "0"))
 
 
+def _is_short(line: Column) -> Column:
+    return (F.regexp_count(line, F.lit(WORD)) < SHORT_WORDS) & (F.octet_length(F.trim(line, F.lit(WHITE))) < SHORT_BYTES)
+
+
 def with_text_counts(docs: DataFrame) -> DataFrame:
     """Adds n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words (words in windows that occur again)."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -59,12 +66,13 @@ def boilerplate(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, least_s
     Copies of one text count as one document of a host.
     """
     full = F.filter(_lines(F.col("text")), lambda line: F.trim(line, F.lit(WHITE)) != "")
-    pairs = F.transform(full, lambda line: F.struct(_line_key(line).alias("line"), F.regexp_count(line, F.lit(WORD)).alias("n")))
+    pairs = F.transform(full, lambda line: F.struct(_line_key(line).alias("line"), F.regexp_count(line, F.lit(WORD)).alias("n"), _is_short(line).alias("short")))
     texts = docs.select("_host", "_text", pairs.alias("pairs")).groupBy("_host", "_text").agg(F.first("pairs").alias("pairs"))
-    lines = texts.select("_host", "_text", F.explode("pairs").alias("pair")).groupBy("_host", "_text", F.col("pair.line").alias("line")).agg(F.sum("pair.n").alias("n"))
+    lines = texts.select("_host", "_text", F.explode("pairs").alias("pair")).groupBy("_host", "_text", F.col("pair.line").alias("line")).agg(
+        F.sum("pair.n").alias("n"), F.min("pair.short").alias("short"))
     hosts = texts.groupBy("_host").agg((F.count("*") * least_share).alias("limit"))
-    common = lines.groupBy("_host", "line").agg(F.count("*").alias("documents"), F.min("_text").alias("home")).where(F.col("documents") >= least_documents)
-    common = common.join(hosts, "_host").where("documents >= limit").select("_host", "line", "home")
+    common = lines.groupBy("_host", "line").agg(F.count("*").alias("documents"), F.min("_text").alias("home"), F.min("short").alias("short")).where(F.col("documents") >= least_documents)
+    common = common.join(hosts, "_host").where("not short or documents >= limit").select("_host", "line", "home")
     found = lines.join(common, ["_host", "line"]).where("_text != home")
     return found.groupBy("_host", "_text").agg(F.collect_list("line").alias("boilerplate"), F.sum("n").alias("n_boilerplate"))
 

@@ -26,6 +26,8 @@ RATE, SLOW_RATE = 0.01, 0.0005
 #: Texts are called toxic from this score on.
 TOXIC_FROM = 0.7
 MOST_KNOWN = 300_000
+#: Longer runs, as in scripts without spaces, enter as several words of so many bytes, which share OVERLAP bytes with the next.
+LONGEST, OVERLAP = 24, 6
 
 
 def _sigmoid(x):
@@ -33,14 +35,17 @@ def _sigmoid(x):
 
 
 def text_words(text: str | None) -> list[bytes]:
-    return [w.strip(b".,;:!?\"'()") for w in (text or "").lower().encode().split()]
+    words = [w.strip(b".,;:!?\"'()") for w in (text or "").lower().encode().split()]
+    if max(map(len, words), default=0) <= LONGEST:
+        return words
+    return [w[i:i + LONGEST] for w in words for i in range(0, max(1, len(w) - OVERLAP), LONGEST - OVERLAP)]
 
 
 def word_inputs(word: bytes) -> tuple[int, list[int], list[int]]:
     """Buckets of a word, of its character trigrams, and of its parts of six characters (shorter words: the whole)."""
     marked = b"<" + word + b">"
-    return zlib.crc32(word) % WORD_BUCKETS, [zlib.crc32(marked[i:i + 3]) % EMBEDDED_BUCKETS for i in range(min(len(marked) - 2, 20))] or [0], [
-        zlib.crc32(marked[i:i + 6]) % WORD_BUCKETS for i in range(max(1, min(len(marked) - 5, 20)))]
+    return zlib.crc32(word) % WORD_BUCKETS, [zlib.crc32(marked[i:i + 3]) % EMBEDDED_BUCKETS for i in range(len(marked) - 2)] or [0], [
+        zlib.crc32(marked[i:i + 6]) % WORD_BUCKETS for i in range(max(1, len(marked) - 5))]
 
 
 class Network:

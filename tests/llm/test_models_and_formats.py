@@ -88,3 +88,21 @@ def test_toxic_texts_that_were_held_out(spark):
     scores = {r.doc_id: r.score for r in toxicity.toxic_scores(docs, network).collect()}
     assert np.mean([(scores[i] >= 0.7) == (i % 2) for i in range(60)]) > 0.9
     assert 0 <= scores[60] == scores[61] < 0.7
+
+
+def test_toxic_parts_late_in_a_text_without_spaces():
+    # Made-up texts of random characters; class 1 texts hold the same five somewhere after the first thirty.
+    random = np.random.default_rng(6)
+    some = lambda n: "".join(chr(0x4E00 + c) for c in random.integers(0, 300, n))
+    text = lambda toxic: some(random.integers(30, 60)) + "\u5f00\u5f01\u5f02\u5f03\u5f04" * toxic + some(30)
+    labels = [i % 4 == 0 for i in range(300)]
+    scorer = toxicity.Scorer(toxicity.train([text(y) for y in labels], [int(y) for y in labels]))
+    toxic, clean = (scorer.logits([toxicity.text_words(text(y)) for _ in range(50)]) for y in (1, 0))
+    assert np.mean(toxic[:, None] > clean) > 0.9
+
+
+def test_every_part_of_a_long_run_is_read():
+    for size in (1, 8, 9, 14, 15, 100):
+        whole = "".join(map(chr, range(0x4E00, 0x4E00 + size)))
+        words, parts = toxicity.text_words(whole), whole.encode()
+        assert all(any(parts[i:i + 6] in word for word in words) for i in range(len(parts) - 5)) and max(map(len, words)) <= 24

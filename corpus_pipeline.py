@@ -30,15 +30,16 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix by source weights takes them."""
+    """Documents as often as the mix by source weights takes them, numbered by the column copy."""
     copies = source_mix.mix_copies(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("pick").alias("_pick"), "copies").distinct()
     same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(F.lit(0), docs["doc_id"], docs["text"]) == F.col("_pick"))
-    return docs.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    kept = [docs[name] for name in docs.columns if name != "copy"]
+    return docs.join(copies, same).select(*kept, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 
 def pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of each document's text."""
-    return piece_encoding.encoded(docs, piece_encoding.model_bytes())
+    """The pieces of each document's text, chosen anew for each copy."""
+    return piece_encoding.encoded(docs, piece_encoding.model_bytes(), by=("doc_id", "copy"))
 
 
 STAGES = [("quality rules", quality), ("near duplicates", near_duplicates), ("secrets", secrets),

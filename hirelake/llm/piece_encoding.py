@@ -1,30 +1,32 @@
 """Encodes texts into the pieces of a SentencePiece BPE model and decodes them, with seeded merge-dropout.
 
-Merges wait in an agenda, best score first.  A keyed hash skips some of them, so equal words get different pieces in
-different documents, while a seed always gives the same pieces.  Any choice of pieces decodes to the same text.
+Merges wait in an agenda, best score first.  A keyed hash skips some of them, so equal words get different pieces at each
+place of each document, while a seed always gives the same pieces.  Any choice of pieces decodes to the same text.
+
+What is remembered of a word doesn't depend on the skips: its pieces without any, and the merges that lead to them.  Only
+where one of these merges is skipped is the word merged anew.
 """
 
 from __future__ import annotations
 
 import os
 import re
-import zlib
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.words import text_slices
+from hirelake.llm.words import mix, text_slices
 
 MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
-#: Texts fall into so many groups, each with its own choices, so that a word's pieces can be looked up.
-VARIANTS = 4
 #: No piece goes on over the end of one of these parts.
 PART = re.compile(r" *[^ \n]+| +|\n")
-MOST_KNOWN = 1_200_000
+#: Parts to remember, at about 300 bytes each, and parts whose skips are looked up at once; both only bound the memory.
+MOST_KNOWN, AT_ONCE = 300_000, 50_000
 #: So many parts are merged side by side, if they have no more characters than this; longer ones one by one.
 MANY, LONGEST_OF_MANY = 8192, 32
 #: Spreads an agenda entry and a part's key over the bits that decide on a skip; and the entry of a pair that can't merge.
@@ -64,14 +66,13 @@ class PieceEncoder:
         self.pairs, self.joined = np.array(halves, np.int64).reshape(-1, 2).T.copy()
         self.limit, self.seed, self.known = int(dropout * 2**32), seed, {}
 
-    def _key(self, part: str, variant: int) -> int:
-        return zlib.crc32(part.encode(), self.seed * VARIANTS + variant)
+    def _skips(self, entries: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        return (entries.astype(np.uint64) ^ keys) * np.uint64(SPREAD) >> np.uint64(32) < self.limit
 
-    def _pieces(self, part: str, variant: int) -> bytes:
+    def _pieces(self, part: str, key: int) -> bytes:
         # Pieces are linked by position; the empty piece at `end` follows the last one and all that were merged away.
         end, ranks = len(part), self.ranks
         pieces, left, right = [*part, ""], list(range(-1, end)), list(range(1, end + 2))
-        key = self._key(part, variant)
         # An entry is the rank of the merged piece, then the position of its first half.
         agenda = [ranks[pair] << 32 | i for i, pair in enumerate(map(str.__add__, part, part[1:])) if pair in ranks]
         heapify(agenda)
@@ -100,10 +101,13 @@ class PieceEncoder:
         known = (self.pairs[place] == pair) & (first >= 0) & (second >= 0)
         return np.where(known, self.joined[place] << 32 | at, NOTHING)
 
-    def _pieces_of_many(self, parts: list[str], variant: int) -> list[bytes]:
-        """What _pieces gives for each part: one step of every part's agenda at a time. Parts hold known characters only."""
+    def _pieces_of_many(self, parts: list[str], keys: np.ndarray | int, merges: list | None = None) -> list[bytes]:
+        """What _pieces gives for each part: one step of every part's agenda at a time. Parts hold known characters only.
+
+        With a list for the merges, none is skipped, and the list gets each step's rows and entries.
+        """
         n, sizes = len(parts), np.array([len(p) for p in parts])
-        width, key = sizes.max(), np.array([self._key(p, variant) for p in parts])
+        width, keys = sizes.max(), np.broadcast_to(np.asarray(keys, np.uint64), n)
         inside = np.arange(width + 1) < sizes[:, None]
         # The last column follows every part's last piece and, as column -1, comes before its first.
         pieces = np.full((n, width + 1), -1)
@@ -117,9 +121,12 @@ class PieceEncoder:
             entry = agenda[rows, at]
             rows, at, entry = (x[entry != NOTHING] for x in (rows, at, entry))
             agenda[rows, at] = NOTHING
-            chance = (entry ^ key[rows]).astype(np.uint64) * np.uint64(SPREAD) >> np.uint64(32)
-            merged = chance >= self.limit
-            row, at, entry = rows[merged], at[merged], entry[merged]
+            row = rows
+            if merges is not None:
+                merges.append((row, entry))
+            elif self.limit:
+                merged = ~self._skips(entry, keys[rows])
+                row, at, entry = rows[merged], at[merged], entry[merged]
             other = right[row, at]
             before, after = left[row, at], right[row, other]
             pieces[row, at], pieces[row, other], agenda[row, other] = entry >> 32, -1, NOTHING
@@ -131,29 +138,62 @@ class PieceEncoder:
         ends = (4 * np.cumsum(left_over.sum(axis=1))).tolist()
         return [ids[start:end] for start, end in zip([0, *ends], ends)]
 
-    def _learn(self, parts: list[str], variant: int) -> None:
-        known, short = self.known[variant], []
+    def _is_short(self, part: str) -> bool:
+        return len(part) <= LONGEST_OF_MANY and self.alphabet.issuperset(part)
+
+    def _learn(self, parts: list[str]) -> None:
+        """Remembers parts as their pieces and merges; long ones, where some merge is nearly always skipped, as None then."""
+        short = []
         for part in parts:
-            if len(part) <= LONGEST_OF_MANY and self.alphabet.issuperset(part):
+            if self._is_short(part):
                 short.append(part)
             else:
-                known[part] = self._pieces(part, variant)
+                self.known[part] = (None if self.limit else self._pieces(part, 0), b"")
         short.sort(key=len)
         for start in range(0, len(short), MANY):
-            some = short[start:start + MANY]
-            known.update(zip(some, self._pieces_of_many(some, variant)))
-
-    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text's pieces, with a space before it as the model expects; none for an empty text."""
-        variants = [zlib.crc32(text.encode()) % VARIANTS if self.limit else 0 for text in texts]
-        parts = [PART.findall(" " + text) if text else [] for text in texts]
-        for variant in set(variants):
-            known = self.known.setdefault(variant, {})
-            if len(known) * VARIANTS > MOST_KNOWN:
-                known.clear()
-            new = set().union(*(own for own, v in zip(parts, variants) if v == variant)).difference(known)
-            self._learn(sorted(new), variant)
-        return [np.frombuffer(b"".join(map(self.known[v].__getitem__, own)), np.int32) for own, v in zip(parts, variants)]
+            some, merges = short[start:start + MANY], []
+            pieces = self._pieces_of_many(some, 0, merges)
+            rows, entries = map(np.concatenate, zip(*merges))
+            path = entries[np.argsort(rows, kind="stable")].tobytes()
+            ends = (8 * np.cumsum(np.bincount(rows, minlength=len(some)))).tolist()
+            self.known.update(zip(some, zip(pieces, (path[a:b] for a, b in zip([0, *ends], ends)))))
+
+    def _vary(self, parts: list[str], pieces: list[bytes | None], merges: list[bytes], keys: np.ndarray) -> None:
+        """Replaces the pieces of all parts that have a merge to skip."""
+        sizes = np.fromiter(map(len, merges), np.int64, len(merges)) // 8
+        skips = self._skips(np.frombuffer(b"".join(merges), np.int64), np.repeat(keys, sizes))
+        changed = np.unique(np.repeat(np.arange(len(parts)), sizes)[skips])
+        changed = changed[np.argsort([len(parts[i]) for i in changed.tolist()], kind="stable")]
+        for start in range(0, len(changed), MANY):
+            some = changed[start:start + MANY]
+            for i, new in zip(some.tolist(), self._pieces_of_many([parts[i] for i in some.tolist()], keys[some])):
+                pieces[i] = new
+        for i in [i for i, own in enumerate(pieces) if own is None]:
+            pieces[i] = self._pieces(parts[i], int(keys[i]))
+
+    def encode_all(self, texts: list[str], keys: np.ndarray | None = None) -> list[np.ndarray]:
+        """Ids of each text's pieces, with a space before it as the model expects; none for an empty text.
+
+        Which merges are skipped depends on a text's key (int64, by default 0) and on the place in the text.
+        """
+        own = [PART.findall(" " + text) if text else [] for text in texts]
+        parts, counts = list(chain.from_iterable(own)), np.array([len(p) for p in own], np.int64)
+        ends = np.cumsum(counts)
+        if len(self.known) > MOST_KNOWN:
+            self.known.clear()
+        self._learn(sorted(set(parts).difference(self.known)))
+        pieces = [self.known[part][0] for part in parts]
+        if self.limit and parts:
+            of_text = np.zeros(len(texts), np.uint64) if keys is None else np.asarray(keys, np.int64).view(np.uint64)
+            of_text = mix(of_text ^ mix(np.full(len(texts), self.seed + 1, np.uint64)))
+            place = np.arange(len(parts)) - np.repeat(ends - counts, counts)
+            of_part = mix(np.repeat(of_text, counts) + place.astype(np.uint64))
+            for start in range(0, len(parts), AT_ONCE):
+                at = slice(start, start + AT_ONCE)
+                some = pieces[at]
+                self._vary(parts[at], some, [self.known[part][1] for part in parts[at]], of_part[at])
+                pieces[at] = some
+        return [np.frombuffer(b"".join(pieces[end - n:end]), np.int32) for end, n in zip(ends.tolist(), counts.tolist())]
 
     def encode(self, text: str) -> np.ndarray:
         return self.encode_all([text])[0]
@@ -168,10 +208,11 @@ def model_bytes(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encoded(docs: DataFrame, model: bytes, dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
+def encoded(docs: DataFrame, model: bytes, dropout: float = DROPOUT, seed: int = 0, by: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """One row per document: doc_id, n_tokens, lossless (whether the pieces decode to the text) and tokens.
 
-    Null and empty texts have no tokens.  Equal texts get equal tokens.  Other columns of docs are ignored.
+    Null and empty texts have no tokens.  Equal texts get other tokens where they differ in a column of `by`.  Other columns
+    of docs are ignored.
     """
     encoder: list[PieceEncoder] = []
 
@@ -182,13 +223,13 @@ def encoded(docs: DataFrame, model: bytes, dropout: float = DROPOUT, seed: int =
             for start, end in text_slices(batch.column("text")):
                 rows = batch.slice(start, end - start)
                 texts = rows.column("text").fill_null("").to_pylist()
-                tokens = encoder[0].encode_all(texts)
+                tokens = encoder[0].encode_all(texts, rows.column("key").to_numpy())
                 same = [encoder[0].decode(ids.tolist()) == text for ids, text in zip(tokens, texts)]
                 at = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(at).astype(np.int64)), pa.array(same),
                                                   pa.ListArray.from_arrays(at, np.concatenate(tokens))], names=["doc_id", "n_tokens", "lossless", "tokens"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64(*by).alias("key")).mapInArrow(
         encode, "doc_id long, n_tokens long, lossless boolean, tokens array<int>")
 
 

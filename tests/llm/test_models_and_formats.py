@@ -47,6 +47,29 @@ def test_parts_merged_side_by_side_equal_those_merged_alone(model):
         assert encoder._pieces_of_many(parts, 1) == [encoder._pieces(part, 1) for part in parts]
 
 
+def test_a_word_gets_new_pieces_at_each_place_and_in_each_copy(spark, model):
+    encoder = piece_encoding.PieceEncoder(model, 0.1, 1)
+    ids = encoder.encode_all([" ".join(["internationalisation"] * 300)] * 2, np.array([1, 2]))
+    assert ids[0].tolist() != ids[1].tolist()
+    assert len(set(encoder.decode([0, *ids[0].tolist()]).split())) == 1
+    starts = [i for i, piece in enumerate(ids[0].tolist()) if encoder.texts[piece].startswith(b" ")]
+    assert len({tuple(ids[0][a:b].tolist()) for a, b in zip(starts, starts[1:])}) > 8
+    docs = spark.createDataFrame([(1, copy, "some words of a document " * 20) for copy in (1, 2, 2)], "doc_id long, copy int, text string")
+    tokens = [tuple(r.tokens) for r in piece_encoding.encoded(docs, model, by=("doc_id", "copy")).collect()]
+    assert len(set(tokens)) == 2
+
+
+def test_remembered_words_get_the_pieces_that_merging_alone_gives(model):
+    text = "remembered words and unremembered ones, naïve \U0001f600 " * 40
+    encoder = piece_encoding.PieceEncoder(model, 0.1, 3)
+    seen = []
+    vary = encoder._vary
+    encoder._vary = lambda parts, pieces, merges, keys: (vary(parts, pieces, merges, keys), seen.append((parts, pieces, keys)))
+    encoder.encode(text)
+    parts, pieces, keys = seen[0]
+    assert pieces == [encoder._pieces(part, int(key)) for part, key in zip(parts, keys)]
+
+
 def test_nearest_vectors_recall(spark):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(800, 16))

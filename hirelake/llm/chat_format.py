@@ -1,8 +1,9 @@
 """Formats conversations into windows of a token budget, with a mask of the text to learn from.
 
-Only DataFrame functions.  Running sums of the turns' tokens deal the turns to windows, so no conversation has to fit into
-one task.  A window opens with the conversation's system turn and the last turns before it, up to a limit; these are
-repeated and never learned from again.  Every assistant turn is a target in one window.
+Only DataFrame functions.  A window starts where the next turn no longer fits; only the turns' sizes are gathered to find
+these places, never their texts.  A window opens with the conversation's system turn, the turn that its first answer
+replies to, and the last turns before it, up to a limit; these are repeated and never learned from again.  Every assistant
+turn is a target in one window.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from hirelake.llm.words import n_words
 OPEN, BREAK, CLOSE = "<|turn|>", "\n", "<|end|>"
 #: Strings that this or other templates read as control: a backslash after the first character makes them plain text.
 CONTROL = r"([<\[])(?=\|[a-z_]+\|>|/?s>|/?INST\]|</?SYS>>)"
-#: Tokens of a window's new turns, and of the turns before them that it repeats.
+#: Tokens of a window, and of the last turns before its new ones that it repeats.
 BUDGET, HISTORY = 512, 128
 
 
@@ -33,31 +34,59 @@ def n_tokens(text: Column) -> Column:
     return F.greatest(n_words(text), F.ceil(F.length(text) / 4)) + 3
 
 
+def _window_starts(turns: DataFrame, budget: int, history: int) -> DataFrame:
+    """conv_id, window, place of its first new turn, and repeated: the places of the turns that it repeats."""
+    so_far = W.partitionBy("conv_id").orderBy("place")
+    sizes = turns.select("conv_id", "place", "role", "tokens", "opens").withColumns({
+        "before": F.sum("tokens").over(so_far) - F.col("tokens"), "system": F.max(F.when(F.col("opens"), F.col("tokens"))).over(so_far)})
+    asked = F.when((F.col("role") != "assistant") & ~F.col("opens"), F.struct("place", "tokens", "before"))
+    sizes = sizes.withColumn("asked", F.when(F.col("role") == "assistant", F.last(asked, ignorenulls=True).over(so_far)))
+    # What a window that starts with this turn has left for others, once its system turn and the turn it answers are in.
+    system = F.coalesce("system", F.lit(0))
+    room = F.greatest(budget - system - F.col("tokens"), F.lit(0))
+    far = F.coalesce(F.col("before") - F.col("asked.before") > F.least(F.lit(history), room), F.lit(False))
+    apart = F.when(far, F.col("asked.tokens")).otherwise(0)
+    sizes = sizes.withColumn("recent", F.least(F.lit(history), F.greatest(room - apart, F.lit(0)))).withColumns({
+        "far": far, "full": system + apart + F.col("recent") + F.col("tokens")})
+    start = F.struct(F.lit(0).cast("long").alias("used"), F.array().cast("array<int>").alias("starts"))
+
+    def step(state: Column, turn: Column) -> Column:
+        fits = (F.size(state["starts"]) > 0) & (state["used"] + turn["tokens"] <= budget)
+        used = F.when(fits, state["used"] + turn["tokens"]).when(F.size(state["starts"]) > 0, turn["full"]).otherwise(turn["tokens"])
+        return F.struct(used.cast("long").alias("used"), F.when(fits, state["starts"]).otherwise(F.concat(state["starts"], F.array(turn["place"]))).alias("starts"))
+
+    lists = sizes.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("place", "tokens", "full"))).alias("sizes"))
+    starts = lists.select("conv_id", F.posexplode(F.aggregate("sizes", start, step, lambda s: s["starts"])).alias("window", "place"))
+    # Every turn has tokens, so a range of so many tokens holds few turns.
+    near = W.partitionBy("conv_id").orderBy("before").rangeBetween(-history, -1)
+    last = F.collect_list(F.when(~F.col("opens"), F.struct("place", "before"))).over(near) if history else F.array().cast("array<struct<place:int,before:bigint>>")
+    sizes = sizes.withColumn("last", last)
+    last = F.transform(F.filter("last", lambda t: F.col("before") - t["before"] <= F.col("recent")), lambda t: t["place"])
+    repeated = F.concat(F.when(F.col("system").isNotNull(), F.array(F.lit(1))).otherwise(F.array().cast("array<int>")),
+                        F.when(F.col("far"), F.array("asked.place")).otherwise(F.array().cast("array<int>")), last)
+    return starts.join(sizes.select("conv_id", "place", repeated.alias("repeated")), ["conv_id", "place"])
+
+
 def formatted_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
     """Windows of (conv_id, turn, role, text) rows: conv_id, window, text, n_repeated and targets.
 
     n_repeated counts the turns at the start that an earlier window has, too.  targets lists start and length (in code
-    points) of the assistant texts to learn from.  New turns go to a window by the tokens before them, so a window exceeds
-    the budget by part of a turn at most; no turn is cut.  Null texts and roles are empty.  Turns without a number come
-    first; equal numbers are ordered by role and text.  Repeated rows are turns of their own.
+    points) of the assistant texts to learn from.  A window with all that it repeats keeps to the budget, unless the system
+    turn, an answer and the turn it replies to exceed it by themselves; no turn is cut.  Null texts and roles are empty.
+    Turns without a number come first; equal numbers are ordered by role and text.  Repeated rows are turns of their own.
     """
     if not 0 <= history <= budget:
         raise ValueError("history must be between 0 and budget")
     turns = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     order = W.partitionBy("conv_id").orderBy("turn", "role", "text")
     turns = turns.withColumns({"place": F.row_number().over(order), "tokens": n_tokens(F.col("text"))})
-    turns = turns.withColumn("before", F.sum("tokens").over(order.rowsBetween(W.unboundedPreceding, 0)) - F.col("tokens"))
-    own = F.floor(F.col("before") / budget)
-    turns = turns.withColumns({"own": own, "opens": (F.col("place") == 1) & (F.col("role") == "system")})
-    last = F.floor((F.col("before") + history) / budget)
-    placed = turns.withColumn("window", F.explode(F.when(F.col("opens"), F.array(own)).otherwise(F.sequence("own", last))))
-    new = F.col("window") == F.col("own")
-    windows = placed.where(new).select("conv_id", "window").distinct()
-    system = turns.where("opens").select("conv_id", "place", "role", "text", F.lit(False).alias("new"))
-    repeated = windows.where("window > 0").join(system, "conv_id").select("conv_id", "window", "place", "role", "text", "new")
-    placed = placed.select("conv_id", "window", "place", "role", "text", new.alias("new"))
-    pieces = placed.join(windows, ["conv_id", "window"], "left_semi") if history else placed
-    pieces = pieces.unionByName(repeated)
+    turns = turns.withColumn("opens", (F.col("place") == 1) & (F.col("role") == "system"))
+    starts = _window_starts(turns, budget, history)
+    first = turns.join(starts.select("conv_id", "place", "window"), ["conv_id", "place"], "left")
+    new = first.withColumn("window", F.max("window").over(W.partitionBy("conv_id").orderBy("place")))
+    again = starts.where("window > 0").select("conv_id", "window", F.explode("repeated").alias("place")).join(turns, ["conv_id", "place"])
+    columns = ["conv_id", "window", "place", "role", "text"]
+    pieces = new.select(*columns, F.lit(True).alias("new")).unionByName(again.select(*columns, F.lit(False).alias("new")))
     head = F.concat(F.lit(OPEN), escaped(F.col("role")), F.lit(BREAK))
     pieces = pieces.select("conv_id", "window", F.struct("place", "new", (F.col("role") == "assistant").alias("answer"), head.alias("head"), escaped(F.col("text")).alias("body")).alias("piece"))
     rows = pieces.groupBy("conv_id", "window").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))

@@ -23,6 +23,26 @@ def test_windows_read_back_to_the_turns(spark):
     assert later and all(w.text.startswith("<|turn|>system") for w in later)
 
 
+def test_every_answer_has_its_question_and_windows_keep_to_the_budget(spark):
+    # Made-up turns of 4 to 36 tokens, each text with a number of its own.
+    random = np.random.default_rng(8)
+    rows = [(c, t, ("system" if c % 2 else "user") if not t else ["assistant", "user"][t % 2 == 0], f"{c}.{t} " + "w " * int(random.integers(0, 33)))
+            for c in range(6) for t in range(40)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    tokens = lambda text: max(len(text.split()), -(-len(text) // 4)) + 3
+    for history in (0, 24):
+        answered = 0
+        for row in chat_format.formatted_windows(turns, budget=120, history=history).collect():
+            parts = [part.split("\n", 1) for part in row.text.replace("<|end|>", "").split("<|turn|>")[1:]]
+            assert sum(tokens(text) for _, text in parts) <= 120
+            for i, (role, text) in enumerate(parts):
+                if role == "assistant" and i >= row.n_repeated:
+                    turn = int(text.split()[0].split(".")[1])
+                    assert turn == 0 or parts[i - 1][1].split()[0] == f"{row.conv_id}.{turn - 1}"
+                    answered += 1
+        assert answered == sum(role == "assistant" for _, _, role, _ in rows)
+
+
 @pytest.fixture(scope="module")
 def model():
     return piece_encoding.model_bytes(os.path.join(os.environ["TOKENIZER_DIR"], piece_encoding.MODEL))

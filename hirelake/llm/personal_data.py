@@ -1,9 +1,9 @@
 """Finds e-mail addresses, network addresses, payment cards and phone numbers in whole texts.
 
 Generators propose spans of four kinds, strict ones and looser ones that overlap.  What a strict format and its check
-accept is always reported.  Boosted trees judge the looser candidates by their format and by the words before them; they
-learn from a bounded sample, where candidates that a strict check confirms are the examples, and a candidate counts only
-above the score at which nearly all held-out ones are confirmed.
+accept is always reported.  Boosted trees judge the looser candidates by their format, by the words before them and by the
+check of their kind on their usual spelling.  They learn from a bounded sample, where such evidence tells the examples from
+the rest.  A candidate counts only above the score from which nearly all held-out loose ones of its kind have the evidence.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ STRICT = [re.compile(p) for p in (
 LOOSE = [re.compile(p) for p in (
     r"[A-Za-z0-9._%+-]+ ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]+(?:(?:\.| ?[\[(](?:dot|DOT)[\])] ?)[A-Za-z0-9-]+)+",
     r"[0-9]{1,3}(?: ?\. ?[0-9]{1,3}){3}(?::[0-9]+)?", r"[0-9]{4}(?:[./_][0-9]{4}){2,3}[0-9]{0,3}", r"\(?[0-9]{2,5}\)?(?:[ /.-][0-9]{2,5}){2,4}")]
-CONTEXT = [re.compile(p, re.I) for p in (r"mail|contact|write", r"host|server|addr|\bip\b", r"card|visa|pay", r"phone|tel|call|mobile|fax")]
+CONTEXT = [re.compile(p, re.I) for p in (r"mail|contact|write", r"host|server|addr|\bip\b", r"card|visa|pay", r"phone|\btel|\bcall\b|\bmobile|\bcell\b|\bfax")]
+AT, DOT = (re.compile(rf" ?[\[(]{word}[\])] ?", re.I) for word in ("at", "dot"))
+DATE = re.compile(r"\(?(?:(?:19|20)[0-9]{2}[ /.-][0-9]{2}[ /.-][0-9]{2}|[0-9]{2}[ /.-][0-9]{2}[ /.-](?:19|20)[0-9]{2})(?![0-9])")
 SAMPLE_DOCUMENTS = 20_000
 #: Share of held-out candidates above the threshold that a strict check must confirm.
 PRECISION = 0.98
@@ -60,14 +62,36 @@ def loose_spans(text: str) -> list[tuple[int, int, int]]:
     return [(k, m.start(), m.end()) for k in kinds for m in LOOSE[k].finditer(text)]
 
 
+def holds(kind: int, span: str) -> bool:
+    """Whether a candidate of any form passes the check of its kind once it is spelled as usual."""
+    if kind == 0:
+        span = DOT.sub(".", AT.sub("@", span))
+        return bool(STRICT[0].fullmatch(span)) and span.rsplit(".", 1)[1].isalpha()
+    if kind == 1:
+        span = span.replace(" ", "").split(":")[0]
+    return confirmed(kind, span) and not (kind == 3 and DATE.match(span))
+
+
+def evident(text: str, kind: int, start: int, end: int) -> bool:
+    """Whether a candidate holds; a phone number without a plus also needs a word for phones before it."""
+    return holds(kind, text[start:end]) and (kind != 3 or text[start] == "+" or bool(CONTEXT[3].search(text[max(0, start - 40):start])))
+
+
+def failed_spans(text: str) -> list[tuple[int, int, int]]:
+    """Matches of the strict formats that fail their check; of the numbers, only those as long as a card's."""
+    return [(k, m.start(), m.end()) for k in (1, 2, 3) for m in STRICT[k].finditer(text)
+            if not confirmed(k, m[0]) and (k != 2 or 13 <= sum(c.isdigit() for c in m[0]) <= 19)]
+
+
 def features(text: str, kind: int, start: int, end: int) -> list[int]:
-    """Format and context of a candidate; the strict checks themselves are no features."""
+    """Format and context of a candidate, and whether it holds."""
     span, before = text[start:end], text[max(0, start - 40):start]
     groups = re.findall("[0-9]+", span)
     around = [text[start - 1:start].isalnum(), text[end:end + 1].isalnum()]
     return [kind, len(span), sum(map(len, groups)), len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0),
             span.count("."), span.count(" "), span.count("-"), sum(c.isalpha() for c in span), *map(int, around),
-            *(int(bool(words.search(before))) for words in CONTEXT), int(groups[0][0] == "0") if groups else 0]
+            *(int(bool(words.search(before))) for words in CONTEXT), int(groups[0][0] == "0") if groups else 0,
+            int(span[0] == "+"), int(holds(kind, span))]
 
 
 class BoostedTrees(NamedTuple):
@@ -75,6 +99,8 @@ class BoostedTrees(NamedTuple):
 
     trees: list[list[tuple[int, float, float]]]
     threshold: float
+    #: The threshold for loose candidates of each kind.
+    of_kind: tuple[float, ...] = ()
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         total = np.zeros(len(rows))
@@ -128,6 +154,19 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray) -> BoostedTrees:
     return model._replace(threshold=float(scores[order][np.flatnonzero(precise).max()]) if precise.any() else 1.1)
 
 
+def loose_threshold(scores: np.ndarray, truth: np.ndarray) -> float:
+    """Halfway between the scores that keep the precision and the next lower one; 0.5 or more if no example was held out."""
+    if not truth.any():
+        return max(0.5, float(np.nextafter(scores.max(initial=0), 2)))
+    order = np.argsort(-scores)
+    scores, truth = scores[order], truth[order]
+    precise = (np.cumsum(truth) / np.arange(1, len(truth) + 1) >= PRECISION) & (np.diff(scores, append=-1) != 0)
+    if not precise.any():
+        return 1.1
+    last = int(np.flatnonzero(precise).max())
+    return float(scores[last] + (scores[last + 1] if last + 1 < len(scores) else 0)) / 2
+
+
 def learn(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> BoostedTrees:
     """Trees from the candidates of a sample of documents; only the candidates' features reach the driver."""
     def examples(batches):
@@ -135,19 +174,29 @@ def learn(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> BoostedTrees:
             found = []
             for text in batch.column("text").fill_null("").to_pylist():
                 strict = strict_spans(text)
-                found += [[*features(text, *s), 1] for s in strict]
-                found += [[*features(text, *s), 0] for s in loose_spans(text) if not any(a < s[2] and s[1] < b for _, a, b in strict)]
+                found += [[*features(text, *s), 0, 1] for s in strict]
+                found += [[*features(text, *s), 0, 0] for s in failed_spans(text)]
+                found += [[*features(text, *s), 1, int(evident(text, *s))] for s in loose_spans(text) if not any(a < s[2] and s[1] < b for _, a, b in strict)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], names=["row"])
 
     sample = bounded_sample(docs.select("doc_id", F.col("text").cast("string").alias("text")), "doc_id", documents)
     rows = [r.row for r in sample.select("text").mapInArrow(examples, "row array<int>").limit(4 * documents).collect()]
-    data = np.array(sorted(rows), float).reshape(len(rows), -1)
+    if not rows:
+        return BoostedTrees([], 1.1)
+    data = np.array(sorted(rows), float)
     data = data[np.random.default_rng(3).permutation(len(data))]
-    return fit_trees(data[:, :-1], data[:, -1]) if len(data) else BoostedTrees([], 1.1)
+    x, loose, y = data[:, :-2], data[:, -2] == 1, data[:, -1]
+    model = fit_trees(x, y)
+    held = loose & (np.arange(len(x)) % 5 == 4)
+    scores = model.score(x)
+    return model._replace(of_kind=tuple(loose_threshold(scores[own], y[own]) for own in (held & (x[:, 0] == k) for k in range(len(KINDS)))))
 
 
 def personal_spans(text: Column, model: BoostedTrees) -> Column:
-    """Personal data in a text as array<struct<kind, start, end, strict>>, by kind, then start; null texts have none."""
+    """Personal data in a text as array<struct<kind, start, end, strict>>, by kind, then start; null texts have none.
+
+    Where a model found nothing to learn from, the evidence decides on loose candidates.
+    """
     kind = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("strict", pa.bool_())])
 
     @F.arrow_udf("array<struct<kind:string,start:int,end:int,strict:boolean>>")
@@ -156,8 +205,10 @@ def personal_spans(text: Column, model: BoostedTrees) -> Column:
         for value in texts.fill_null("").to_pylist():
             found = [(*s, True) for s in strict_spans(value)]
             more = [s for s in loose_spans(value) if not any(a < s[2] and s[1] < b for _, a, b, _ in found)]
-            if more and model.trees:
-                good = model.score(np.array([features(value, *s) for s in more], float)) >= model.threshold
+            if more:
+                good = [evident(value, *s) for s in more]
+                if model.trees:
+                    good = model.score(np.array([features(value, *s) for s in more], float)) >= np.array([model.of_kind[k] for k, _, _ in more])
                 found += [(*s, False) for s, g in zip(more, good) if g]
             out.append([{"kind": KINDS[k], "start": a, "end": b, "strict": strict} for k, a, b, strict in sorted(found)])
         return pa.array(out, pa.list_(kind))

@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hirelake.llm import chat_format, personal_data, piece_encoding, toxicity, vector_search
 
@@ -114,6 +115,26 @@ def test_personal_data(spark):
     assert found == {1: [("email", "ann@mail.example.com"), ("ip", "10.0.0.1"), ("card", "4111 1111 1111 1111"), ("phone", "+44 (20) 7946-0958")], 2: [], 3: [], 4: []}
 
 
+def test_loose_forms_of_personal_data(spark):
+    # Made up: reserved example domains, test card numbers and invented phone numbers, among dates and numbers that fail.
+    random = np.random.default_rng(5)
+    digits = lambda n: "".join(map(str, random.integers(0, 10, n)))
+    def card():
+        first = digits(15)
+        return next(first + d for d in "0123456789" if personal_data.luhn(first + d))
+    dotted = lambda number: ".".join(number[i:i + 4] for i in range(0, 16, 4))
+    forms = [lambda: f"write to u{digits(3)} [at] example [dot] com", lambda: f"paid by {dotted(card())}", lambda: f"phone (020) 7{digits(3)} {digits(4)}",
+             lambda: f"on 2024-01-{10 + random.integers(0, 20)} 10 we met", lambda: f"part {dotted(card()[:15] + 'x')[:-1]}{random.integers(0, 10)}",
+             lambda: f"mail u{digits(2)}@example.com", lambda: f"host 10.0.0.{random.integers(0, 400)}", lambda: f"rows 1{digits(3)} 2{digits(3)} 3{digits(3)}"]
+    docs = spark.createDataFrame([(i, forms[i % 8]()) for i in range(800)], "doc_id long, text string")
+    model = personal_data.learn(docs)
+    assert model.trees
+    text = "ann [at] example [dot] com, 4111.1111.1111.1111, phone (020) 7946 0958; not 4111.1111.1111.1112, 2024-01-15 10"
+    found = spark.createDataFrame([(text,)], "text string").select(personal_data.personal_spans(F.col("text"), model).alias("found")).first().found
+    assert [(s.kind, text[s.start:s.end], s.strict) for s in found] == [
+        ("email", "ann [at] example [dot] com", False), ("card", "4111.1111.1111.1111", False), ("phone", "(020) 7946 0958", False)]
+
+
 def test_boosted_trees_learn_a_rule():
     rows = np.random.default_rng(1).integers(0, 10, (2000, 4)).astype(float)
     labels = ((rows[:, 1] > 4) & (rows[:, 2] < 6)).astype(float)

@@ -24,8 +24,13 @@ def is_json_object(text) -> Column:
 
 def is_one_json_object(text) -> Column:
     """As ``is_json_object``, but false when anything but white space follows the object."""
+    return is_json_object(text) & is_one_json_value(text)
+
+
+def is_one_json_value(text) -> Column:
+    """True when the text holds one JSON value and nothing but white space around it."""
     alone = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), "array<string>")
-    return is_json_object(text) & F.coalesce(F.size(alone) == 1, F.lit(False))
+    return F.coalesce(F.size(alone) == 1, F.lit(False))
 
 
 def json_field_text(text, field: str) -> Column:

@@ -70,6 +70,13 @@ def upsert(target: DataFrame, updates: DataFrame, updated_at) -> DataFrame:
     return kept.unionByName(fresh)
 
 
+def insert_missing(target: DataFrame, candidates: DataFrame, updated_at) -> DataFrame:
+    """``target`` with those ``candidates`` (one row per id, value columns) whose id it lacks; no row of it changes."""
+    stamp = F.lit(updated_at).cast("timestamp")
+    new = candidates.join(target.select("id"), "id", "left_anti").select("id", *GOLD_VALUE_COLUMNS, stamp.alias("updated_at"))
+    return target.select(*GOLD_COLUMNS).unionByName(new)
+
+
 def batch_clock(t0: dt.datetime, batch_col: str = "batch_id") -> Column:
     """Clock of a numbered batch: ``t0`` plus one second per batch."""
     return F.timestamp_seconds(F.lit(t0).cast("timestamp").cast("double") + F.col(batch_col)).cast("timestamp")

@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.functions.skills import required_skills, skill_names
 from hirelake.functions.timestamps import iso8601_to_utc
 from hirelake.operators import gold as gold_ops
-from hirelake.operators import reports
+from hirelake.operators import history, reports
 from hirelake.operators.dedup import latest_per_key
 from hirelake.operators.parse import (
     dead_letter_cause,
@@ -20,6 +21,7 @@ from hirelake.operators.parse import (
 from hirelake.operators.sequence import with_global_sequence
 from hirelake.schemas import ARRIVAL_ORDER, GOLD_COLUMNS, MESSAGE_ID, SILVER_COLUMNS
 from hirelake.session import new_work_folder, read_table
+from hirelake.sinks.snapshots import Snapshots
 
 DEFAULT_K = 10
 DEFAULT_BATCH_SIZE = 1000
@@ -285,6 +287,17 @@ def gold_incremental_fold(spark: SparkSession, root: str, t0: dt.datetime | None
     return gold_ops.upsert(serving_jobs(spark, root), stamped, F.col("_clock"))
 
 
+def gold_history(spark: SparkSession, root: str) -> DataFrame:
+    """One row per period in which a posting's serving values stayed the same."""
+    return history.posting_versions(_messages(spark, root, dedup=False).where("valid"))
+
+
+def gold_topic_audit(spark: SparkSession, root: str, table: DataFrame | None = None) -> DataFrame:
+    """Which postings the serving table (default: ``serving_jobs``) lacks or holds out of date, by the posting topic."""
+    held = serving_jobs(spark, root) if table is None else table
+    return history.audit_against_updates(held, _messages(spark, root, dedup=False).where("valid"))
+
+
 def gold_database_upsert(spark: SparkSession, root: str, jdbc_url: str, properties: dict[str, str],
                          table: str = "jobs_gold", stage: str | None = None, now: dt.datetime | None = None,
                          dialect: str = "merge", create: bool = False) -> DataFrame:
@@ -330,6 +343,24 @@ def skill_serving_table(spark: SparkSession, root: str, output_path: str | None
     return spark.read.parquet(path)
 
 
+def postings_with_skills(spark: SparkSession, root: str, output_path: str | None = None,
+                         text_col: str = "description") -> DataFrame:
+    """Each posting's latest delivery with the skills declared on the skill topic and those its text requires.
+
+    The table at ``output_path`` is replaced in one step: readers see the rows
+    of the last run that ended well.  The text is searched before the latest
+    delivery is chosen, so that no text is shuffled.
+    """
+    from hirelake.plans.skill_events import skill_event_latest
+    valid = _messages(spark, root, dedup=False).where("valid")
+    found = valid.select("id", F.col("title").alias("job_title"), "company_name", required_skills(text_col).alias("text_skills"), *ARRIVAL_ORDER)
+    latest = latest_per_key(found, ["id"], ARRIVAL_ORDER, ["job_title", "company_name", "text_skills"])
+    declared = skill_event_latest(spark, root).select(F.col("job_id").alias("id"), F.array_sort(skill_names("skills")).alias("declared_skills"))
+    table = Snapshots(spark, output_path or new_work_folder(spark, "postings-with-skills"))
+    table.replace(latest.join(declared, "id", "left").select("id", "job_title", "company_name", "declared_skills", "text_skills"))
+    return table.read()
+
+
 # --- approximate reports and the classifier -----------------------------------------
 
 def approx_daily_distinct_postings(spark: SparkSession, root: str) -> DataFrame:

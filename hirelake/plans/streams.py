@@ -26,6 +26,8 @@ from hirelake.streaming.medallion import DRAIN, LakeLayout
 # every task slot reads a segment.
 DEFAULT_BATCH_CAP = 1000
 RESTART_BATCH_CAP = 1000
+# Micro-batches that a lake's Gold collects before they are folded into its snapshot.
+FOLD_AT = 100
 
 
 def _landed(spark: SparkSession, root: str, table: str, work: str, cap: int | None = None) -> TopicSource:
@@ -143,6 +145,29 @@ def stream_gold_upsert(spark: SparkSession, root: str) -> DataFrame:
     return gold.read()
 
 
+def gold_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """The serving table read from its last snapshot alone, after the stream has upserted the topic.
+
+    The older half of the topic comes first and is folded into a snapshot; the
+    rest goes on top of it and is folded in turn.
+    """
+    work = new_work_folder(spark, "gold-compaction")
+    source, gold = TopicSource(log_path=f"{work}/topic"), _gold(spark, root, work)
+    for run, half in enumerate(_halves(read_table(spark, root, "posting_log"))):
+        land_topic(half, source.log_path, ordered=False, append=run > 0)
+        medallion.await_all({"gold": medallion.start_layer(spark, source, LakeLayout(root=f"{work}/lake"), "gold", gold)})
+        gold.fold_changes()
+    return gold.read(snapshot_only=True)
+
+
+def _halves(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The older and the newer messages of each topic partition."""
+    # One row per topic partition.
+    middle = log.groupBy("topic", "partition").agg(((F.min("offset") + F.max("offset")) / 2).alias("middle"))
+    placed = log.join(F.broadcast(middle), ["topic", "partition"])
+    return placed.where("offset <= middle").drop("middle"), placed.where("offset > middle").drop("middle")
+
+
 def stream_postings_to_lake(spark: SparkSession, root: str, cap: int = DEFAULT_BATCH_CAP) -> DataFrame:
     """All four layers from one topic, each its own query; rows each layer received."""
     source, layout, gold = _run_layers(spark, root, medallion.LAYERS, cap)
@@ -156,9 +181,10 @@ def update_lake(spark: SparkSession, source: TopicSource, layout: LakeLayout, st
     Run it again on the same layout to take what has arrived since: each layer
     goes on from its own checkpoint.  ``start`` is the serving table that Gold
     begins with on the first run.  With another ``trigger`` than the default,
-    which ends once the topic is drained, the job keeps running.
+    which ends once the topic is drained, the job keeps running.  Gold is
+    compacted between two batches whenever FOLD_AT of them are waiting.
     """
-    gold = GoldStore(spark, layout.path("gold"))
+    gold = GoldStore(spark, layout.path("gold"), fold_at=FOLD_AT)
     if not gold.exists():
         gold.initialise(start)
     queries = medallion.start_medallion(spark, source, layout, gold, trigger)
@@ -170,19 +196,16 @@ def lake_job_runs(spark: SparkSession, root: str) -> DataFrame:
     """What three runs of ``update_lake`` on one lake add to each layer: over the older half of
     the topic, over the whole topic, and over the same topic again."""
     work = new_work_folder(spark, "lake-runs")
-    log = read_table(spark, root, "posting_log")
-    # One row per topic partition.
-    middle = log.groupBy("topic", "partition").agg(((F.min("offset") + F.max("offset")) / 2).alias("middle"))
-    halves = log.join(F.broadcast(middle), ["topic", "partition"])
+    older, newer = _halves(read_table(spark, root, "posting_log"))
     source = TopicSource(log_path=f"{work}/topic")
     letters = f"{work}/dead-letters"
     layout = LakeLayout(root=f"{work}/lake", dead_letter_topic={"log_path": letters})
     start = read_table(spark, root, "serving_jobs").select(*GOLD_COLUMNS)
     gold = GoldStore(spark, layout.path("gold"))
     rows, held, last_batch = [], {"dead_letter": 0, "silver": 0}, -1
-    for run, arrived in enumerate(("offset <= middle", "offset > middle", None), 1):
-        if arrived:
-            land_topic(halves.where(arrived), source.log_path, ordered=False, append=run > 1)
+    for run, arrived in enumerate((older, newer, None), 1):
+        if arrived is not None:
+            land_topic(arrived, source.log_path, ordered=False, append=run > 1)
         queries = update_lake(spark, source, layout, start)
         messages = sum(p["numInputRows"] for p in queries["bronze"].recentProgress)
         now = {"dead_letter": spark.read.schema(log_schema()).parquet(letters).count(), "silver": medallion.read_silver(spark, layout).count()}

@@ -94,3 +94,12 @@ LEGACY_RECORD_SCHEMA = StructType([
     StructField("contract_type", StringType()),
     StructField("salary_min", DoubleType()),
 ])
+
+# The fields of such a record that a posting has, too.
+LEGACY_POSTING_SCHEMA = StructType([
+    *(StructField(name, StringType()) for name in ("id", "title", "created", "description", "redirect_url")),
+    StructField("salary_min", DoubleType()),
+    StructField("salary_max", DoubleType()),
+    StructField("company", StructType([StructField("display_name", StringType())])),
+    StructField("location", StructType([StructField("display_name", StringType())])),
+])

@@ -22,6 +22,16 @@ def is_json_object(text) -> Column:
     return F.coalesce(F.json_object_keys(_col(text)).isNotNull(), F.lit(False))
 
 
+def parses_as_object(text, options: dict[str, str] | None = None) -> Column:
+    """True when ``from_json`` reads the text as a record: one JSON object without syntax errors.
+
+    ``is_json_object`` looks at the keys alone and misses errors inside values,
+    such as a raw tab in a string.
+    """
+    broken = F.from_json(_col(text), "_broken string", {**(options or {}), "columnNameOfCorruptRecord": "_broken"})["_broken"]
+    return is_json_object(text) & broken.isNull()
+
+
 def is_one_json_object(text) -> Column:
     """As ``is_json_object``, but false when anything but white space follows the object."""
     return is_json_object(text) & is_one_json_value(text)

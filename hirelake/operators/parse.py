@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.json_text import decode_utf8, is_json_object
+from hirelake.functions.json_text import decode_utf8, is_json_object, parses_as_object
 from hirelake.schemas import (
     DEAD_LETTER_ERROR,
     MESSAGE_ID,
@@ -94,8 +94,8 @@ def dead_letters(parsed: DataFrame) -> DataFrame:
 
 
 def dead_letter_cause(raw_col: str = "raw"):
-    """'not_object' for a payload that is not one JSON object, else 'missing_id'."""
-    return F.when(is_json_object(F.col(raw_col)), F.lit("missing_id")).otherwise(F.lit("not_object"))
+    """'not_object' for a payload that does not parse as one JSON object, else 'missing_id'."""
+    return F.when(parses_as_object(F.col(raw_col), NUMBERS), F.lit("missing_id")).otherwise(F.lit("not_object"))
 
 
 def parse_skill_events(log: DataFrame) -> DataFrame:

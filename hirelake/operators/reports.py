@@ -91,11 +91,11 @@ def posting_delivery_stats(valid_messages: DataFrame) -> DataFrame:
 
 def quality_checks(parsed: DataFrame) -> DataFrame:
     """Data-quality fault counts of the posting feed, in one aggregation pass."""
-    from hirelake.functions.json_text import is_json_object
+    from hirelake.operators.parse import dead_letter_cause
 
     valid = F.col("valid")
     return parsed.agg(
-        F.count_if(~valid & is_json_object("raw")).alias("missing_id"),
+        F.count_if(~valid & (dead_letter_cause() == "missing_id")).alias("missing_id"),
         (F.count_if(valid) - F.count_distinct(F.when(valid, F.col("id")))).alias("duplicate_id_rows"),
         F.count_if(valid & F.col("company_name").isNull()).alias("missing_company"),
         F.count_if(valid & F.col("published").isNotNull() & iso8601_to_utc("published").isNull()).alias("invalid_date"),

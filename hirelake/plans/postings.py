@@ -309,7 +309,7 @@ def gold_database_upsert(spark: SparkSession, root: str, jdbc_url: str, properti
     """
     from hirelake.sinks import jdbc
     if create:
-        jdbc.create_serving_table(spark, jdbc_url, table, properties, serving_jobs(spark, root))
+        jdbc.create_serving_table(spark, jdbc_url, table, properties, serving_jobs(spark, root), dialect)
     jdbc.upsert_batch(gold_updates(spark, root), jdbc_url, table, stage or f"{table}_stage",
                       properties, now or _now(), dialect)
     return spark.read.jdbc(jdbc_url, table, properties=properties).select(*GOLD_COLUMNS)

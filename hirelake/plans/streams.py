@@ -206,6 +206,7 @@ def lake_job_runs(spark: SparkSession, root: str) -> DataFrame:
     for run, arrived in enumerate((older, newer, None), 1):
         if arrived is not None:
             land_topic(arrived, source.log_path, ordered=False, append=run > 1)
+        # A run without a cap takes one batch, far fewer than the progress reports that a query keeps.
         queries = update_lake(spark, source, layout, start)
         messages = sum(p["numInputRows"] for p in queries["bronze"].recentProgress)
         now = {"dead_letter": spark.read.schema(log_schema()).parquet(letters).count(), "silver": medallion.read_silver(spark, layout).count()}

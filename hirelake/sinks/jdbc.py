@@ -15,6 +15,7 @@ Two statement forms are offered: standard ``MERGE`` and PostgreSQL's
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,13 +30,26 @@ SERVING_TABLE_DDL = """CREATE TABLE {table} (
     job_description CLOB,
     application_url VARCHAR(4000),
     company_name VARCHAR(4000),
-    salary_min NUMERIC(18, 2),
-    salary_max NUMERIC(18, 2),
+    salary_min DOUBLE PRECISION,
+    salary_max DOUBLE PRECISION,
     salary_currency VARCHAR(64),
     updated_at TIMESTAMP NOT NULL
 )"""
 
 
+#: What PostgreSQL has instead: texts of any length, exact numbers of any scale, instants.
+POSTGRES_TYPES = {r"VARCHAR\(\d+\)|CLOB": "TEXT", "DOUBLE PRECISION": "NUMERIC", "TIMESTAMP": "TIMESTAMP WITH TIME ZONE"}
+
+
+def serving_table_ddl(table: str, dialect: str = "merge") -> str:
+    """The statement that creates the serving table with its key and constraints."""
+    ddl = SERVING_TABLE_DDL.format(table=table)
+    if dialect == "postgres":
+        for standard, own in POSTGRES_TYPES.items():
+            ddl = re.sub(standard, own, ddl)
+    return ddl
+
+
 def merge_statement(table: str, stage: str, dialect: str = "merge") -> str:
     """The one statement that folds the stage into the serving table.
 
@@ -61,6 +75,12 @@ def merge_statement(table: str, stage: str, dialect: str = "merge") -> str:
     )
 
 
+def epoch_millis(time: dt.datetime) -> int:
+    """The instant of a time, which is UTC unless it names another zone; the machine's own zone plays no part."""
+    aware = time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)
+    return round(aware.timestamp() * 1000)
+
+
 def _execute(spark: SparkSession, url: str, properties: dict[str, str], sql: str, params=()) -> int:
     """Run one statement on the driver through the JDBC driver; returns the update count."""
     return _execute_all(spark, url, properties, [(sql, params)])[0]
@@ -83,7 +103,7 @@ def _execute_all(spark: SparkSession, url: str, properties: dict[str, str], stat
             stmt = conn.prepareStatement(sql)
             for i, p in enumerate(params, start=1):
                 if isinstance(p, dt.datetime):
-                    stmt.setTimestamp(i, jvm.java.sql.Timestamp.valueOf(p.strftime("%Y-%m-%d %H:%M:%S.%f")))
+                    stmt.setTimestamp(i, jvm.java.sql.Timestamp(epoch_millis(p)))
                 else:
                     stmt.setObject(i, p)
             counts.append(stmt.executeUpdate())
@@ -97,9 +117,9 @@ def _execute_all(spark: SparkSession, url: str, properties: dict[str, str], stat
 
 
 def create_serving_table(spark: SparkSession, url: str, table: str, properties: dict[str, str],
-                         start: DataFrame | None = None) -> None:
+                         start: DataFrame | None = None, dialect: str = "merge") -> None:
     """Create the serving table with its keys and constraints, optionally filled from ``start``."""
-    _execute(spark, url, properties, SERVING_TABLE_DDL.format(table=table))
+    _execute(spark, url, properties, serving_table_ddl(table, dialect))
     if start is not None:
         start.select(*GOLD_COLUMNS).write.jdbc(url, table, mode="append", properties=properties)
 

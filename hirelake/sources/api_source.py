@@ -1,9 +1,10 @@
-"""The job API as a Spark data source: one task per (country, title) request, fetching on executors.
+"""The job API read by Spark: one task per (country, title) request, fetching on executors.
 
-Each input partition is one request of the poll plan.  Its task walks the
-API's cursor paging serially (a cursor chain cannot be split), up to the
-page cap, and yields one row per page fetched: the request, ``page_no``,
-the ``cursor`` sent (null on page 1), the HTTP ``status`` and the ``body``.
+``fetch_pages`` takes the requests of many runs as a DataFrame, which stays on
+the cluster; the ``job_api`` format plans the requests of a single run from its
+options.  A task walks the API's cursor paging serially (a cursor chain cannot
+be split), up to the page cap, and yields one row per page fetched: the request,
+``page_no``, the ``cursor`` sent (null on page 1), the HTTP ``status`` and the ``body``.
 Unnesting the pages into postings is then ordinary Spark work.  Parallelism
 comes from the number of requests, and the API's rate limit is shared by all
 tasks, so the number of requests per scan should be kept in line with it.
@@ -16,14 +17,8 @@ request times out after 30 seconds.
 
 Options of the ``job_api`` format:
 
-* ``requests``: JSON list of objects with ``country``, ``title``, ``page_limit``,
-  ``max_pages`` and an optional ``run_id`` - or, for a single run,
-  ``countries`` (the raw comma list), ``title``, ``limit``, ``max_pages``;
-* ``transport``: ``http`` (default; needs ``base_url`` and ``token``) or
-  ``recorded``, which answers each request from responses landed earlier in a
-  Parquet table (``pages_path``) with the columns of ``api_pages``;
-* ``requests_per_task``: requests walked one after another by one task
-  (default 1, one task per request);
+* ``countries`` (the raw comma list), ``title``, ``limit``, ``max_pages``;
+* ``base_url`` and ``token`` of the API, and ``timeout``;
 * ``on_error``: ``fail`` (default; a page that is not 200, not one JSON object
   or whose ``data`` is not a list fails the scan) or ``record`` (the page is
   emitted and paging of that request stops).
@@ -38,6 +33,8 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -64,6 +61,8 @@ PAGE_SCHEMA = StructType([
     StructField("status", IntegerType()),
     StructField("body", StringType()),
 ])
+_PAGE_ARROW = pa.schema([("run_id", pa.int64()), ("country", pa.string()), ("title", pa.string()), ("page_no", pa.int32()),
+                         ("cursor", pa.string()), ("status", pa.int32()), ("body", pa.string())])
 
 
 class PageShapeError(ValueError):
@@ -95,43 +94,6 @@ class HttpTransport:
             raise ConnectionError(str(err.reason)) from err
 
 
-class RecordedTransport:
-    """Answers requests from responses landed earlier (page 1: null cursor).
-
-    Loads the landed pages of a task's requests with a pushed-down Parquet
-    filter on (run, country), so a task reads only its own requests' pages.
-    A page landed twice is answered by its first landing (smallest
-    ``page_id``); a request never landed gets status 404.
-    """
-
-    def __init__(self, pages_path: str, requests: list[dict]):
-        import pyarrow.dataset as ds
-
-        dataset = ds.dataset(pages_path, format="parquet")
-        cond = ds.field("country").isin(sorted({r["country"] for r in requests}))
-        runs = {r.get("run_id") for r in requests}
-        if None not in runs:
-            cond = cond & ds.field("run_id").isin(sorted(runs))
-        table = dataset.to_table(columns=["page_id", "run_id", "country", "cursor", "status", "body"], filter=cond)
-        self.pages: dict = {}
-        for row in sorted(table.to_pylist(), key=lambda r: r["page_id"]):
-            self.pages.setdefault((row["run_id"], row["country"], row["cursor"]), row)
-
-    def for_request(self, request: dict) -> "_RecordedRequest":
-        return _RecordedRequest(self, request.get("run_id"), request["country"])
-
-
-class _RecordedRequest:
-    def __init__(self, recorded: RecordedTransport, run_id, country: str):
-        self.recorded, self.run_id, self.country = recorded, run_id, country
-
-    def get(self, params: dict) -> tuple[int, dict, str]:
-        row = self.recorded.pages.get((self.run_id, self.country, params.get("next_page")))
-        if row is None:
-            return 404, {}, "not landed"
-        return row["status"], {}, row["body"]
-
-
 # -- retries and paging -------------------------------------------------------------
 
 def retry_after_seconds(headers: dict) -> float | None:
@@ -209,21 +171,49 @@ def walk_pages(transport, country: str, title: str, limit: int, max_pages: int,
 def plan_requests(countries: str | None, title: str | None, limit=None, max_pages=None) -> list[dict]:
     """Requests of one run: the country list split on commas, trimmed, lower-cased, blanks dropped."""
     raw = DEFAULT_COUNTRIES if countries is None else countries
-    names = [c.strip().lower() for c in raw.split(",")]
+    names = [c.strip(" \t\n\r\f\v").lower() for c in raw.split(",")]
     return [{"country": c, "title": title if title is not None else DEFAULT_TITLE,
              "page_limit": int(limit) if limit is not None else DEFAULT_PAGE_LIMIT,
              "max_pages": int(max_pages) if max_pages is not None else DEFAULT_MAX_PAGES}
             for c in names if c]
 
 
+def request_pages(transport, request: dict, on_error: str) -> Iterator[tuple]:
+    """The pages of one request as rows of PAGE_SCHEMA."""
+    for page in walk_pages(transport, request["country"], request["title"], request["page_limit"], request["max_pages"], on_error):
+        yield (request.get("run_id"), request["country"], request["title"], *page)
+
+
+def fetch_pages(requests: DataFrame, transport, tasks: int | None = None, on_error: str = "record") -> DataFrame:
+    """Fetch the pages of every request (run_id, country, title, page_limit, max_pages) on the executors.
+
+    ``transport`` has ``get(params)``, as ``HttpTransport`` has, and goes to the
+    tasks.  A request that stands in the plan twice is made once.  ``tasks``
+    bounds how many requests run side by side in the end; by default each has
+    a task of its own.  Fetching has effects, so write the result before using
+    it more than once.
+    """
+    _ship_by_value()
+    names = ["run_id", "country", "title", "page_limit", "max_pages"]
+    once = requests.select(*names).dropDuplicates(["run_id", "country", "title"])
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for request in batch.to_pylist():
+                pages = [dict(zip(PAGE_SCHEMA.names, row)) for row in request_pages(transport, request, on_error)]
+                yield pa.RecordBatch.from_pylist(pages, schema=_PAGE_ARROW)
+
+    return once.repartition(tasks or max(1, once.count())).mapInArrow(walk, PAGE_SCHEMA)
+
+
 # -- the data source ----------------------------------------------------------------
 
-class ApiRequests(InputPartition):
-    """The requests one task walks, one after another."""
+class ApiRequest(InputPartition):
+    """The request that one task walks."""
 
-    def __init__(self, requests: list[dict]):
-        super().__init__(requests)
-        self.requests = requests
+    def __init__(self, request: dict):
+        super().__init__(request)
+        self.request = request
 
 
 class JobApiReader(DataSourceReader):
@@ -231,30 +221,12 @@ class JobApiReader(DataSourceReader):
         self.options = dict(options)
 
     def partitions(self):
-        if "requests" in self.options:
-            requests = json.loads(self.options["requests"])
-        else:
-            requests = plan_requests(self.options.get("countries"), self.options.get("title"),
-                                     self.options.get("limit"), self.options.get("max_pages"))
-        per_task = max(1, int(self.options.get("requests_per_task", 1)))
-        return [ApiRequests(requests[i:i + per_task]) for i in range(0, len(requests), per_task)]
+        return [ApiRequest(r) for r in plan_requests(self.options.get("countries"), self.options.get("title"),
+                                                     self.options.get("limit"), self.options.get("max_pages"))]
 
     def read(self, partition):
-        on_error = self.options.get("on_error", "fail")
-        retries = TOTAL_RETRIES
-        if self.options.get("transport", "http") == "recorded":
-            # A landed response is final: the poller retried before landing it.
-            retries = 0
-            recorded = RecordedTransport(self.options["pages_path"], partition.requests)
-            transports = [recorded.for_request(r) for r in partition.requests]
-        else:
-            http = HttpTransport(self.options["base_url"], self.options.get("token", ""),
-                                 float(self.options.get("timeout", TIMEOUT_SECONDS)))
-            transports = [http] * len(partition.requests)
-        for r, transport in zip(partition.requests, transports):
-            for page_no, cursor, status, body in walk_pages(transport, r["country"], r["title"], r["page_limit"],
-                                                            r["max_pages"], on_error, retries=retries):
-                yield (r.get("run_id"), r["country"], r["title"], page_no, cursor, status, body)
+        http = HttpTransport(self.options["base_url"], self.options.get("token", ""), float(self.options.get("timeout", TIMEOUT_SECONDS)))
+        yield from request_pages(http, partition.request, self.options.get("on_error", "fail"))
 
 
 class JobApiDataSource(DataSource):
@@ -271,15 +243,16 @@ class JobApiDataSource(DataSource):
         return JobApiReader(self.options)
 
 
-def register(spark) -> None:
-    """Register the ``job_api`` format.
-
-    The source's classes are pickled by value, so executors need not have
-    this package installed to run the fetching tasks.
-    """
+def _ship_by_value() -> None:
+    """Pickle this module's code by value, so executors need not have the package to run the fetching tasks."""
     import sys
 
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def register(spark) -> None:
+    """Register the ``job_api`` format."""
+    _ship_by_value()
     spark.dataSource.register(JobApiDataSource)

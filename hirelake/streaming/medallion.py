@@ -44,7 +44,8 @@ class LakeLayout:
 
     Each folder can be overridden; an empty override counts as unset.  With
     ``dead_letter_topic`` (``{"kafka_options": {...}}`` or ``{"log_path": ...}``)
-    dead letters go to a topic instead of their folder, each at least once.
+    dead letters go to a topic instead of their folder, marked by micro-batch, so
+    that a batch repeated after a crash adds none (``sinks.topic.publish``).
     """
 
     root: str
@@ -112,7 +113,7 @@ def start_layer(spark: SparkSession, source: TopicSource, layout: LakeLayout, la
         writer = messages.writeStream.foreachBatch(lambda df, batch_id: gold.upsert_batch(df, batch_id))
     elif layer == "dead_letter" and layout.dead_letter_topic:
         writer = dead_letter_values(messages).writeStream.foreachBatch(
-            lambda df, batch_id: publish(df, df.columns[0], DEAD_LETTER_TOPIC, **layout.dead_letter_topic))
+            lambda df, batch_id: publish(df, df.columns[0], DEAD_LETTER_TOPIC, batch=batch_name(spark, batch_id), **layout.dead_letter_topic))
     else:
         dated = layer == "silver" and layout.silver_by_ingestion_date
         if layer == "silver" and layout.observe_as and not dated:
@@ -130,6 +131,11 @@ def start_layer(spark: SparkSession, source: TopicSource, layout: LakeLayout, la
             .trigger(**trigger).queryName(name).start())
 
 
+def batch_name(spark: SparkSession, batch_id: int) -> str:
+    """A name for the running micro-batch that stays the same when it is repeated; the query's id is kept in its checkpoint."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId') or 'batch'}-{batch_id:09d}"
+
+
 def start_medallion(spark: SparkSession, source: TopicSource, layout: LakeLayout, gold: GoldStore,
                     trigger: dict | None = None, layers=LAYERS) -> dict[str, StreamingQuery]:
     return {layer: start_layer(spark, source, layout, layer, gold, trigger) for layer in layers}

@@ -58,9 +58,11 @@ class BatchMetrics(StreamingQueryListener):
         pass
 
     def wait_for(self, batches: int, timeout_seconds: float = 60) -> None:
-        """Progress events arrive asynchronously; wait until ``batches`` have been heard."""
+        """Progress events arrive asynchronously; wait until ``batches`` have been heard, or raise."""
         deadline = time.time() + timeout_seconds
-        while len(self.rows) < batches and time.time() < deadline:
+        while len(self.rows) < batches:
+            if time.time() > deadline:
+                raise TimeoutError(f"heard of {len(self.rows)} of {batches} batches within {timeout_seconds} seconds")
             time.sleep(0.05)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:

@@ -1,13 +1,18 @@
 """The job API source: cursor paging, page shapes, retries, and the scan on Spark."""
 
+import os
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
 from hirelake.plans import ingestion
 from hirelake.sources import api_pages
 from hirelake.sources.api_source import (
+    PAGE_SCHEMA,
     TOTAL_RETRIES,
     PageShapeError,
+    fetch_pages,
     get_with_retries,
     page_items_and_cursor,
     plan_requests,
@@ -72,6 +77,35 @@ def test_request_plan_defaults():
     assert plan_requests("", None) == []
 
 
+class CountedApi:
+    """A stand-in for the service that tasks can use: writes down each call; page 3 of France is refused."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def get(self, params):
+        place = params.get("next_page", "p0")
+        with open(os.path.join(self.folder, uuid.uuid4().hex), "w") as f:
+            f.write(f"{params['location']} {params['title']} {place}")
+        if (params["location"], place) == ("FR", "p2"):
+            return 404, {}, "gone"
+        return 200, {}, made_up_page(int(place[1:]), 4)
+
+
+def test_requests_are_fetched_once_on_the_executors(spark, work_dir):
+    plan = spark.createDataFrame([(run, pos, c, "x", 20, cap) for run, pos, c, cap in
+                                  [(1, 1, "za", 9), (1, 2, "fr", 9), (1, 3, "za", 9), (2, 1, "gb", 2)]],
+                                 "run_id long, position int, country string, title string, page_limit int, max_pages int")
+    pages = fetch_pages(plan, CountedApi(work_dir)).collect()
+    assert sorted(((r.run_id, r.country, r.page_no, r.cursor, r.status) for r in pages), key=lambda r: r[:3]) == sorted(
+        [(1, "za", n + 1, f"p{n}" if n else None, 200) for n in range(5)] + [(1, "fr", n + 1, f"p{n}" if n else None, 404 if n == 2 else 200) for n in range(3)]
+        + [(2, "gb", 1, None, 200), (2, "gb", 2, "p1", 200)], key=lambda r: r[:3])
+    asked = [open(os.path.join(work_dir, name)).read() for name in os.listdir(work_dir)]
+    assert len(asked) == len(set(asked)) == len(pages)
+    postings = api_pages.unnest_fetched(spark.createDataFrame(pages, PAGE_SCHEMA))
+    assert postings.count() == 2 * sum(r.status == 200 for r in pages)
+
+
 def test_scan_matches_landed_walk(spark, odd):
     scanned = ingestion.live_api_paged_scan(spark, odd)
     walked = ingestion.follow_page_cursors(spark, odd).where(F.col("items") > 0)

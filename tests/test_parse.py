@@ -5,6 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from hirelake.functions.timestamps import iso8601_to_utc
+from hirelake.operators import reports
 from hirelake.operators.parse import dead_letter_cause, dead_letters, parse_postings, parse_skill_events
 from hirelake.schemas import DEAD_LETTER_ERROR
 from tests.helpers import message_log
@@ -94,3 +95,12 @@ def test_quoted_numbers_and_trailing_line_breaks_are_no_values(spark):
     assert [r.salary_min for r in parse_postings(log).collect()] == [None] * 3
     texts = spark.createDataFrame([("2026-03-02T10:00:00Z",), ("2026-03-02T10:00:00Z\n",), ("2026-03-02\n",)], "t string")
     assert [r[0] is None for r in texts.select(iso8601_to_utc("t")).collect()] == [False, True, True]
+
+
+def test_a_payload_with_a_raw_tab_is_unreadable_not_nameless(spark):
+    # Made-up payloads: the first has an id, but a raw tab in its title makes it unreadable.
+    log = message_log(spark, ['{"id":"1","title":"a\tb"}', '{"title":"x"}', '{"id":null} tail', "null", "[1]", '{"id":"2"', None])
+    dead = parse_postings(log).where("not valid")
+    causes = {r.offset: r.cause for r in dead.select("offset", dead_letter_cause().alias("cause")).collect()}
+    assert causes == {0: "not_object", 1: "missing_id", 2: "missing_id", 3: "not_object", 4: "not_object", 5: "not_object", 6: "not_object"}
+    assert reports.quality_checks(parse_postings(log)).first().missing_id == 2

@@ -42,3 +42,17 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, sf001):
 def test_payload_parsed_once(spark, sf001):
     plan = _plan(postings.jobs_by_company(spark, sf001))
     assert plan.count("from_json") == 1
+
+
+def test_a_preview_is_a_few_silver_rows(spark, odd):
+    rows = postings.preview_rows(spark, odd, 7)
+    silver = postings.silver(spark, odd)
+    assert rows.columns == silver.columns and rows.count() == 7
+    assert {r.id for r in rows.collect()} <= {r.id for r in silver.select("id").collect()}
+
+
+def test_quarantined_postings_are_written_apart(spark, odd, work_dir):
+    marked = postings.gold_contract_split(spark, odd, f"{work_dir}/quarantine")
+    refused = spark.read.parquet(f"{work_dir}/quarantine")
+    assert refused.where("job_title is not null").count() == 0
+    assert refused.count() == marked.where("not accepted").count() > 0

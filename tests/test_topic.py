@@ -64,3 +64,17 @@ def test_topic_source_batch_read_equals_landed_log(spark, odd, work_dir):
     expected = read_table(spark, odd, "posting_log").dropDuplicates(["topic", "partition", "offset"])
     assert got.columns == MESSAGE_COLUMNS and segments >= 3
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_a_repeated_batch_adds_no_message(spark, work_dir):
+    log_path = f"{work_dir}/log"
+    rows = spark.range(40).selectExpr("cast(id as string) as v")
+    for name, part in (("b-1", rows.where("v < 20")), ("b-2", rows.where("v >= 20")), ("b-1", rows.where("v < 20")), ("b-2", rows)):
+        publish(part, "v", "made.up", log_path=log_path, partitions=3, batch=name)
+    _check_offsets(spark.read.parquet(log_path), 40)
+    # An attempt that failed midway leaves no marker; its messages are replaced.
+    os.remove(f"{log_path}/segment=b-2/_SUCCESS")
+    publish(rows.where("v >= 20"), "v", "made.up", log_path=log_path, partitions=3, batch="b-2")
+    log = spark.read.parquet(log_path)
+    _check_offsets(log, 40)
+    assert log.select(F.col("value").cast("string")).distinct().count() == 40

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hirelake.plans import ingestion, lake, legacy, postings, skill_events, streams
+from hirelake.plans import ingestion, lake, legacy, postings, recovery, skill_events, streams
 
 JOBS = {
     # posting topic, batch
@@ -22,6 +22,7 @@ JOBS = {
     "remote_vs_onsite": postings.remote_vs_onsite,
     "salary_ranges_by_currency": postings.salary_ranges_by_currency,
     "posting_trend_daily": postings.posting_trend_daily,
+    "posting_freshness": postings.posting_freshness,
     "salary_min_above_max": postings.salary_min_above_max,
     "quality_checks": postings.quality_checks,
     "layer_counts": postings.layer_counts,
@@ -58,6 +59,9 @@ JOBS = {
     "bad_page_shapes": ingestion.bad_page_shapes,
     "failed_poll_runs": ingestion.failed_poll_runs,
     "poll_run_monitor": ingestion.poll_run_monitor,
+    "republish_lost_postings": recovery.republish_lost_postings,
+    "redrive_dead_letters": recovery.redrive_dead_letters,
+    "backfill_crawl_to_topic": recovery.backfill_crawl_to_topic,
     "ingest_api_to_topic": ingestion.ingest_api_to_topic,
     "keyed_publish": ingestion.keyed_publish,
     "postings_by_country": ingestion.postings_by_country,

@@ -7,11 +7,14 @@ output is deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.skills import TRACKED_SKILLS, skill_flag_columns
 from hirelake.functions.timestamps import iso8601_to_utc, utc_date, week_start
+from hirelake.operators.dedup import first_per_key
+from hirelake.operators.sequence import medians
+from hirelake.schemas import ARRIVAL_ORDER, MESSAGE_ID
 
 
 def jobs_by_company(silver: DataFrame) -> DataFrame:
@@ -78,42 +81,69 @@ def salary_min_above_max(latest: DataFrame) -> DataFrame:
 def posting_delivery_stats(valid_messages: DataFrame) -> DataFrame:
     """Per id: deliveries, first and last message time, distinct payload versions.
 
-    Payload versions are counted on a SHA-256 digest of the raw text, so the
-    distinct-count shuffle carries 32 bytes per message instead of the payload.
+    ``version`` is a digest of the payload, so that no payload is shuffled.
     """
     return valid_messages.groupBy("id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
-        F.count_distinct(F.sha2(F.col("raw"), 256)).alias("versions"),
+        F.count_distinct("version").alias("versions"),
     )
 
 
-def quality_checks(parsed: DataFrame) -> DataFrame:
-    """Data-quality fault counts of the posting feed, in one aggregation pass."""
+def message_faults() -> dict[str, Column]:
+    """The faults of one parsed message, as flags."""
     from hirelake.operators.parse import dead_letter_cause
 
     valid = F.col("valid")
-    return parsed.agg(
-        F.count_if(~valid & (dead_letter_cause() == "missing_id")).alias("missing_id"),
+    return {
+        "missing_id": ~valid & (dead_letter_cause() == "missing_id"),
+        "missing_company": valid & F.col("company_name").isNull(),
+        "invalid_date": valid & F.col("published").isNotNull() & iso8601_to_utc("published").isNull(),
+        "min_above_max": valid & (F.col("salary_min") > F.col("salary_max")),
+        "null_title": valid & F.col("title").isNull(),
+    }
+
+
+def quality_checks(parsed: DataFrame) -> DataFrame:
+    """Data-quality fault counts of the posting feed, each message once.
+
+    The faults are found before repeated messages are removed, so only flags
+    and ids are shuffled.
+    """
+    faults = message_faults()
+    flagged = parsed.select(*MESSAGE_ID, "valid", "id", *(fault.alias(name) for name, fault in faults.items())).dropDuplicates(MESSAGE_ID)
+    valid = F.col("valid")
+    return flagged.agg(
+        F.count_if("missing_id").alias("missing_id"),
         (F.count_if(valid) - F.count_distinct(F.when(valid, F.col("id")))).alias("duplicate_id_rows"),
-        F.count_if(valid & F.col("company_name").isNull()).alias("missing_company"),
-        F.count_if(valid & F.col("published").isNotNull() & iso8601_to_utc("published").isNull()).alias("invalid_date"),
-        F.count_if(valid & (F.col("salary_min") > F.col("salary_max"))).alias("min_above_max"),
-        F.count_if(valid & F.col("title").isNull()).alias("null_title"),
+        *(F.count_if(name).alias(name) for name in faults if name != "missing_id"),
     )
 
 
+def posting_freshness(valid: DataFrame) -> DataFrame:
+    """How old postings are when they first reach the topic, by the UTC day of that first message.
+
+    The age is in hours, negative when the publication lies later; postings
+    without a readable publication time are counted as undated.
+    """
+    firsts = first_per_key(valid.select("id", "published", *ARRIVAL_ORDER), ["id"], ARRIVAL_ORDER, ["published", "timestamp"])
+    hours = (F.unix_micros("timestamp") - F.unix_micros(iso8601_to_utc("published"))) / F.lit(3.6e9)
+    aged = firsts.select(utc_date("timestamp").alias("day"), hours.alias("age"))
+    days = aged.groupBy("day").agg(F.count(F.lit(1)).alias("postings"), F.count_if(F.col("age").isNull()).alias("undated"))
+    return days.join(medians(aged, "day", "age").withColumnRenamed("median", "median_age_hours"), "day", "left")
+
+
 def with_skill_flags(df: DataFrame, text_col: str = "description") -> DataFrame:
     """The rows with the five ``requires_<skill>`` flags added."""
     return df.withColumns(skill_flag_columns(text_col))
 
 
-def skill_flag_report(silver: DataFrame, text_col: str = "description") -> DataFrame:
-    """Title and the five skill flags of each row."""
+def skill_flag_report(silver: DataFrame, text_col: str = "description", keep=()) -> DataFrame:
+    """Title and the five skill flags of each row, after the columns to ``keep``."""
     flagged = with_skill_flags(silver, text_col)
     return flagged.select(
-        F.col("title").alias("job_title"), *[f"requires_{n}" for n, _ in TRACKED_SKILLS]
+        *keep, F.col("title").alias("job_title"), *[f"requires_{n}" for n, _ in TRACKED_SKILLS]
     )
 
 

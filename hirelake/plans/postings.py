@@ -41,6 +41,11 @@ def _messages(spark, root, dedup=True):
     return parse_postings(posting_log(spark, root), dedup=dedup)
 
 
+def _once_per_message(parsed: DataFrame, *columns) -> DataFrame:
+    """Small columns of each message, computed before repeats are removed, so that no payload or text is shuffled."""
+    return parsed.select(*MESSAGE_ID, *columns).dropDuplicates(MESSAGE_ID)
+
+
 def latest_deliveries(spark: SparkSession, root: str, cols=None) -> DataFrame:
     """The last valid delivery per id (by timestamp, partition, offset).
 
@@ -101,8 +106,8 @@ def published_to_timestamp(spark: SparkSession, root: str) -> DataFrame:
 
 def dead_letter_causes(spark: SparkSession, root: str) -> DataFrame:
     """Dead letters counted by cause: unreadable payload or missing id."""
-    dead = _messages(spark, root).where(~F.col("valid"))
-    return dead.groupBy(dead_letter_cause().alias("cause")).agg(F.count(F.lit(1)).alias("messages"))
+    dead = _once_per_message(_messages(spark, root, dedup=False).where(~F.col("valid")), dead_letter_cause().alias("cause"))
+    return dead.groupBy("cause").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def gold_contract_split(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
@@ -125,7 +130,7 @@ def dedup_by_key(spark: SparkSession, root: str) -> DataFrame:
 
 def posting_delivery_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per id: deliveries, first and last message time, and distinct payload versions."""
-    valid = _messages(spark, root).where("valid").select("id", "timestamp", "raw")
+    valid = _once_per_message(_messages(spark, root, dedup=False).where("valid"), "id", "timestamp", F.sha2("raw", 256).alias("version"))
     return reports.posting_delivery_stats(valid)
 
 
@@ -187,7 +192,8 @@ def salary_min_above_max(spark: SparkSession, root: str) -> DataFrame:
 
 def skill_flag_report(spark: SparkSession, root: str, text_col: str = "description") -> DataFrame:
     """Each Silver row's title beside its five skill flags."""
-    return reports.skill_flag_report(silver(spark, root), text_col)
+    valid = _messages(spark, root, dedup=False).where("valid")
+    return reports.skill_flag_report(valid, text_col, MESSAGE_ID).dropDuplicates(MESSAGE_ID).drop(*MESSAGE_ID)
 
 
 def skill_demand_by_company(spark: SparkSession, root: str, text_col: str = "description") -> DataFrame:
@@ -217,7 +223,12 @@ def skill_trend_weekly(spark: SparkSession, root: str, text_col: str = "descript
 
 def quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """Fault counts of the feed: missing and repeated ids, missing companies, bad dates, inverted salaries, missing titles."""
-    return reports.quality_checks(_messages(spark, root))
+    return reports.quality_checks(_messages(spark, root, dedup=False))
+
+
+def posting_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: the postings that first reached the topic, and their median age then."""
+    return reports.posting_freshness(_messages(spark, root, dedup=False).where("valid"))
 
 
 def layer_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -277,12 +288,11 @@ def gold_incremental_fold(spark: SparkSession, root: str, t0: dt.datetime | None
     messages instead of one job per batch.
     """
     t0 = t0 or _now()
-    parsed = _messages(spark, root)
-    numbered = with_global_sequence(parsed.select(*MESSAGE_ID, "timestamp"), ARRIVAL_ORDER)
+    numbered = with_global_sequence(posting_log(spark, root).select(*MESSAGE_ID, "timestamp").dropDuplicates(MESSAGE_ID), ARRIVAL_ORDER)
     batch_of = numbered.select(
         *MESSAGE_ID, F.floor(F.col("seq") / F.lit(batch_size)).cast("bigint").alias("batch_id")
     )
-    updates = gold_ops.latest_updates(gold_ops.gold_projection(parsed.where("valid")))
+    updates = gold_updates(spark, root)
     stamped = updates.join(batch_of, MESSAGE_ID, "left").withColumn("_clock", gold_ops.batch_clock(t0))
     return gold_ops.upsert(serving_jobs(spark, root), stamped, F.col("_clock"))
 
@@ -334,7 +344,8 @@ def skill_serving_table(spark: SparkSession, root: str, output_path: str | None
     ``jdbc_url`` is given (credentials in ``properties``, from the caller).
     """
     from hirelake.sinks.lake import replace_table
-    rows = reports.skill_serving_rows(silver(spark, root), text_col)
+    valid = _messages(spark, root, dedup=False).where("valid")
+    rows = reports.skill_serving_rows(valid.select(*MESSAGE_ID, *SILVER_COLUMNS), text_col).dropDuplicates(MESSAGE_ID).drop(*MESSAGE_ID)
     if jdbc_url is not None:
         replace_table(rows, jdbc_url=jdbc_url, table=table, properties=properties)
         return spark.read.jdbc(jdbc_url, table, properties=properties or {})

@@ -4,12 +4,13 @@ A stated set of queries meets all vectors in blocks.  Within a block, vectors ar
 coordinate, so that the largest inner product is the smallest distance, and hashed into tables by projections on normal
 (2-stable) vectors, cut into cells.  A query visits its own cell and perturbed ones in the order of their estimated
 success.  What all tables give is ranked by the exact inner product.
+
+The nearest of evenly spread vectors in many dimensions are hardly nearer than the rest, so their tables have to give a large
+part of a block for nine in ten of the nearest; clustered vectors need less.
 """
 
 from __future__ import annotations
 
-from itertools import combinations, product
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,52 +19,62 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.graphs import key_groups
 
-TABLES, PROJECTIONS, WIDTH, PROBES = 4, 6, 2.0, 120
-INDEX_BLOCK, QUERY_BLOCK = 20_000, 2_000
-
-
-def _perturbations(size: int, most: int = 3) -> np.ndarray:
-    """All ways to step to a neighbouring cell in up to `most` projections, as -1, 0 and 1."""
-    steps = [np.zeros(size, int)]
-    for n in range(1, most + 1):
-        for places in combinations(range(size), n):
-            for signs in product((-1, 1), repeat=n):
-                step = np.zeros(size, int)
-                step[list(places)] = signs
-                steps.append(step)
-    return np.array(steps)
+TABLES, PROJECTIONS, WIDTH, PROBES = 12, 10, 3.0, 12
+INDEX_BLOCK, QUERY_BLOCK = 20_000, 10_000
+#: Queries whose scores are held at once.
+CHUNK = 256
 
 
 class ProbedTables:
+    """Hash tables over one block of vectors."""
+
     def __init__(self, vectors: np.ndarray, seed: int = 7):
         random = np.random.default_rng(seed)
         norms = np.linalg.norm(vectors, axis=1)
         scaled = vectors / norms.max()
         scaled = np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - (norms / norms.max()) ** 2))])
-        self.lines = random.normal(size=(TABLES, scaled.shape[1], PROJECTIONS))
-        self.shifts = random.uniform(0, WIDTH, (TABLES, PROJECTIONS))
-        self.mixer = random.integers(1, 2**40, PROJECTIONS)
-        self.steps = _perturbations(PROJECTIONS)
-        self.tables = []
-        for line, shift in zip(self.lines, self.shifts):
-            cells = np.floor((scaled @ line + shift) / WIDTH).astype(np.int64) @ self.mixer
-            order = np.argsort(cells, kind="stable")
-            keys, starts = np.unique(cells[order], return_index=True)
-            self.tables.append((keys, np.append(starts, len(order)), order))
-
-    def candidates(self, query: np.ndarray) -> np.ndarray:
-        found = []
-        point = np.append(query / np.linalg.norm(query), 0)
-        for line, shift, (keys, starts, order) in zip(self.lines, self.shifts, self.tables):
-            at = (point @ line + shift) / WIDTH
-            cell = np.floor(at).astype(np.int64)
-            below = at - cell
-            # The nearer the borders that a step crosses, the likelier a neighbour lies behind them.
-            cost = (self.steps == -1) @ below**2 + (self.steps == 1) @ (1 - below) ** 2
-            probes = (cell + self.steps[np.argsort(cost, kind="stable")[:PROBES]]) @ self.mixer
-            place = np.searchsorted(keys, probes).clip(max=len(keys) - 1)
-            found += [order[starts[p]:starts[p + 1]] for p in place[keys[place] == probes]]
-        return np.unique(np.concatenate(found)) if found else np.empty(0, np.int64)
+        self.size, self.tables = len(vectors), []
+        for _ in range(TABLES):
+            line, shift = random.normal(size=(scaled.shape[1], PROJECTIONS)), random.uniform(0, WIDTH, PROJECTIONS)
+            places = np.floor((scaled @ line + shift) / WIDTH).astype(np.int64)
+            sizes = places.max(axis=0) - places.min(axis=0) + 1
+            _, first, member = np.unique(np.ravel_multi_index((places - places.min(axis=0)).T, sizes), return_index=True, return_inverse=True)
+            self.tables.append((line, shift, places[first], member))
+
+    def candidates(self, queries: np.ndarray) -> np.ndarray:
+        """For each query, which vectors lie in the cells that it visits in any table."""
+        points = np.column_stack([queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros(len(queries))])
+        found = np.zeros((self.size, len(queries)), bool)
+        for line, shift, cells, member in self.tables:
+            at = ((points @ line + shift) / WIDTH).T.astype(np.float32)
+            # A neighbour lies in a perturbed cell the likelier, the nearer the borders are that a step there crosses.
+            cost = np.zeros((len(cells), len(queries)), np.float32)
+            for place, own in zip(cells.T, at):
+                steps = np.arange(place.min(), place.max() + 1, dtype=np.float32)[:, None]
+                cost += (np.maximum(0, np.maximum(steps - own, own - steps - 1)) ** 2)[place - place.min()]
+            visited = np.ones(cost.shape, bool)
+            if len(cells) > PROBES:
+                visited = cost <= np.partition(cost.T, PROBES - 1, axis=1)[:, PROBES - 1]
+            found |= visited[member]
+        return found.T
+
+
+def _best(values: np.ndarray, own: np.ndarray, tables: ProbedTables, queries: np.ndarray, asking: np.ndarray, k: int):
+    """Rows (query, vector, score) of the k best candidates of each query; equal scores go by the smaller id."""
+    near = tables.candidates(queries)
+    itself = own == asking[:, None]
+    near &= ~itself
+    few = near.sum(axis=1) < k
+    near[few] = ~itself[few]
+    scores = np.where(near, queries @ values.T, -np.inf)
+    border = np.partition(scores, -k, axis=1)[:, -k] if len(own) > k else np.full(len(queries), -np.inf)
+    slack = 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(values, axis=1).max()
+    for i, query in enumerate(queries):
+        close = np.flatnonzero(near[i] & (scores[i] >= border[i] - slack[i]))
+        # Added up in one order for every vector, so that equal vectors get equal scores.
+        exact = (values[close] * query).sum(axis=1)
+        best = np.lexsort((own[close], -exact))[:k]
+        yield np.full(len(best), asking[i]), own[close][best], exact[best]
 
 
 def _usable(vector: Column) -> Column:
@@ -75,8 +86,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The k vectors with the largest inner product for each query: query_id, rank, vec_id and score.
 
     Both inputs have vec_id and embedding; a query never finds its own vec_id.  Ties go to the smaller vec_id.  Vectors that
-    are null, zero or hold null or non-finite values take no part; repeated rows count once.  All vectors must have one
-    length.  If a query's cells hold fewer than k vectors of a block, the whole block is ranked.
+    are null, zero or hold null or non-finite values take no part; repeated rows count once.  Vectors of different
+    lengths are an error.  If a query's cells hold fewer than k vectors of a block, the whole block is ranked.
     """
     clean = lambda df: df.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(_usable(F.col("embedding")) & F.col("vec_id").isNotNull()).distinct()
     # Of equal vectors, only the first k + 1 can be among a query's nearest.
@@ -92,22 +103,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     def search(batches):
         for rows in key_groups(batches, 2):
             asks, ids = rows["asks"].to_numpy(), rows["vec_id"].to_numpy()
+            if len({n for c in rows["embedding"].chunks for n in np.unique(np.diff(np.asarray(c.offsets))).tolist()}) > 1:
+                raise ValueError("vectors must have one length")
             values = np.concatenate([np.asarray(c.flatten()) for c in rows["embedding"].chunks]).reshape(len(ids), -1)
             if asks.all() or not asks.any():
                 continue
             own, held = ids[~asks], values[~asks]
             tables, out = ProbedTables(held), []
-            for i in np.flatnonzero(asks):
-                near = tables.candidates(values[i])
-                near = near[own[near] != ids[i]]
-                if len(near) < k:
-                    near = np.flatnonzero(own != ids[i])
-                scores = held[near] @ values[i]
-                if len(near) > k:
-                    border = np.partition(scores, len(near) - k)[len(near) - k]
-                    near, scores = near[scores >= border], scores[scores >= border]
-                best = np.lexsort((own[near], -scores))[:k]
-                out.append((np.full(len(best), ids[i]), own[near][best], scores[best]))
+            for chunk in np.array_split(np.flatnonzero(asks), -(-int(asks.sum()) // CHUNK)):
+                out += _best(held, own, tables, values[chunk], ids[chunk], k)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names=["query_id", "vec_id", "score"])
 
     found = blocks.repartition("i", "q").sortWithinPartitions("i", "q").mapInArrow(search, "query_id long, vec_id long, score double")

@@ -107,6 +107,18 @@ def test_nearest_vectors_recall(spark):
     assert hits >= 0.9 * 400 and all(r.query_id < 900 for r in found)
 
 
+def test_equal_vectors_come_by_id(spark):
+    random = np.random.default_rng(1)
+    twin = random.normal(size=33)
+    rows = [(i, random.normal(size=33).tolist()) for i in range(300)] + [(i, twin.tolist()) for i in (990, 401, 977, 405, 640, 512, 433)] + [(1000, (twin * 2).tolist())]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.nearest(frame, frame.where("vec_id = 1000"), 8).orderBy("rank").collect()
+    assert [r.vec_id for r in found][:7] == [401, 405, 433, 512, 640, 977, 990] and len({r.score for r in found[:7]}) == 1
+    assert vector_search.nearest(frame.limit(0), frame, 8).count() == 0
+    with pytest.raises(Exception, match="one length"):
+        vector_search.nearest(frame.union(spark.createDataFrame([(1, [1.0])], frame.schema)), frame, 8).collect()
+
+
 def test_personal_data(spark):
     # Made up: reserved example domains, a test card number and an invented phone number.
     text = "Write to ann@mail.example.com or 10.0.0.1, card 4111 1111 1111 1111, call +44 (20) 7946-0958. Not 300.1.1.1."

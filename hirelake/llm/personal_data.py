@@ -9,6 +9,9 @@ the rest.  A candidate counts only above the score from which nearly all held-ou
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -20,12 +23,14 @@ from hirelake.llm.samples import bounded_sample
 from hirelake.llm.secret_scan import spans_text
 
 KINDS = ["email", "ip", "card", "phone"]
+#: Where a group is optional, only matches with it count: a run of letters or digits that leads nowhere is read once and left
+#: behind whole, instead of once from each of its characters.
 STRICT = [re.compile(p) for p in (
-    r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
+    r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?+", r"[0-9]++(\.[0-9]++\.[0-9]++\.[0-9]++)?+",
     r"[0-9](?:[\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]")]
 #: Looser forms: spelled-out address signs, ports and ranges, dotted or slashed card numbers, phone numbers without a plus.
 LOOSE = [re.compile(p) for p in (
-    r"[A-Za-z0-9._%+-]+ ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]+(?:(?:\.| ?[\[(](?:dot|DOT)[\])] ?)[A-Za-z0-9-]+)+",
+    r"[A-Za-z0-9._%+-]++( ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]++(?:(?:\.| ?[\[(](?:dot|DOT)[\])] ?)[A-Za-z0-9-]++)++)?+",
     r"[0-9]{1,3}(?: ?\. ?[0-9]{1,3}){3}(?::[0-9]+)?", r"[0-9]{4}(?:[./_][0-9]{4}){2,3}[0-9]{0,3}", r"\(?[0-9]{2,5}\)?(?:[ /.-][0-9]{2,5}){2,4}")]
 CONTEXT = [re.compile(p, re.I) for p in (r"mail|contact|write", r"host|server|addr|\bip\b", r"card|visa|pay", r"phone|\btel|\bcall\b|\bmobile|\bcell\b|\bfax")]
 AT, DOT = (re.compile(rf" ?[\[(]{word}[\])] ?", re.I) for word in ("at", "dot"))
@@ -51,22 +56,34 @@ def confirmed(kind: int, span: str) -> bool:
     return kind == 0 or 9 <= len(digits) <= 15
 
 
+def matches(pattern: re.Pattern, text: str) -> Iterator[re.Match]:
+    return (m for m in pattern.finditer(text) if m.lastindex or not pattern.groups)
+
+
 def strict_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of each confirmed match, leftmost and without overlap within a kind."""
     kinds = [0] * ("@" in text) + [1, 2] + [3] * ("+" in text)
-    return [(k, m.start(), m.end()) for k in kinds for m in STRICT[k].finditer(text) if confirmed(k, m[0])]
+    return [(k, m.start(), m.end()) for k in kinds for m in matches(STRICT[k], text) if confirmed(k, m[0])]
 
 
 def loose_spans(text: str) -> list[tuple[int, int, int]]:
     kinds = [0] * ("(" in text or "[" in text) + [1, 2, 3]
-    return [(k, m.start(), m.end()) for k in kinds for m in LOOSE[k].finditer(text)]
+    return [(k, m.start(), m.end()) for k in kinds for m in matches(LOOSE[k], text)]
+
+
+def apart(spans: list[tuple[int, int, int]], taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The spans that overlap none of the taken ones."""
+    taken = sorted(taken, key=lambda s: s[1])
+    starts, reach = [s[1] for s in taken], list(accumulate((s[2] for s in taken), max))
+    return [s for s in spans if not (before := bisect_left(starts, s[2])) or reach[before - 1] <= s[1]]
 
 
 def holds(kind: int, span: str) -> bool:
     """Whether a candidate of any form passes the check of its kind once it is spelled as usual."""
     if kind == 0:
         span = DOT.sub(".", AT.sub("@", span))
-        return bool(STRICT[0].fullmatch(span)) and span.rsplit(".", 1)[1].isalpha()
+        found = STRICT[0].fullmatch(span)
+        return bool(found and found[1]) and span.rsplit(".", 1)[1].isalpha()
     if kind == 1:
         span = span.replace(" ", "").split(":")[0]
     return confirmed(kind, span) and not (kind == 3 and DATE.match(span))
@@ -79,7 +96,7 @@ def evident(text: str, kind: int, start: int, end: int) -> bool:
 
 def failed_spans(text: str) -> list[tuple[int, int, int]]:
     """Matches of the strict formats that fail their check; of the numbers, only those as long as a card's."""
-    return [(k, m.start(), m.end()) for k in (1, 2, 3) for m in STRICT[k].finditer(text)
+    return [(k, m.start(), m.end()) for k in (1, 2, 3) for m in matches(STRICT[k], text)
             if not confirmed(k, m[0]) and (k != 2 or 13 <= sum(c.isdigit() for c in m[0]) <= 19)]
 
 
@@ -176,7 +193,7 @@ def learn(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> BoostedTrees:
                 strict = strict_spans(text)
                 found += [[*features(text, *s), 0, 1] for s in strict]
                 found += [[*features(text, *s), 0, 0] for s in failed_spans(text)]
-                found += [[*features(text, *s), 1, int(evident(text, *s))] for s in loose_spans(text) if not any(a < s[2] and s[1] < b for _, a, b in strict)]
+                found += [[*features(text, *s), 1, int(evident(text, *s))] for s in apart(loose_spans(text), strict)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], names=["row"])
 
     sample = bounded_sample(docs.select("doc_id", F.col("text").cast("string").alias("text")), "doc_id", documents)
@@ -203,8 +220,8 @@ def personal_spans(text: Column, model: BoostedTrees) -> Column:
     def spans(texts: pa.Array) -> pa.Array:
         out = []
         for value in texts.fill_null("").to_pylist():
-            found = [(*s, True) for s in strict_spans(value)]
-            more = [s for s in loose_spans(value) if not any(a < s[2] and s[1] < b for _, a, b, _ in found)]
+            strict = strict_spans(value)
+            found, more = [(*s, True) for s in strict], apart(loose_spans(value), strict)
             if more:
                 good = [evident(value, *s) for s in more]
                 if model.trees:

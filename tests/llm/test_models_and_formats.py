@@ -1,6 +1,7 @@
 """Chat windows, pieces, vector search and the trained detectors: round trips, exact versions and held-out accuracy."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -127,6 +128,16 @@ def test_personal_data(spark):
     assert found == {1: [("email", "ann@mail.example.com"), ("ip", "10.0.0.1"), ("card", "4111 1111 1111 1111"), ("phone", "+44 (20) 7946-0958")], 2: [], 3: [], 4: []}
 
 
+def test_long_runs_are_read_once():
+    # Made up: texts of 600,000 characters, each of which held up the search from every place in it.
+    started = time.process_time()
+    for text in ("(" + "x" * 600_000, "1" * 600_000, "a@" * 300_000, "1." * 300_000, "a [at] " * 90_000, "@" + "a-" * 300_000):
+        strict = personal_data.strict_spans(text + " ann@example.com")
+        assert strict[:1] == [(0, len(text) + 1, len(text) + 16)] or text[0] == "1"
+        personal_data.apart(personal_data.loose_spans(text), strict)
+    assert time.process_time() - started < 30
+
+
 def test_loose_forms_of_personal_data(spark):
     # Made up: reserved example domains, test card numbers and invented phone numbers, among dates and numbers that fail.
     random = np.random.default_rng(5)

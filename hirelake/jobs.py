@@ -33,6 +33,7 @@ JOBS = {
     "gold_history": postings.gold_history,
     "gold_topic_audit": postings.gold_topic_audit,
     "gold_compaction": streams.gold_compaction,
+    "silver_compaction": streams.silver_compaction,
     "gold_legacy_backfill": legacy.gold_legacy_backfill,
     "recent_gold": postings.recent_gold,
     # skills

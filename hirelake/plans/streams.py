@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake.schemas import GOLD_COLUMNS
+from hirelake.schemas import GOLD_COLUMNS, POSTING_SCHEMA
 from hirelake.session import new_work_folder, read_table
+from hirelake.sinks.compaction import CompactedFolder
 from hirelake.sinks.gold_store import GoldStore
 from hirelake.sources.message_log import MESSAGE_COLUMNS, SEGMENT_MESSAGES, TopicSource, land_topic, log_schema, start_offsets_at
 from hirelake.streaming import medallion, running
@@ -160,6 +161,18 @@ def gold_compaction(spark: SparkSession, root: str) -> DataFrame:
     return gold.read(snapshot_only=True)
 
 
+def silver_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Silver read through compacted files, folded once between two micro-batches and once after the last."""
+    work = new_work_folder(spark, "silver-compaction")
+    source, layout = TopicSource(log_path=f"{work}/topic"), LakeLayout(root=f"{work}/lake")
+    silver = CompactedFolder(spark, layout.path("silver"), POSTING_SCHEMA)
+    for run, half in enumerate(_halves(read_table(spark, root, "posting_log"))):
+        land_topic(half, source.log_path, ordered=False, append=run > 0)
+        medallion.await_all({"silver": medallion.start_layer(spark, source, layout, "silver")})
+        silver.compact()
+    return silver.read()
+
+
 def _halves(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The older and the newer messages of each topic partition."""
     # One row per topic partition.

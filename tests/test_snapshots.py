@@ -8,10 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.plans import postings, streams
-from hirelake.schemas import GOLD_COLUMNS, GOLD_SCHEMA
+from hirelake.schemas import GOLD_COLUMNS, GOLD_SCHEMA, POSTING_SCHEMA
 from hirelake.sinks import gold_store
+from hirelake.sinks.compaction import CompactedFolder
 from hirelake.sinks.gold_store import GoldStore, merged_ranges
 from hirelake.sinks.snapshots import Snapshots, fingerprint
+from hirelake.sources.message_log import TopicSource, land_topic
+from hirelake.streaming import medallion
+from hirelake.streaming.medallion import LakeLayout
 from tests.helpers import T0, message_log
 
 CLOCK = dt.datetime(2030, 1, 1)
@@ -99,3 +103,24 @@ def test_fingerprints_tell_rows_apart(spark):
     assert frame(("x", None), ("y", "z")) == frame(("y", "z"), ("x", None))
     assert len({frame(("x", None)), frame((None, "x")), frame(("x", "")), frame(("x", None), ("x", None)), frame()}) == 5
     assert merged_ranges([[5, 5], [0, 2], [3, 3], [7, 9], [8, 8]]) == [[0, 3], [5, 5], [7, 9]]
+
+
+def test_compacted_silver_equals_the_stream(spark, odd):
+    assert _rows(streams.silver_compaction(spark, odd)) == _rows(postings.silver(spark, odd))
+
+
+def test_a_stream_goes_on_after_its_files_were_compacted(spark, work_dir):
+    source, layout = TopicSource(log_path=f"{work_dir}/topic"), LakeLayout(root=f"{work_dir}/lake")
+    silver = CompactedFolder(spark, layout.path("silver"), POSTING_SCHEMA)
+    for n in range(4):
+        # Made-up postings, among them repeats, a null company and one whose name is null.
+        items = [{"id": str(n), "company": None}, {"id": "x", "company": {}}, {"id": "x", "company": {}}, {"no": n}]
+        land_topic(message_log(spark, [json.dumps(p) for p in items], start_offset=10 * n), source.log_path, 2, ordered=False, append=n > 0)
+        medallion.await_all({"silver": medallion.start_layer(spark, source, layout, "silver")})
+        before, reader = _rows(silver.read()), silver.read()
+        assert before == _rows(medallion.read_silver(spark, layout)) and len(before) == 3 * (n + 1)
+        if n != 1:
+            version = silver.compact()
+            assert _rows(reader) == before == _rows(silver.read()) and silver.waiting_files(version) == []
+    assert silver.compact() == version and version.number == 3
+    assert len(silver.snapshots.read().inputFiles()) < len(medallion.read_silver(spark, layout).inputFiles())

@@ -20,7 +20,7 @@ from hirelake.operators.parse import (
 )
 from hirelake.operators.sequence import with_global_sequence
 from hirelake.schemas import ARRIVAL_ORDER, GOLD_COLUMNS, MESSAGE_ID, SILVER_COLUMNS
-from hirelake.session import new_work_folder, read_table
+from hirelake.session import new_work_folder, read_folder, read_table
 from hirelake.sinks.snapshots import Snapshots
 
 DEFAULT_K = 10
@@ -404,5 +404,7 @@ def approx_top_companies(spark: SparkSession, root: str, k: int = DEFAULT_K) ->
 def remote_work_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Remote-work probability and prediction for every posting with a description."""
     from hirelake.operators.classify import remote_work_scores
-    latest = latest_deliveries(spark, root, ["title", "description", "has_remote"])
-    return remote_work_scores(latest)
+    # Read three times: to weigh the words, to learn and to score.
+    path = new_work_folder(spark, "latest-deliveries")
+    latest_deliveries(spark, root, ["title", "description", "has_remote"]).write.parquet(path)
+    return remote_work_scores(read_folder(spark, path))

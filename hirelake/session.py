@@ -89,7 +89,11 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = True):
     task reads alone.  It is spread round-robin, so that the parsing after it
     runs in parallel; that shuffles one split's bytes at most.
     """
-    path = table_path(root, name)
+    return read_folder(spark, table_path(root, name), spread)
+
+
+def read_folder(spark: SparkSession, path: str, spread: bool = True):
+    """As ``read_table``, for the path of a table."""
     df = spark.read.parquet(path)
     if spread and fits_one_split(spark, path):
         df = df.repartition(spark.sparkContext.defaultParallelism)

@@ -1,4 +1,8 @@
-"""Prepares documents for training in five stages: quality rules, near duplicates, secrets, source weights, pieces."""
+"""Prepares documents for training in five stages: quality rules, near duplicates, secrets, source weights, pieces.
+
+Each stage keeps all columns of its input, whatever their names, and takes null and empty texts and empty tables, which give
+empty results.
+"""
 
 from __future__ import annotations
 
@@ -30,11 +34,13 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix by source weights takes them, numbered by the column copy."""
-    copies = source_mix.mix_copies(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("pick").alias("_pick"), "copies").distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(F.lit(0), docs["doc_id"], docs["text"]) == F.col("_pick"))
-    kept = [docs[name] for name in docs.columns if name != "copy"]
-    return docs.join(copies, same).select(*kept, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    """Documents as often as the mix by source weights takes them, numbered by the column copy, which replaces one of that name."""
+    copies = source_mix.mix_copies(docs).where("copies > 0").select("doc_id", "pick", "copies").distinct()
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"))
+    own = F.col("document")
+    same = own["doc_id"].eqNullSafe(F.col("doc_id")) & (F.xxhash64(F.lit(0), own["doc_id"], own["text"]) == F.col("pick"))
+    kept = [own[c].alias(c) for c in docs.columns if c != "copy"]
+    return packed.join(copies, same).select(*kept, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 
 def pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

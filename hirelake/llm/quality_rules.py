@@ -96,13 +96,14 @@ def judged(docs: DataFrame, **limits) -> DataFrame:
 
 def cleaned(docs: DataFrame, **limits) -> DataFrame:
     """The documents that the rules keep, without their boilerplate lines, with the columns of docs; n_chars follows the text."""
+    # The other columns travel in one, so that none clashes with a count.
+    packed = docs.select(F.struct(F.lit(True).alias("_row"), *(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("document"), "text", "source")
     # Stored first: pushed below the counts, the filter would compute a count anew for each use.
-    good = stored(judged(docs, **limits).select(*docs.columns, "boilerplate", "kept"), "judged-documents").where("kept")
+    good = stored(judged(packed, **limits).select("document", "text", "boilerplate", "kept"), "judged-documents").where("kept")
     rest = F.filter(_lines(F.col("text")), lambda line: ~F.array_contains("boilerplate", _line_key(line)) | (F.trim(line, F.lit(WHITE)) == ""))
     good = good.withColumn("text", F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
-    if "n_chars" in docs.columns:
-        good = good.withColumn("n_chars", F.length("text").cast("long"))
-    return good.select(docs.columns)
+    own = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return good.select(*((own[c] if c in own else F.col("document")[c]).alias(c) for c in docs.columns))
 
 
 def quality_by_document(spark, root: str) -> DataFrame:

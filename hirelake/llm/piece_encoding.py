@@ -3,16 +3,18 @@
 Merges wait in an agenda, best score first.  A keyed hash skips some of them, so equal words get different pieces at each
 place of each document, while a seed always gives the same pieces.  Any choice of pieces decodes to the same text.
 
-What is remembered of a word doesn't depend on the skips: its pieces without any, and the merges that lead to them.  Only
-where one of these merges is skipped is the word merged anew.
+Each word is remembered as a tree.  A node holds the pieces that one choice of skips leads to and the merges made after the
+last of them; skipping one of these merges leads to a child.  Nodes are added when a text first needs them, so places with
+equal skips share one result.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +27,62 @@ MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
 #: No piece goes on over the end of one of these parts.
 PART = re.compile(r" *[^ \n]+| +|\n")
-#: Parts to remember, at about 300 bytes each, and parts whose skips are looked up at once; both only bound the memory.
-MOST_KNOWN, AT_ONCE = 300_000, 50_000
+#: Nodes to remember, at about 200 bytes each, and parts that are looked up at once; both only bound the memory.
+MOST_KNOWN, AT_ONCE = 800_000, 200_000
 #: So many parts are merged side by side, if they have no more characters than this; longer ones one by one.
 MANY, LONGEST_OF_MANY = 8192, 32
 #: Spreads an agenda entry and a part's key over the bits that decide on a skip; and the entry of a pair that can't merge.
 SPREAD, NOTHING = 0x9E3779B97F4A7C15, np.iinfo(np.int64).max
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+class Grown:
+    """An array that grows at its end."""
+
+    def __init__(self, dtype, *values: int):
+        self.held, self.size = np.array(values, dtype), len(values)
+
+    def add(self, values: np.ndarray) -> None:
+        size = self.size + len(values)
+        if size > len(self.held):
+            self.held = np.concatenate([self.held[:self.size], np.empty(size, self.held.dtype)])
+        self.held[self.size:size] = values
+        self.size = size
+
+    @property
+    def all(self) -> np.ndarray:
+        return self.held[:self.size]
+
+
+class WordTrees:
+    """The trees of all known words.
+
+    Node i has the merges from merge_ends[i] to merge_ends[i + 1], the ids from id_ends[i] to id_ends[i + 1], and the place
+    in merges of the last one skipped before (-1 at a root).  children has the node that skipping each merge leads to.
+    """
+
+    def __init__(self):
+        self.roots: dict[str, int] = {}
+        self.words: list[str] = []
+        self.merges, self.children, self.merge_ends = Grown(np.int64), Grown(np.int32), Grown(np.int64, 0)
+        self.ids, self.id_ends, self.skipped = Grown(np.int32), Grown(np.int64, 0), Grown(np.int64)
+
+    def skips(self, places: np.ndarray) -> np.ndarray:
+        """The merge at each place and all that were skipped before it, as columns; -1 where there are fewer."""
+        columns = []
+        while (places >= 0).any():
+            columns.append(np.where(places >= 0, self.merges.all[places], -1))
+            places = np.where(places >= 0, self.skipped.all[self.nodes_of(places)], -1)
+        return np.stack(columns, axis=1) if columns else np.empty((len(places), 0), np.int64)
+
+    def nodes_of(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.merge_ends.all, places.clip(min=0), side="right") - 1
+
+
 class PieceEncoder:
     """Pieces of a model file; spaces stand for the model's space mark, and the mark itself is encoded as bytes."""
 
@@ -64,12 +114,12 @@ class PieceEncoder:
         halves = sorted((self.ranks[a] * len(self.ranked) + self.ranks[b], rank) for piece, rank in self.ranks.items()
                         for i in range(1, len(piece)) if (a := piece[:i]) in self.ranks and (b := piece[i:]) in self.ranks)
         self.pairs, self.joined = np.array(halves, np.int64).reshape(-1, 2).T.copy()
-        self.limit, self.seed, self.known = int(dropout * 2**32), seed, {}
+        self.limit, self.seed, self.trees = int(dropout * 2**32), seed, WordTrees()
 
     def _skips(self, entries: np.ndarray, keys: np.ndarray) -> np.ndarray:
         return (entries.astype(np.uint64) ^ keys) * np.uint64(SPREAD) >> np.uint64(32) < self.limit
 
-    def _pieces(self, part: str, key: int) -> bytes:
+    def _pieces(self, part: str, key: int) -> np.ndarray:
         # Pieces are linked by position; the empty piece at `end` follows the last one and all that were merged away.
         end, ranks = len(part), self.ranks
         pieces, left, right = [*part, ""], list(range(-1, end)), list(range(1, end + 2))
@@ -93,7 +143,7 @@ class PieceEncoder:
         out: list[int] = []
         for piece in filter(None, pieces):
             out += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
-        return np.array(out, np.int32).tobytes()
+        return np.array(out, np.int32)
 
     def _entries(self, first: np.ndarray, second: np.ndarray, at: np.ndarray) -> np.ndarray:
         pair = first * len(self.ranked) + second
@@ -101,75 +151,98 @@ class PieceEncoder:
         known = (self.pairs[place] == pair) & (first >= 0) & (second >= 0)
         return np.where(known, self.joined[place] << 32 | at, NOTHING)
 
-    def _pieces_of_many(self, parts: list[str], keys: np.ndarray | int, merges: list | None = None) -> list[bytes]:
-        """What _pieces gives for each part: one step of every part's agenda at a time. Parts hold known characters only.
+    def _grow(self, words: list[str], places: np.ndarray) -> None:
+        """Adds a node for each word, with the merge at its place (-1: none) and those before it skipped.
 
-        With a list for the merges, none is skipped, and the list gets each step's rows and entries.
+        Makes one step of every word's agenda at a time.  Words are short and hold known characters only.
         """
-        n, sizes = len(parts), np.array([len(p) for p in parts])
-        width, keys = sizes.max(), np.broadcast_to(np.asarray(keys, np.uint64), n)
+        n, sizes, trees = len(words), np.array([len(w) for w in words]), self.trees
+        width, skips = sizes.max(), trees.skips(places)
+        to_skip = (skips >= 0).sum(axis=1)
         inside = np.arange(width + 1) < sizes[:, None]
-        # The last column follows every part's last piece and, as column -1, comes before its first.
+        # The last column follows every word's last piece and, as column -1, comes before its first.
         pieces = np.full((n, width + 1), -1)
-        pieces[inside] = self.characters[np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)]
+        pieces[inside] = self.characters[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
         left, right = (np.tile(np.arange(width + 1) + step, (n, 1)) for step in (-1, 1))
         agenda = np.full((n, width + 1), NOTHING)
         agenda[:, :-1] = self._entries(pieces[:, :-1], pieces[:, 1:], np.arange(width))
-        rows = np.arange(n)
+        row, merged = np.arange(n), [(np.empty(0, np.int64),) * 2]
+        rows = row
         while len(rows):
             at = agenda[rows].argmin(axis=1)
             entry = agenda[rows, at]
             rows, at, entry = (x[entry != NOTHING] for x in (rows, at, entry))
             agenda[rows, at] = NOTHING
-            row = rows
-            if merges is not None:
-                merges.append((row, entry))
-            elif self.limit:
-                merged = ~self._skips(entry, keys[rows])
-                row, at, entry = rows[merged], at[merged], entry[merged]
+            skip = (skips[rows] == entry[:, None]).any(axis=1)
+            to_skip[rows[skip]] -= 1
+            row, at, entry = rows[~skip], at[~skip], entry[~skip]
+            late = to_skip[row] == 0
+            merged.append((row[late], entry[late]))
             other = right[row, at]
             before, after = left[row, at], right[row, other]
             pieces[row, at], pieces[row, other], agenda[row, other] = entry >> 32, -1, NOTHING
             right[row, at], left[row, after] = after, at
             agenda[row, before] = self._entries(pieces[row, before], pieces[row, at], before)
             agenda[row, at] = self._entries(pieces[row, at], pieces[row, after], at)
+        first, rows, entries = len(trees.skipped.all), *map(np.concatenate, zip(*merged))
+        trees.children.held[places[places >= 0]] = first + np.flatnonzero(places >= 0)
+        trees.words += words
+        trees.skipped.add(places)
+        trees.merge_ends.add(trees.merges.size + np.cumsum(np.bincount(rows, minlength=n)))
+        trees.merges.add(entries[np.argsort(rows, kind="stable")])
+        trees.children.add(np.full(len(entries), -1))
         left_over = pieces >= 0
-        ids = self.ranked_ids[pieces[left_over]].tobytes()
-        ends = (4 * np.cumsum(left_over.sum(axis=1))).tolist()
-        return [ids[start:end] for start, end in zip([0, *ends], ends)]
+        trees.id_ends.add(trees.ids.size + np.cumsum(left_over.sum(axis=1)))
+        trees.ids.add(self.ranked_ids[pieces[left_over]])
+
+    def _grow_all(self, words: list[str], places: np.ndarray) -> None:
+        order = np.argsort([len(w) for w in words], kind="stable")
+        for some in np.split(order, range(MANY, len(order), MANY)):
+            if len(some):
+                self._grow([words[i] for i in some.tolist()], places[some])
 
     def _is_short(self, part: str) -> bool:
         return len(part) <= LONGEST_OF_MANY and self.alphabet.issuperset(part)
 
-    def _learn(self, parts: list[str]) -> None:
-        """Remembers parts as their pieces and merges; long ones, where some merge is nearly always skipped, as None then."""
-        short = []
-        for part in parts:
-            if self._is_short(part):
-                short.append(part)
-            else:
-                self.known[part] = (None if self.limit else self._pieces(part, 0), b"")
-        short.sort(key=len)
-        for start in range(0, len(short), MANY):
-            some, merges = short[start:start + MANY], []
-            pieces = self._pieces_of_many(some, 0, merges)
-            rows, entries = map(np.concatenate, zip(*merges))
-            path = entries[np.argsort(rows, kind="stable")].tobytes()
-            ends = (8 * np.cumsum(np.bincount(rows, minlength=len(some)))).tolist()
-            self.known.update(zip(some, zip(pieces, (path[a:b] for a, b in zip([0, *ends], ends)))))
-
-    def _vary(self, parts: list[str], pieces: list[bytes | None], merges: list[bytes], keys: np.ndarray) -> None:
-        """Replaces the pieces of all parts that have a merge to skip."""
-        sizes = np.fromiter(map(len, merges), np.int64, len(merges)) // 8
-        skips = self._skips(np.frombuffer(b"".join(merges), np.int64), np.repeat(keys, sizes))
-        changed = np.unique(np.repeat(np.arange(len(parts)), sizes)[skips])
-        changed = changed[np.argsort([len(parts[i]) for i in changed.tolist()], kind="stable")]
-        for start in range(0, len(changed), MANY):
-            some = changed[start:start + MANY]
-            for i, new in zip(some.tolist(), self._pieces_of_many([parts[i] for i in some.tolist()], keys[some])):
-                pieces[i] = new
-        for i in [i for i, own in enumerate(pieces) if own is None]:
-            pieces[i] = self._pieces(parts[i], int(keys[i]))
+    def _nodes(self, parts: list[str], keys: np.ndarray) -> np.ndarray:
+        """The node that each part's skips lead to; -1 for parts that aren't remembered."""
+        trees = self.trees
+        new = sorted(filter(self._is_short, set(parts).difference(trees.roots)))
+        first = len(trees.words)
+        self._grow_all(new, np.full(len(new), -1))
+        trees.roots.update(zip(trees.words[first:], range(first, len(trees.words))))
+        nodes = np.fromiter(map(trees.roots.get, parts, repeat(-1)), np.int64, len(parts))
+        rows = np.flatnonzero(nodes >= 0) if self.limit else nodes[:0]
+        while len(rows):
+            starts = trees.merge_ends.all[nodes[rows]]
+            sizes = trees.merge_ends.all[nodes[rows] + 1] - starts
+            places = _ranges(starts, sizes)
+            skipped = np.flatnonzero(self._skips(trees.merges.all[places], np.repeat(keys[rows], sizes)))
+            own, at = np.unique(np.repeat(np.arange(len(rows)), sizes)[skipped], return_index=True)
+            rows, places = rows[own], places[skipped[at]]
+            missing = np.unique(places[trees.children.all[places] < 0])
+            self._grow_all([trees.words[i] for i in trees.nodes_of(missing).tolist()], missing)
+            nodes[rows] = trees.children.all[places]
+        return nodes
+
+    def _encode_parts(self, parts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts, one part after the other, and how many each has."""
+        if len(self.trees.words) > MOST_KNOWN:
+            self.trees = WordTrees()
+        nodes, trees = self._nodes(parts, keys), self.trees
+        others = {i: self._pieces(parts[i], int(keys[i])) for i in np.flatnonzero(nodes < 0).tolist()}
+        known = nodes >= 0
+        starts = trees.id_ends.all[nodes[known]]
+        counts = np.zeros(len(parts), np.int64)
+        counts[known] = trees.id_ends.all[nodes[known] + 1] - starts
+        ids = trees.ids.all[_ranges(starts, counts[known])]
+        if others:
+            counts[~known] = [len(own) for own in others.values()]
+            every = np.empty(counts.sum(), np.int32)
+            of_known = np.repeat(known, counts)
+            every[of_known], every[~of_known] = ids, np.concatenate(list(others.values()))
+            ids = every
+        return ids, counts
 
     def encode_all(self, texts: list[str], keys: np.ndarray | None = None) -> list[np.ndarray]:
         """Ids of each text's pieces, with a space before it as the model expects; none for an empty text.
@@ -179,21 +252,14 @@ class PieceEncoder:
         own = [PART.findall(" " + text) if text else [] for text in texts]
         parts, counts = list(chain.from_iterable(own)), np.array([len(p) for p in own], np.int64)
         ends = np.cumsum(counts)
-        if len(self.known) > MOST_KNOWN:
-            self.known.clear()
-        self._learn(sorted(set(parts).difference(self.known)))
-        pieces = [self.known[part][0] for part in parts]
-        if self.limit and parts:
-            of_text = np.zeros(len(texts), np.uint64) if keys is None else np.asarray(keys, np.int64).view(np.uint64)
-            of_text = mix(of_text ^ mix(np.full(len(texts), self.seed + 1, np.uint64)))
-            place = np.arange(len(parts)) - np.repeat(ends - counts, counts)
-            of_part = mix(np.repeat(of_text, counts) + place.astype(np.uint64))
-            for start in range(0, len(parts), AT_ONCE):
-                at = slice(start, start + AT_ONCE)
-                some = pieces[at]
-                self._vary(parts[at], some, [self.known[part][1] for part in parts[at]], of_part[at])
-                pieces[at] = some
-        return [np.frombuffer(b"".join(pieces[end - n:end]), np.int32) for end, n in zip(ends.tolist(), counts.tolist())]
+        of_text = np.zeros(len(texts), np.uint64) if keys is None else np.asarray(keys, np.int64).view(np.uint64)
+        of_text = mix(of_text ^ mix(np.full(len(texts), self.seed + 1, np.uint64)))
+        place = np.arange(len(parts)) - np.repeat(ends - counts, counts)
+        of_part = mix(np.repeat(of_text, counts) + place.astype(np.uint64))
+        found = [self._encode_parts(parts[i:i + AT_ONCE], of_part[i:i + AT_ONCE]) for i in range(0, len(parts), AT_ONCE)]
+        ids, sizes = map(np.concatenate, zip((np.empty(0, np.int32), np.zeros(1, np.int64)), *found))
+        at = np.cumsum(sizes)[np.concatenate([[0], ends])]
+        return [ids[start:end] for start, end in zip(at.tolist(), at[1:].tolist())]
 
     def encode(self, text: str) -> np.ndarray:
         return self.encode_all([text])[0]
@@ -208,23 +274,26 @@ def model_bytes(path: str | None = None) -> bytes:
         return file.read()
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(model: bytes, dropout: float, seed: int) -> PieceEncoder:
+    """The encoder that all tasks of a Python worker share, with the words that it has learned."""
+    return PieceEncoder(model, dropout, seed)
+
+
 def encoded(docs: DataFrame, model: bytes, dropout: float = DROPOUT, seed: int = 0, by: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """One row per document: doc_id, n_tokens, lossless (whether the pieces decode to the text) and tokens.
 
     Null and empty texts have no tokens.  Equal texts get other tokens where they differ in a column of `by`.  Other columns
     of docs are ignored.
     """
-    encoder: list[PieceEncoder] = []
-
     def encode(batches):
-        if not encoder:
-            encoder.append(PieceEncoder(model, dropout, seed))
+        encoder = worker_encoder(model, dropout, seed)
         for batch in batches:
             for start, end in text_slices(batch.column("text")):
                 rows = batch.slice(start, end - start)
                 texts = rows.column("text").fill_null("").to_pylist()
-                tokens = encoder[0].encode_all(texts, rows.column("key").to_numpy())
-                same = [encoder[0].decode(ids.tolist()) == text for ids, text in zip(tokens, texts)]
+                tokens = encoder.encode_all(texts, rows.column("key").to_numpy())
+                same = [encoder.decode(ids.tolist()) == text for ids, text in zip(tokens, texts)]
                 at = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(at).astype(np.int64)), pa.array(same),
                                                   pa.ListArray.from_arrays(at, np.concatenate(tokens))], names=["doc_id", "n_tokens", "lossless", "tokens"])

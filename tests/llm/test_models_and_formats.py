@@ -66,7 +66,9 @@ def test_parts_merged_side_by_side_equal_those_merged_alone(model):
     parts = sorted({" " + "".join(random.choice(list("aeinorst."), random.integers(1, 20))) for _ in range(400)} | {" ", "a"})
     for dropout in (0.0, 0.3):
         encoder = piece_encoding.PieceEncoder(model, dropout, 3)
-        assert encoder._pieces_of_many(parts, 1) == [encoder._pieces(part, 1) for part in parts]
+        for key in (1, 2, 1):
+            ids, counts = encoder._encode_parts(parts, np.full(len(parts), key, np.uint64))
+            assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == [encoder._pieces(part, key).tolist() for part in parts]
 
 
 def test_a_word_gets_new_pieces_at_each_place_and_in_each_copy(spark, model):
@@ -81,15 +83,22 @@ def test_a_word_gets_new_pieces_at_each_place_and_in_each_copy(spark, model):
     assert len(set(tokens)) == 2
 
 
-def test_remembered_words_get_the_pieces_that_merging_alone_gives(model):
+def test_remembered_words_get_the_pieces_that_merging_alone_gives(model, monkeypatch):
     text = "remembered words and unremembered ones, naïve \U0001f600 " * 40
     encoder = piece_encoding.PieceEncoder(model, 0.1, 3)
-    seen = []
-    vary = encoder._vary
-    encoder._vary = lambda parts, pieces, merges, keys: (vary(parts, pieces, merges, keys), seen.append((parts, pieces, keys)))
-    encoder.encode(text)
-    parts, pieces, keys = seen[0]
-    assert pieces == [encoder._pieces(part, int(key)) for part, key in zip(parts, keys)]
+    seen, encode = [], encoder._encode_parts
+
+    def watched(parts, keys):
+        seen.append((parts, keys, *encode(parts, keys)))
+        return seen[-1][2:]
+
+    encoder._encode_parts = watched
+    whole = encoder.encode(text)
+    monkeypatch.setattr(piece_encoding, "MOST_KNOWN", 20)
+    monkeypatch.setattr(piece_encoding, "AT_ONCE", 7)
+    assert encoder.encode(text).tolist() == whole.tolist()
+    for parts, keys, ids, counts in seen:
+        assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == [encoder._pieces(p, int(k)).tolist() for p, k in zip(parts, keys)]
 
 
 def test_nearest_vectors_recall(spark):

@@ -23,6 +23,7 @@ JOBS = {
     "salary_ranges_by_currency": postings.salary_ranges_by_currency,
     "posting_trend_daily": postings.posting_trend_daily,
     "posting_freshness": postings.posting_freshness,
+    "payload_field_profile": postings.payload_field_profile,
     "salary_min_above_max": postings.salary_min_above_max,
     "quality_checks": postings.quality_checks,
     "layer_counts": postings.layer_counts,
@@ -34,6 +35,7 @@ JOBS = {
     "gold_topic_audit": postings.gold_topic_audit,
     "gold_compaction": streams.gold_compaction,
     "silver_compaction": streams.silver_compaction,
+    "stream_lag_monitor": streams.stream_lag_monitor,
     "gold_legacy_backfill": legacy.gold_legacy_backfill,
     "recent_gold": postings.recent_gold,
     # skills

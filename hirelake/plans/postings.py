@@ -18,6 +18,7 @@ from hirelake.operators.parse import (
     parsed_postings_view,
     silver_rows,
 )
+from hirelake.operators.profile import field_profile
 from hirelake.operators.sequence import with_global_sequence
 from hirelake.schemas import ARRIVAL_ORDER, GOLD_COLUMNS, MESSAGE_ID, SILVER_COLUMNS
 from hirelake.session import new_work_folder, read_folder, read_table
@@ -68,6 +69,11 @@ def parse_postings_job(spark: SparkSession, root: str) -> DataFrame:
     return parsed_postings_view(_messages(spark, root))
 
 
+def payload_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every field that posting payloads hold, with its JSON types, to see what the posting schema drops."""
+    return field_profile(posting_log(spark, root))
+
+
 def silver(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows (valid messages, repeats kept) computed in batch."""
     return silver_rows(_messages(spark, root))

@@ -20,7 +20,7 @@ from hirelake.session import new_work_folder, read_table
 from hirelake.sinks.compaction import CompactedFolder
 from hirelake.sinks.gold_store import GoldStore
 from hirelake.sources.message_log import MESSAGE_COLUMNS, SEGMENT_MESSAGES, TopicSource, land_topic, log_schema, start_offsets_at
-from hirelake.streaming import medallion, running
+from hirelake.streaming import lag, medallion, running
 from hirelake.streaming.medallion import DRAIN, LakeLayout
 
 # Messages per micro-batch of the jobs that limit their rate.  The others take all that the topic holds at once, so that
@@ -230,6 +230,18 @@ def lake_job_runs(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "run int, layer string, rows bigint")
 
 
+def stream_lag_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """How far each layer lags behind the topic, where Gold stopped after the older half and the others took all."""
+    work = new_work_folder(spark, "lag")
+    older, newer = _halves(read_table(spark, root, "posting_log"))
+    source, layout = TopicSource(log_path=f"{work}/topic"), LakeLayout(root=f"{work}/lake")
+    land_topic(older, source.log_path, ordered=False)
+    medallion.await_all(medallion.start_medallion(spark, source, layout, _gold(spark, root, work)))
+    land_topic(newer, source.log_path, ordered=False, append=True)
+    medallion.await_all({layer: medallion.start_layer(spark, source, layout, layer) for layer in medallion.LAYERS if layer != "gold"})
+    return lag.layer_lag(spark, source, layout)
+
+
 def stream_restart_resume(spark: SparkSession, root: str, cap: int = RESTART_BATCH_CAP) -> DataFrame:
     """Run the layers, stop them after their first micro-batch, restart from the
     checkpoints and drain; returns the Silver rows written over both runs."""

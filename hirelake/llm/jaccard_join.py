@@ -29,6 +29,8 @@ KEY_HASHES, KEY_RUN = 96, 4
 SMALL = 24
 #: Shingles that one task holds of a group; larger groups are split.
 BLOCK_SHINGLES = 2_000_000
+#: Bits of the bitmap that keeps most texts without a partner out of the shuffle: 16 MB, whatever the number of documents.
+BITMAP_BITS = 1 << 27
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -150,6 +152,18 @@ def _search(members: DataFrame, percent: int) -> DataFrame:
     return members.sortWithinPartitions("first", "block").mapInArrow(search, "a long, b long, first long")
 
 
+def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows whose doc_id is in ids, and a few others: those whose hash meets the same bit of a bitmap of fixed size."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_BITS))
+    placed = ids.select(F.bitmap_bucket_number(place).alias("_bucket"), F.bitmap_bit_position(place).alias("_bit"))
+    # Dealt by bucket first, so that each piece of the bitmap is built in one place.
+    bitmap = placed.repartition("_bucket").groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), 1)
+    met = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
+    return rows.join(F.broadcast(bitmap), F.bitmap_bucket_number(place) == F.col("_bucket")).where(met).select(*rows.columns)
+
+
 def similar_links(docs: DataFrame, sketched: DataFrame, size: int = SHINGLE, percent: int = PERCENT,
                   block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Links (a, b) between nodes that connect whatever the similarity join connects."""
@@ -168,7 +182,7 @@ def similar_links(docs: DataFrame, sketched: DataFrame, size: int = SHINGLE, per
                                               pa.array([s.tobytes() for s in found], pa.binary())], names=["id", "shingles"])
 
     ids = meets.select("doc_id").distinct().hint("shuffle_hash")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id").select(F.col("text").cast("string"))
+    texts = likely_among(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), meets).join(ids, "doc_id").select("text")
     shingles = texts.mapInArrow(sets, "id long, shingles binary")
     members = meets.join(shingles, "id").join(blocks, "first")
     home = F.pmod(F.xxhash64("id"), "blocks")

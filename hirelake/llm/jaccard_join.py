@@ -178,26 +178,32 @@ def similar_links(docs: DataFrame, sketched: DataFrame, size: int = SHINGLE, per
     def sets(batches):
         for batch in batches:
             found = list(shingle_sets(batch.column("text"), size))
-            yield pa.RecordBatch.from_arrays([pa.array([set_node(s) for s in found], pa.int64()),
-                                              pa.array([s.tobytes() for s in found], pa.binary())], names=["id", "shingles"])
-
-    ids = meets.select("doc_id").distinct().hint("shuffle_hash")
-    texts = likely_among(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), meets).join(ids, "doc_id").select("text")
-    shingles = texts.mapInArrow(sets, "id long, shingles binary")
-    members = meets.join(shingles, "id").join(blocks, "first")
+            yield pa.RecordBatch.from_arrays([pa.array([set_node(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary()),
+                                              batch.column("places")], names=["node", "shingles", "places"])
+
+    def with_sets(placed: DataFrame) -> DataFrame:
+        # A text takes along all places that its set goes to, so that sets, which are larger than texts, are only moved there.
+        places = placed.groupBy("doc_id").agg(F.collect_list(F.struct("id", "first", "block", "asks")).alias("places"))
+        texts = likely_among(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), meets).join(
+            places.hint("shuffle_hash"), "doc_id").select("text", "places")
+        made = texts.mapInArrow(sets, "node long, shingles binary, places array<struct<id: long, first: long, block: long, asks: boolean>>")
+        # Rows with one doc_id may hold different texts.
+        return made.select("shingles", F.explode(F.filter("places", lambda place: place["id"] == F.col("node"))).alias("place")).select("place.*", "shingles")
+
+    members = meets.join(blocks, "first")
     home = F.pmod(F.xxhash64("id"), "blocks")
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)
-    placed = members.select("first", "id", "shingles", "blocks", F.lit(True).alias("asks"), F.explode(
-        F.when(F.col("id") == F.col("first"), every).otherwise(F.array(home))).alias("block"))
-    found = stored(_search(placed, percent), "shingle-links")
+    placed = members.withColumn("asks", F.lit(True)).withColumn("block", F.explode(
+        F.when(F.col("id") == F.col("first"), every).otherwise(F.array(home))))
+    found = stored(_search(with_sets(placed), percent), "shingle-links")
     # In a split group, whatever isn't connected to the group's first member asks in all blocks.
     split = members.where("blocks > 1")
     apart = found.where("b is null").select(F.col("a").alias("id"), "first").distinct().join(
         blocks.where("blocks > 1").select("first"), "first")
     if not apart.isEmpty():
-        asking = split.join(apart, ["first", "id"]).select("first", "id", "shingles", F.lit(True).alias("asks"), F.explode(every).alias("block"))
-        asked = split.join(apart, ["first", "id"], "left_anti").select("first", "id", "shingles", F.lit(False).alias("asks"), home.alias("block"))
-        found = found.unionByName(_search(asking.unionByName(asked), percent))
+        asking = split.join(apart, ["first", "id"]).withColumn("asks", F.lit(True)).withColumn("block", F.explode(every))
+        asked = split.join(apart, ["first", "id"], "left_anti").withColumn("asks", F.lit(False)).withColumn("block", home)
+        found = found.unionByName(_search(with_sets(asking.unionByName(asked)), percent))
     return found.where("b is not null").select("a", "b")
 
 

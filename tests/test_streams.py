@@ -108,6 +108,18 @@ def test_a_batch_without_a_cap_reads_many_segments_in_many_tasks(spark, root, wo
     assert len(medallion.read_silver(spark, layout).inputFiles()) > 1
 
 
+def test_landing_shuffles_messages_once(spark, root, work_dir):
+    context = spark.sparkContext
+    log = read_table(spark, root, "posting_log", spread=False)
+    context.setJobGroup(work_dir, "landing")
+    try:
+        land_topic(log, f"{work_dir}/topic", 300, ordered=False)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    # One job for the shuffle, one for the files.
+    assert len(context.statusTracker().getJobIdsForGroup(work_dir)) == 2
+
+
 def test_receipts_count_messages_not_lines(spark, work_dir):
     from hirelake.schemas import MESSAGE_LOG_SCHEMA
 

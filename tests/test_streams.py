@@ -108,6 +108,16 @@ def test_a_batch_without_a_cap_reads_many_segments_in_many_tasks(spark, root, wo
     assert len(medallion.read_silver(spark, layout).inputFiles()) > 1
 
 
+def test_sizes_of_batches_take_one_job_each(spark, root, monkeypatch):
+    from hirelake.streaming import metrics
+
+    followed, wait = [], metrics.await_all
+    monkeypatch.setattr(metrics, "await_all", lambda queries: (followed.extend(queries.values()), wait(queries)))
+    sizes = streams.rate_limited_batches(spark, root, cap=300).collect()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(str(followed[0].runId))
+    assert len(sizes) > 1 and len(jobs) == len(sizes)
+
+
 def test_landing_shuffles_messages_once(spark, root, work_dir):
     context = spark.sparkContext
     log = read_table(spark, root, "posting_log", spread=False)

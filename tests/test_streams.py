@@ -175,6 +175,18 @@ def test_stream_batch_metrics(spark, root):
     assert sum(r["accepted"] for r in metrics) == parsed.where("valid AND title IS NOT NULL").count()
 
 
+@pytest.mark.parametrize("job", [streams.rate_limited_batches, streams.stream_batch_metrics])
+def test_capped_streams_write_local_checkpoints_the_quick_way(spark, data_dir, monkeypatch, job):
+    from hirelake import session
+    from hirelake.streaming import metrics
+
+    used, wait = [], metrics.await_all
+    monkeypatch.setattr(metrics, "await_all", lambda queries: (used.append(spark.conf.get(session.CHECKPOINT_WRITER, None)), wait(queries)))
+    assert job(spark, f"{data_dir}/sf0.001", cap=300).count() > 0
+    assert used == [session.PLAIN_CHECKPOINT_WRITER]
+    assert spark.conf.get(session.CHECKPOINT_WRITER, None) is None
+
+
 def test_layout_overrides():
     from hirelake.streaming.medallion import LakeLayout
 

@@ -187,6 +187,20 @@ def test_capped_streams_write_local_checkpoints_the_quick_way(spark, data_dir, m
     assert spark.conf.get(session.CHECKPOINT_WRITER, None) is None
 
 
+def test_small_gold_batches_are_not_shuffled(spark, data_dir, work_dir):
+    from hirelake.sinks.gold_store import GoldStore
+    from hirelake.streaming import medallion
+
+    land_topic(read_table(spark, f"{data_dir}/sf0.001", "posting_log"), f"{work_dir}/topic", 100)
+    gold = GoldStore(spark, f"{work_dir}/gold").initialise(read_table(spark, f"{data_dir}/sf0.001", "serving_jobs"))
+    source = TopicSource(log_path=f"{work_dir}/topic", max_messages_per_batch=100)
+    query = medallion.start_layer(spark, source, medallion.LakeLayout(root=f"{work_dir}/lake"), "gold", gold)
+    medallion.await_all({"gold": query})
+    batches = query.lastProgress["batchId"] + 1
+    # One job to see whether the batch is empty, one to write it.
+    assert batches > 1 and len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 2 * batches
+
+
 def test_layout_overrides():
     from hirelake.streaming.medallion import LakeLayout
 

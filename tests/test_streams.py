@@ -21,6 +21,17 @@ def root(request, data_dir):
     return f"{data_dir}/{request.param}"
 
 
+@pytest.fixture
+def small_topic(spark, work_dir):
+    """A folder of tables with 30 made-up messages and an empty serving table."""
+    from hirelake.schemas import MESSAGE_LOG_SCHEMA
+
+    rows = [(None, f'{{"id":"{i % 7}","title":"a"}}'.encode(), "t", 0, i, dt.datetime(2026, 1, 1)) for i in range(30)]
+    spark.createDataFrame(rows, MESSAGE_LOG_SCHEMA).write.parquet(f"{work_dir}/posting_log.parquet")
+    spark.createDataFrame([], GOLD_SCHEMA).write.parquet(f"{work_dir}/serving_jobs.parquet")
+    return work_dir
+
+
 def test_replay_equals_table_without_repeats(spark, root):
     got = streams.stream_replay_earliest(spark, root, cap=300)
     table = read_table(spark, root, "posting_log").dropDuplicates(["topic", "partition", "offset"])
@@ -147,6 +158,16 @@ def test_restart_gives_one_run_result(spark, root):
     assert _rows(silver) == _rows(postings.silver(spark, root))
 
 
+def test_both_runs_of_a_restart_write_local_checkpoints_the_quick_way(spark, small_topic, monkeypatch):
+    from hirelake import session
+    from hirelake.streaming import medallion
+
+    used, start = [], medallion.start_medallion
+    monkeypatch.setattr(medallion, "start_medallion", lambda *given: (used.append(spark.conf.get(session.CHECKPOINT_WRITER, None)), start(*given))[1])
+    assert streams.stream_restart_resume(spark, small_topic, cap=10).count() == 30
+    assert used == [session.PLAIN_CHECKPOINT_WRITER] * 2
+
+
 def test_running_counts_equal_batch(spark, root):
     assert _rows(streams.stream_company_counts(spark, root)) == _rows(postings.jobs_by_company(spark, root))
     assert _rows(streams.stream_skill_counts(spark, root)) == _rows(skill_events.skill_event_counts(spark, root))
@@ -176,29 +197,29 @@ def test_stream_batch_metrics(spark, root):
 
 
 @pytest.mark.parametrize("job", [streams.rate_limited_batches, streams.stream_batch_metrics])
-def test_capped_streams_write_local_checkpoints_the_quick_way(spark, data_dir, monkeypatch, job):
+def test_capped_streams_write_local_checkpoints_the_quick_way(spark, small_topic, monkeypatch, job):
     from hirelake import session
     from hirelake.streaming import metrics
 
     used, wait = [], metrics.await_all
     monkeypatch.setattr(metrics, "await_all", lambda queries: (used.append(spark.conf.get(session.CHECKPOINT_WRITER, None)), wait(queries)))
-    assert job(spark, f"{data_dir}/sf0.001", cap=300).count() > 0
+    assert job(spark, small_topic, cap=10).count() == 3
     assert used == [session.PLAIN_CHECKPOINT_WRITER]
     assert spark.conf.get(session.CHECKPOINT_WRITER, None) is None
 
 
-def test_small_gold_batches_are_not_shuffled(spark, data_dir, work_dir):
+def test_small_gold_batches_are_not_shuffled(spark, small_topic):
     from hirelake.sinks.gold_store import GoldStore
     from hirelake.streaming import medallion
 
-    land_topic(read_table(spark, f"{data_dir}/sf0.001", "posting_log"), f"{work_dir}/topic", 100)
-    gold = GoldStore(spark, f"{work_dir}/gold").initialise(read_table(spark, f"{data_dir}/sf0.001", "serving_jobs"))
-    source = TopicSource(log_path=f"{work_dir}/topic", max_messages_per_batch=100)
-    query = medallion.start_layer(spark, source, medallion.LakeLayout(root=f"{work_dir}/lake"), "gold", gold)
+    land_topic(read_table(spark, small_topic, "posting_log"), f"{small_topic}/topic", 10)
+    gold = GoldStore(spark, f"{small_topic}/gold").initialise(read_table(spark, small_topic, "serving_jobs"))
+    source = TopicSource(log_path=f"{small_topic}/topic", max_messages_per_batch=10)
+    query = medallion.start_layer(spark, source, medallion.LakeLayout(root=f"{small_topic}/lake"), "gold", gold)
     medallion.await_all({"gold": query})
     batches = query.lastProgress["batchId"] + 1
     # One job to see whether the batch is empty, one to write it.
-    assert batches > 1 and len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 2 * batches
+    assert batches == 3 and len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 2 * batches
 
 
 def test_layout_overrides():

@@ -10,11 +10,15 @@ equal skips share one result.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain, repeat
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +35,8 @@ PART = re.compile(r" *[^ \n]+| +|\n")
 MOST_KNOWN, AT_ONCE = 800_000, 200_000
 #: So many parts are merged side by side, if they have no more characters than this; longer ones one by one.
 MANY, LONGEST_OF_MANY = 8192, 32
+#: A Python worker forgets its encoder after so many seconds without a task that encodes.
+IDLE_SECONDS = 3.0
 #: Spreads an agenda entry and a part's key over the bits that decide on a skip; and the entry of a pair that can't merge.
 SPREAD, NOTHING = 0x9E3779B97F4A7C15, np.iinfo(np.int64).max
 
@@ -275,11 +281,36 @@ def model_bytes(path: str | None = None) -> bytes:
 
 
 @lru_cache(maxsize=1)
-def worker_encoder(model: bytes, dropout: float, seed: int) -> PieceEncoder:
-    """The encoder that all tasks of a Python worker share, with the words that it has learned."""
+def _kept_encoder(model: bytes, dropout: float, seed: int) -> PieceEncoder:
     return PieceEncoder(model, dropout, seed)
 
 
+def _forget_encoder() -> None:
+    _kept_encoder.cache_clear()
+    # The C library keeps freed memory for the process unless it is told to give it back; not every one can.
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+_forgetting: list[Timer] = []
+
+
+@contextmanager
+def worker_encoder(model: bytes, dropout: float, seed: int, idle: float = IDLE_SECONDS) -> Iterator[PieceEncoder]:
+    """The encoder that all tasks of a Python worker share, with the words that it has learned.
+
+    Spark hands the worker on to other stages, so the encoder and its memory go when no task has used it for `idle` seconds.
+    """
+    while _forgetting:
+        _forgetting.pop().cancel()
+    try:
+        yield _kept_encoder(model, dropout, seed)
+    finally:
+        _forgetting.append(Timer(idle, _forget_encoder))
+        _forgetting[-1].daemon = True
+        _forgetting[-1].start()
+
+
 def encoded(docs: DataFrame, model: bytes, dropout: float = DROPOUT, seed: int = 0, by: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """One row per document: doc_id, n_tokens, lossless (whether the pieces decode to the text) and tokens.
 
@@ -287,16 +318,16 @@ def encoded(docs: DataFrame, model: bytes, dropout: float = DROPOUT, seed: int =
     of docs are ignored.
     """
     def encode(batches):
-        encoder = worker_encoder(model, dropout, seed)
-        for batch in batches:
-            for start, end in text_slices(batch.column("text")):
-                rows = batch.slice(start, end - start)
-                texts = rows.column("text").fill_null("").to_pylist()
-                tokens = encoder.encode_all(texts, rows.column("key").to_numpy())
-                same = [encoder.decode(ids.tolist()) == text for ids, text in zip(tokens, texts)]
-                at = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(at).astype(np.int64)), pa.array(same),
-                                                  pa.ListArray.from_arrays(at, np.concatenate(tokens))], names=["doc_id", "n_tokens", "lossless", "tokens"])
+        with worker_encoder(model, dropout, seed) as encoder:
+            for batch in batches:
+                for start, end in text_slices(batch.column("text")):
+                    rows = batch.slice(start, end - start)
+                    texts = rows.column("text").fill_null("").to_pylist()
+                    tokens = encoder.encode_all(texts, rows.column("key").to_numpy())
+                    same = [encoder.decode(ids.tolist()) == text for ids, text in zip(tokens, texts)]
+                    at = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(at).astype(np.int64)), pa.array(same),
+                                                      pa.ListArray.from_arrays(at, np.concatenate(tokens))], names=["doc_id", "n_tokens", "lossless", "tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64(*by).alias("key")).mapInArrow(
         encode, "doc_id long, n_tokens long, lossless boolean, tokens array<int>")

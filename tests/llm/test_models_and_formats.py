@@ -2,6 +2,7 @@
 
 import os
 import time
+import weakref
 
 import numpy as np
 import pytest
@@ -83,6 +84,18 @@ def test_a_word_gets_new_pieces_at_each_place_and_in_each_copy(spark, model):
     assert len(set(tokens)) == 2
 
 
+def test_a_worker_shares_its_encoder_between_tasks_and_forgets_it_when_idle(model):
+    with piece_encoding.worker_encoder(model, 0.1, 0, idle=60) as encoder:
+        kept = weakref.ref(encoder)
+    with piece_encoding.worker_encoder(model, 0.1, 0, idle=0.2) as again:
+        assert again is encoder
+    del encoder, again
+    end = time.monotonic() + 20
+    while kept() and time.monotonic() < end:
+        time.sleep(0.05)
+    assert kept() is None
+
+
 def test_remembered_words_get_the_pieces_that_merging_alone_gives(model, monkeypatch):
     text = "remembered words and unremembered ones, naïve \U0001f600 " * 40
     encoder = piece_encoding.PieceEncoder(model, 0.1, 3)

@@ -213,7 +213,8 @@ def quality_scores(docs: DataFrame, field: LineField) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end, texts in _slices(batch):
-                value = _sigmoid(field.quality(*line_features(texts)))
+                # Sums differ in their last digits with a text's place among others.
+                value = np.round(_sigmoid(field.quality(*line_features(texts))), 12)
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(start, end - start), pa.array(value)], names=["doc_id", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain, repeat
+from itertools import chain, compress, repeat
 from threading import Timer
 
 import numpy as np
@@ -33,12 +33,12 @@ DROPOUT = 0.1
 PART = re.compile(r" *[^ \n]+| +|\n")
 #: Nodes to remember, at about 200 bytes each, and parts that are looked up at once; both only bound the memory.
 MOST_KNOWN, AT_ONCE = 800_000, 200_000
-#: So many parts are merged side by side, if they have no more characters than this; longer ones one by one.
-MANY, LONGEST_OF_MANY = 8192, 32
+#: So many parts are merged side by side, if they have no more than 2**PLACE_BITS characters; longer ones one by one.
+MANY, PLACE_BITS = 8192, 5
 #: A Python worker forgets its encoder after so many seconds without a task that encodes.
 IDLE_SECONDS = 3.0
 #: Spreads an agenda entry and a part's key over the bits that decide on a skip; and the entry of a pair that can't merge.
-SPREAD, NOTHING = 0x9E3779B97F4A7C15, np.iinfo(np.int64).max
+SPREAD, NOTHING = 0x9E3779B97F4A7C15, np.iinfo(np.int32).max
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -46,6 +46,31 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
+class PairTable:
+    """What two pieces merge into.  Most pairs have one of 2**BITS slots for themselves; those that share one are searched for."""
+
+    BITS, SHARED = 18, -1
+
+    def __init__(self, merges: list[tuple[int, int, int]]):
+        first, second, joined = np.array(sorted(merges), np.int64).reshape(-1, 3).T
+        # The last pair equals no other and stands for those that don't merge.
+        self.pairs, self.joined = np.append(first << 32 | second, -2), np.append(joined, 0).astype(np.int32)
+        slots, at, counts = np.unique(self._slots(self.pairs[:-1]), return_index=True, return_counts=True)
+        self.table = np.full(1 << self.BITS, len(first), np.int32)
+        self.table[slots] = np.where(counts == 1, at, self.SHARED)
+
+    def _slots(self, pairs: np.ndarray) -> np.ndarray:
+        return (pairs.view(np.uint64) * np.uint64(SPREAD) >> np.uint64(64 - self.BITS)).view(np.int64)
+
+    def merged(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The merged pieces, and for which pairs there is one; there is none where a piece is -1."""
+        pairs = first.astype(np.int64) << 32 | second
+        at = self.table[self._slots(pairs)]
+        shared = np.flatnonzero(at == self.SHARED)
+        at[shared] = np.searchsorted(self.pairs[:-1], pairs[shared])
+        return self.joined[at], self.pairs[at] == pairs
+
+
 class Grown:
     """An array that grows at its end."""
 
@@ -117,9 +142,9 @@ class PieceEncoder:
         self.alphabet = {piece for piece in self.ranked if len(piece) == 1}
         self.characters = np.full(0x110000, -1)
         self.characters[[ord(c) for c in self.alphabet]] = [self.ranks[c] for c in self.alphabet]
-        halves = sorted((self.ranks[a] * len(self.ranked) + self.ranks[b], rank) for piece, rank in self.ranks.items()
-                        for i in range(1, len(piece)) if (a := piece[:i]) in self.ranks and (b := piece[i:]) in self.ranks)
-        self.pairs, self.joined = np.array(halves, np.int64).reshape(-1, 2).T.copy()
+        self.pairs = PairTable([(self.ranks[a], self.ranks[b], rank) for piece, rank in self.ranks.items() for i in range(1, len(piece))
+                                if (a := piece[:i]) in self.ranks and (b := piece[i:]) in self.ranks])
+        self.spelled = pa.array(self.texts, pa.large_binary())
         self.limit, self.seed, self.trees = int(dropout * 2**32), seed, WordTrees()
 
     def _skips(self, entries: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -152,44 +177,47 @@ class PieceEncoder:
         return np.array(out, np.int32)
 
     def _entries(self, first: np.ndarray, second: np.ndarray, at: np.ndarray) -> np.ndarray:
-        pair = first * len(self.ranked) + second
-        place = np.searchsorted(self.pairs, pair).clip(max=len(self.pairs) - 1)
-        known = (self.pairs[place] == pair) & (first >= 0) & (second >= 0)
-        return np.where(known, self.joined[place] << 32 | at, NOTHING)
+        joined, known = self.pairs.merged(first, second)
+        return np.where(known, joined << PLACE_BITS | at, NOTHING)
 
     def _grow(self, words: list[str], places: np.ndarray) -> None:
         """Adds a node for each word, with the merge at its place (-1: none) and those before it skipped.
 
         Makes one step of every word's agenda at a time.  Words are short and hold known characters only.
         """
-        n, sizes, trees = len(words), np.array([len(w) for w in words]), self.trees
-        width, skips = sizes.max(), trees.skips(places)
+        n, sizes, trees = len(words), np.fromiter(map(len, words), np.int64, len(words)), self.trees
+        width, skips = int(sizes.max()), trees.skips(places)
         to_skip = (skips >= 0).sum(axis=1)
-        inside = np.arange(width + 1) < sizes[:, None]
-        # The last column follows every word's last piece and, as column -1, comes before its first.
-        pieces = np.full((n, width + 1), -1)
-        pieces[inside] = self.characters[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
-        left, right = (np.tile(np.arange(width + 1) + step, (n, 1)) for step in (-1, 1))
-        agenda = np.full((n, width + 1), NOTHING)
-        agenda[:, :-1] = self._entries(pieces[:, :-1], pieces[:, 1:], np.arange(width))
-        row, merged = np.arange(n), [(np.empty(0, np.int64),) * 2]
-        rows = row
-        while len(rows):
-            at = agenda[rows].argmin(axis=1)
-            entry = agenda[rows, at]
-            rows, at, entry = (x[entry != NOTHING] for x in (rows, at, entry))
-            agenda[rows, at] = NOTHING
-            skip = (skips[rows] == entry[:, None]).any(axis=1)
-            to_skip[rows[skip]] -= 1
-            row, at, entry = rows[~skip], at[~skip], entry[~skip]
-            late = to_skip[row] == 0
-            merged.append((row[late], entry[late]))
-            other = right[row, at]
-            before, after = left[row, at], right[row, other]
-            pieces[row, at], pieces[row, other], agenda[row, other] = entry >> 32, -1, NOTHING
-            right[row, at], left[row, after] = after, at
-            agenda[row, before] = self._entries(pieces[row, before], pieces[row, at], before)
-            agenda[row, at] = self._entries(pieces[row, at], pieces[row, after], at)
+        # A word is a column, so that the best entries of all words are found row by row.  Cells are numbered through all rows.
+        # The last row follows every word's last piece and comes before its first.
+        cells = _ranges(np.zeros(n, np.int64), sizes) * n + np.repeat(np.arange(n), sizes)
+        pieces = np.full((width + 1) * n, -1, np.int32)
+        pieces[cells] = self.characters[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        left, right = np.arange(-n, width * n), np.arange(n, (width + 2) * n)
+        left[:n] += (width + 1) * n
+        agenda = np.full((width + 1) * n, NOTHING, np.int32)
+        agenda[:-n] = self._entries(pieces[:-n], pieces[n:], np.repeat(np.arange(width, dtype=np.int32), n))
+        merged = [(np.empty(0, np.int64),) * 2]
+        while len(row := np.flatnonzero((best := agenda.reshape(-1, n).min(axis=0)) != NOTHING)):
+            entry = best[row]
+            joined, place = entry >> PLACE_BITS, entry & (1 << PLACE_BITS) - 1
+            at = place * n + row
+            whole = joined.astype(np.int64) << 32 | place
+            if skips.size:
+                agenda[at] = NOTHING
+                skip = (skips[row] == whole[:, None]).any(axis=1)
+                to_skip[row[skip]] -= 1
+                row, at, joined, place, whole = (x[~skip] for x in (row, at, joined, place, whole))
+                late = to_skip[row] == 0
+                merged.append((row[late], whole[late]))
+            else:
+                merged.append((row, whole))
+            other, before = right[at], left[at]
+            after = right[other]
+            pieces[at], pieces[other], agenda[other] = joined, -1, NOTHING
+            right[at], left[after] = after, at
+            agenda[before] = self._entries(pieces[before], joined, (before // n).astype(np.int32))
+            agenda[at] = self._entries(joined, pieces[after], place)
         first, rows, entries = len(trees.skipped.all), *map(np.concatenate, zip(*merged))
         trees.children.held[places[places >= 0]] = first + np.flatnonzero(places >= 0)
         trees.words += words
@@ -197,6 +225,7 @@ class PieceEncoder:
         trees.merge_ends.add(trees.merges.size + np.cumsum(np.bincount(rows, minlength=n)))
         trees.merges.add(entries[np.argsort(rows, kind="stable")])
         trees.children.add(np.full(len(entries), -1))
+        pieces = pieces.reshape(-1, n).T
         left_over = pieces >= 0
         trees.id_ends.add(trees.ids.size + np.cumsum(left_over.sum(axis=1)))
         trees.ids.add(self.ranked_ids[pieces[left_over]])
@@ -207,25 +236,34 @@ class PieceEncoder:
             if len(some):
                 self._grow([words[i] for i in some.tolist()], places[some])
 
-    def _is_short(self, part: str) -> bool:
-        return len(part) <= LONGEST_OF_MANY and self.alphabet.issuperset(part)
+    def _short(self, parts: list[str]) -> list[str]:
+        """Those of some parts that can be merged side by side."""
+        parts = [part for part in parts if len(part) <= 1 << PLACE_BITS]
+        if not parts:
+            return parts
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        known = self.characters[np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)] >= 0
+        return list(compress(parts, np.logical_and.reduceat(known, np.cumsum(sizes) - sizes).tolist()))
 
     def _nodes(self, parts: list[str], keys: np.ndarray) -> np.ndarray:
         """The node that each part's skips lead to; -1 for parts that aren't remembered."""
-        trees = self.trees
-        new = sorted(filter(self._is_short, set(parts).difference(trees.roots)))
-        first = len(trees.words)
+        trees, first = self.trees, len(self.trees.words)
+        nodes = np.fromiter(map(trees.roots.get, parts, repeat(-1)), np.int64, len(parts))
+        unknown = np.flatnonzero(nodes < 0)
+        others = [parts[i] for i in unknown.tolist()]
+        new = self._short(list(dict.fromkeys(others)))
         self._grow_all(new, np.full(len(new), -1))
         trees.roots.update(zip(trees.words[first:], range(first, len(trees.words))))
-        nodes = np.fromiter(map(trees.roots.get, parts, repeat(-1)), np.int64, len(parts))
+        nodes[unknown] = np.fromiter(map(trees.roots.get, others, repeat(-1)), np.int64, len(others))
         rows = np.flatnonzero(nodes >= 0) if self.limit else nodes[:0]
         while len(rows):
             starts = trees.merge_ends.all[nodes[rows]]
             sizes = trees.merge_ends.all[nodes[rows] + 1] - starts
             places = _ranges(starts, sizes)
             skipped = np.flatnonzero(self._skips(trees.merges.all[places], np.repeat(keys[rows], sizes)))
-            own, at = np.unique(np.repeat(np.arange(len(rows)), sizes)[skipped], return_index=True)
-            rows, places = rows[own], places[skipped[at]]
+            own = np.repeat(rows, sizes)[skipped]
+            at = np.flatnonzero(np.diff(own, prepend=-1))
+            rows, places = own[at], places[skipped[at]]
             missing = np.unique(places[trees.children.all[places] < 0])
             self._grow_all([trees.words[i] for i in trees.nodes_of(missing).tolist()], missing)
             nodes[rows] = trees.children.all[places]
@@ -236,17 +274,20 @@ class PieceEncoder:
         if len(self.trees.words) > MOST_KNOWN:
             self.trees = WordTrees()
         nodes, trees = self._nodes(parts, keys), self.trees
-        others = {i: self._pieces(parts[i], int(keys[i])) for i in np.flatnonzero(nodes < 0).tolist()}
         known = nodes >= 0
+        unknown = np.flatnonzero(~known).tolist()
+        # Single characters, such as line ends, have nothing to merge and so the same ids everywhere.
+        single = {part: self._pieces(part, 0) for part in {parts[i] for i in unknown} if len(part) == 1}
+        others = [single[parts[i]] if parts[i] in single else self._pieces(parts[i], int(keys[i])) for i in unknown]
         starts = trees.id_ends.all[nodes[known]]
         counts = np.zeros(len(parts), np.int64)
         counts[known] = trees.id_ends.all[nodes[known] + 1] - starts
         ids = trees.ids.all[_ranges(starts, counts[known])]
         if others:
-            counts[~known] = [len(own) for own in others.values()]
+            counts[~known] = [len(own) for own in others]
             every = np.empty(counts.sum(), np.int32)
             of_known = np.repeat(known, counts)
-            every[of_known], every[~of_known] = ids, np.concatenate(list(others.values()))
+            every[of_known], every[~of_known] = ids, np.concatenate(others)
             ids = every
         return ids, counts
 
@@ -270,8 +311,16 @@ class PieceEncoder:
     def encode(self, text: str) -> np.ndarray:
         return self.encode_all([text])[0]
 
-    def decode(self, ids) -> str:
-        return b"".join(map(self.texts.__getitem__, ids)).decode()[1:]
+    def decode_all(self, tokens: list[np.ndarray]) -> list[str]:
+        """The texts that the ids of each text stand for."""
+        spelled = self.spelled.take(pa.array(np.concatenate([np.empty(0, np.int32), *tokens])))
+        _, offsets, data = spelled.buffers()
+        ends = np.frombuffer(offsets, np.int64)[np.cumsum([0, *map(len, tokens)])].tolist()
+        data = memoryview(data)
+        return [str(data[start:end], "utf-8")[1:] for start, end in zip(ends, ends[1:])]
+
+    def decode(self, ids: list[int]) -> str:
+        return self.decode_all([np.array(ids, np.int32)])[0]
 
 
 def model_bytes(path: str | None = None) -> bytes:
@@ -324,7 +373,7 @@ def encoded(docs: DataFrame, model: bytes, dropout: float = DROPOUT, seed: int =
                     rows = batch.slice(start, end - start)
                     texts = rows.column("text").fill_null("").to_pylist()
                     tokens = encoder.encode_all(texts, rows.column("key").to_numpy())
-                    same = [encoder.decode(ids.tolist()) == text for ids, text in zip(tokens, texts)]
+                    same = [decoded == text for decoded, text in zip(encoder.decode_all(tokens), texts)]
                     at = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
                     yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(at).astype(np.int64)), pa.array(same),
                                                       pa.ListArray.from_arrays(at, np.concatenate(tokens))], names=["doc_id", "n_tokens", "lossless", "tokens"])

@@ -72,6 +72,33 @@ def test_parts_merged_side_by_side_equal_those_merged_alone(model):
             assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == [encoder._pieces(part, key).tolist() for part in parts]
 
 
+def test_merging_side_by_side_takes_far_less_time_than_merging_alone(model):
+    random = np.random.default_rng(7)
+    parts = [" " + "".join(letters) for letters in random.choice(list("aeinorstlmd"), (20_000, 12))]
+    keys = random.integers(0, 2**63, len(parts)).astype(np.uint64)
+    encoder = piece_encoding.PieceEncoder(model, 0.1, 0)
+
+    def seconds(encode) -> float:
+        encoder.trees = piece_encoding.WordTrees()
+        started = time.thread_time()
+        encode()
+        return time.thread_time() - started
+
+    # Both are timed in turn, as a machine's speed may change from one second to the next.
+    times_faster = [4 * seconds(lambda: [encoder._pieces(part, int(key)) for part, key in zip(parts[:5000], keys)])
+                    / seconds(lambda: encoder._encode_parts(parts, keys)) for _ in range(15)]
+    assert np.median(times_faster) > 2.7
+
+
+def test_pairs_that_share_a_slot_are_found(monkeypatch):
+    monkeypatch.setattr(piece_encoding.PairTable, "BITS", 4)
+    merges = {(a, b): 7 * a + b for a in range(9) for b in range(0, 9, 2)}
+    table = piece_encoding.PairTable([(*pair, joined) for pair, joined in merges.items()])
+    first, second = (side.ravel() for side in np.mgrid[-1:12, -1:12])
+    joined, known = table.merged(first, second)
+    assert {(a, b): j for a, b, j, k in zip(first.tolist(), second.tolist(), joined.tolist(), known) if k} == merges
+
+
 def test_a_word_gets_new_pieces_at_each_place_and_in_each_copy(spark, model):
     encoder = piece_encoding.PieceEncoder(model, 0.1, 1)
     ids = encoder.encode_all([" ".join(["internationalisation"] * 300)] * 2, np.array([1, 2]))
